@@ -38,6 +38,21 @@ def invalid_date(c: Column, fmt: str = DATE_FORMAT, pattern: str = DATE_TEXT) ->
     return na_to_null(c).isNotNull() & parse_date(c, fmt, pattern).isNull()
 
 
+def with_parsed_date(df: DataFrame, src: str, out: str, invalid_out: str | None = None) -> DataFrame:
+    """Add the parsed date of ``src`` as ``out`` (and optionally its invalid flag).
+
+    The parse runs in a projection of its own, so later expressions that use the
+    date several times (key, parts, validity) share one parse per row instead of
+    repeating it inside each conditional.
+    """
+    text = f"_{out}_text"
+    staged = df.withColumn(text, na_to_null(F.col(src)))
+    staged = staged.withColumn(out, F.when(F.col(text).rlike(DATE_TEXT), F.try_to_date(F.col(text), DATE_FORMAT)))
+    if invalid_out:
+        staged = staged.withColumn(invalid_out, F.col(text).isNotNull() & F.col(out).isNull())
+    return staged.drop(text)
+
+
 def date_key(d: Column) -> Column:
     """The ``yyyyMMdd`` integer key shared by the calendar and the facts."""
     return (F.year(d) * 10000 + F.month(d) * 100 + F.dayofmonth(d)).cast("int")

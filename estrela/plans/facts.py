@@ -29,8 +29,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estrela.errors import InvalidDateError
-from estrela.functions.dates import (date_key, expiry_flag, in_force_flag, invalid_date,
-                                     parse_date)
+from estrela.functions.dates import (date_key, expiry_flag, in_force_flag, parse_date,
+                                     with_parsed_date)
 from estrela.functions.text import clean
 from estrela.operators.aggregates import any_null, grain_count_sum
 from estrela.operators.checks import require_rows, require_valid_dates
@@ -52,13 +52,14 @@ FACT_MEASURES = {"fato_sinistros": "qtde_sinistros", "fato_apolices": "qtde_apol
 # --- inputs shaped for the joins ---------------------------------------------------
 
 def claim_rows(claims: DataFrame) -> DataFrame:
-    """Claim rows with the date key, the cleaned city and the car id."""
-    return claims.select(
+    """Claim rows with the date key, the cleaned city, the car id and a bad-date flag."""
+    parsed = with_parsed_date(claims, "DataSinistro", "_date", "_bad_date")
+    return parsed.select(
         "_ord", "CodSinistro",
-        date_key(parse_date(F.col("DataSinistro"))).alias("sk_data"),
+        date_key(F.col("_date")).alias("sk_data"),
         clean(F.col("Local_Sinistro")).alias("cidade"),
         F.col("Carro_CodCarro").alias("sk_carro"),
-        invalid_date(F.col("DataSinistro")).alias("_bad_date"),
+        "_bad_date",
     )
 
 
@@ -149,13 +150,24 @@ def keyed_claim_groups(claims: DataFrame, cars: DataFrame, policies: DataFrame,
     car is unknown), ``n_pairs`` and ``n_null_client`` (holder pairs of the car,
     and how many have a null client) and ``n_bad_date``.
     """
-    dims = dims or ValueDimensions.from_extracts(claims, cars)
     groups = claim_rows(claims).groupBy("sk_data", "cidade", "sk_carro").agg(
         F.count("CodSinistro").alias("n_ids"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(F.col("_bad_date"), 1)).alias("n_bad_date"),
+        F.min("_ord").alias("_first"),
     )
-    variants = car_rows(cars).groupBy("ID", "marca", "modelo").agg(F.count(F.lit(1)).alias("n_car"))
+    cleaned_cars = cars.select("_ord", "ID", clean(F.col("Marca")).alias("marca"), clean(F.col("Modelo")).alias("modelo"))
+    variants = cleaned_cars.groupBy("ID", "marca", "modelo").agg(
+        F.count(F.lit(1)).alias("n_car"), F.min("_ord").alias("_first"))
+    if dims is None:
+        # First-seen keys from the pre-aggregated tables: the min of the group
+        # minima is the min over all rows, and the scans and shuffles above are
+        # shared with the fact instead of being repeated.
+        dims = ValueDimensions(
+            cities=first_seen_key(groups, ["cidade"], "_first", "id_cidade"),
+            brands=first_seen_key(variants, ["marca"], "_first", "id_carro_marca"),
+            models=first_seen_key(variants, ["modelo"], "_first", "id_carro_modelo"),
+        )
     holders = holder_pairs(policies).groupBy("h_carro").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.count(F.when(F.col("sk_cliente").isNull(), 1)).alias("n_null_client"),
@@ -183,15 +195,22 @@ def _weights() -> dict[str, Column]:
     }
 
 
-def dropped_report(groups: DataFrame) -> DataFrame:
-    """Keyed claim rows and claim ids that the fact drops for a null key (one row)."""
+def dropped_report(groups: DataFrame, with_bad_dates: bool = False) -> DataFrame:
+    """Keyed claim rows and claim ids that the fact drops for a null key (one row).
+
+    Computed from the weights of the pre-aggregated groups, so the keyed rows
+    are counted without being materialised.
+    """
     w = _weights()
-    return groups.agg(
-        F.coalesce(F.sum(w["rows"]), F.lit(0)).cast("long").alias("linhas_chaveadas"),
-        F.coalesce(F.sum(w["dropped_rows"]), F.lit(0)).cast("long").alias("linhas_descartadas"),
-        F.coalesce(F.sum(w["dropped_ids"]), F.lit(0)).cast("long").alias("sinistros_descartados"),
-        F.coalesce(F.sum(w["no_holder"]), F.lit(0)).cast("long").alias("sem_titular"),
-    )
+    total = {
+        "linhas_chaveadas": w["rows"],
+        "linhas_descartadas": w["dropped_rows"],
+        "sinistros_descartados": w["dropped_ids"],
+        "sem_titular": w["no_holder"],
+    }
+    if with_bad_dates:
+        total["datas_invalidas"] = F.col("n_bad_date")
+    return groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(k) for k, c in total.items()])
 
 
 def claims_fact_rows(groups: DataFrame, policies: DataFrame) -> DataFrame:
@@ -225,11 +244,12 @@ def build_fact_claims(claims: DataFrame, cars: DataFrame, policies: DataFrame,
     ``EmptyTableError`` when no fact row remains.
     """
     groups = cut_lineage(keyed_claim_groups(claims, cars, policies, dims), "claim-groups")
-    if not lenient:
-        bad = groups.agg(F.coalesce(F.sum("n_bad_date"), F.lit(0)).alias("n")).first()["n"]
-        if bad:
-            raise InvalidDateError({"cargas_sinistro.DataSinistro": int(bad)})
-    dropped = dropped_report(groups).first().asDict()
+    # One pass over the keyed groups gives both the date check and the report.
+    summary = dropped_report(groups, with_bad_dates=True).first().asDict()
+    bad = summary.pop("datas_invalidas")
+    if bad and not lenient:
+        raise InvalidDateError({"cargas_sinistro.DataSinistro": int(bad)})
+    dropped = summary
     fact = sequence_key(claims_fact_rows(groups, policies), CLAIM_KEYS, "id_sinistro")
     require_rows(fact, "fato_sinistros")
     return ClaimsFact(fact.select(*FACT_COLUMNS["fato_sinistros"]), dropped)
@@ -239,12 +259,13 @@ def build_fact_claims(claims: DataFrame, cars: DataFrame, policies: DataFrame,
 
 def policy_rows(policies: DataFrame, as_of: dt.datetime, in_force: bool = False) -> DataFrame:
     """Policies with the end date parsed and the 0/1 measure flag."""
-    end = parse_date(F.col("DataFimVigencia"))
+    parsed = with_parsed_date(policies, "DataFimVigencia", "data_fim")
+    end = F.col("data_fim")
     flag = in_force_flag(end, as_of) if in_force else expiry_flag(end, as_of)
-    return policies.select(
+    return parsed.select(
         F.col("Cliente_CodCliente").alias("sk_cliente"),
         F.col("Carro_CodCarro").alias("sk_carro"),
-        "CodApolice", end.alias("data_fim"), flag.alias("_flag"),
+        "CodApolice", "data_fim", flag.alias("_flag"),
     )
 
 

@@ -41,10 +41,26 @@ def bind_columns(df: DataFrame, schema: dict[str, str], source: str) -> DataFram
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in schema.items()])
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Spread a scan with fewer partitions than cores over all cores.
+
+    A small extract written as one Parquet row group is read by a single task,
+    which would then do all the per-row text cleaning alone.  Hashing on one id
+    column needs no sort (unlike round-robin) and keeps column pruning below
+    the shuffle.  Large inputs have many splits and are returned unchanged, so
+    they pay no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, key)
+    return df
+
+
 def read_extract(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One raw extract from ``folder/<name>.parquet``."""
     path = os.path.join(folder, f"{name}.parquet")
-    return bind_columns(spark.read.parquet(path), SCHEMAS[name], path)
+    schema = SCHEMAS[name]
+    return spread(bind_columns(spark.read.parquet(path), schema, path), next(iter(schema)))
 
 
 def read_extracts(spark: SparkSession, folder: str,
