@@ -1,5 +1,6 @@
 """Query names and the jobs that compute them, for the comparison tests."""
 
+from estrela.jobs import pipeline as pl
 from estrela.jobs import reports as rp
 from estrela.jobs import warehouse_tables as wt
 
@@ -43,4 +44,10 @@ JOBS = {
     "cars_without_policy": rp.cars_without_policy,
     "claim_fanout": rp.claim_fanout,
     "fact_key_orphans": rp.fact_key_orphans,
+    "build_warehouse": pl.build_warehouse,
+    "publish_table_set": pl.publish_table_set,
+    "build_dimensions": pl.build_dimensions,
+    "build_facts": pl.build_facts,
+    "reload_dimensions": pl.reload_dimensions,
+    "export_csv": pl.export_csv,
 }
