@@ -10,12 +10,15 @@ each split its offset, and the position is offset plus index.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrela.errors import MissingColumnError
 from estrela.functions.text import NA_TOKENS, na_to_null
 from estrela.session import cut_lineage
+from estrela.sources.tables import SCHEMAS
 
 RAW_OPTIONS = {
     "header": "true",
@@ -154,3 +157,26 @@ def export_csv(df: DataFrame, path: str, order_by: list[str]) -> None:
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read an exported table back with the column types of ``like``."""
     return spark.read.options(**EXPORT_OPTIONS).schema(like.schema).csv(path)
+
+
+# File name of each raw extract in a raw folder, and header spellings that
+# differ from the column names.
+CSV_FILES = {
+    "cargas_carro": "CargasCarro.csv",
+    "cargas_cliente": "CargasCliente.csv",
+    "cargas_apolice": "CargasApolice.csv",
+    "cargas_sinistro": "CargasSinistro.csv",
+}
+HEADER_NAMES = {"cargas_sinistro": {"Local_Sinistro": "Local Sinistro"}}
+
+
+def read_csv_extract(spark: SparkSession, path: str, name: str, multiline: bool = False) -> DataFrame:
+    """One raw extract from its CSV file, with file positions where the extract has them."""
+    schema = SCHEMAS[name]
+    return csv_scan(spark, path, schema, HEADER_NAMES.get(name),
+                    positions="_ord" if "_ord" in schema else None, multiline=multiline)
+
+
+def read_csv_extracts(spark: SparkSession, raw_folder: str) -> dict[str, DataFrame]:
+    """The four raw extracts of a raw folder; a missing file or column raises."""
+    return {name: read_csv_extract(spark, os.path.join(raw_folder, f), name) for name, f in CSV_FILES.items()}
