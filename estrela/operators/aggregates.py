@@ -1,7 +1,7 @@
-"""Grouping at a fixed grain, with the grouping rules of the original load.
+"""Grouping at a fixed grain.
 
-Grouping there drops any row with a null key, while Spark keeps null groups,
-so the drop is explicit here.
+The warehouse grain drops any row with a null key, while Spark keeps null
+groups, so the drop is explicit here.
 """
 
 from __future__ import annotations

@@ -280,7 +280,7 @@ def build_fact_policies(policies: DataFrame, as_of: dt.datetime, in_force: bool
     """The policies fact ``fato_apolices`` with its dense ``id_apolice``.
 
     ``qtde_apolices_vigentes`` counts **expired** policies (end date before
-    ``as_of``), as the original load does despite the name; ``in_force=True``
+    ``as_of``), despite the name, for compatibility with existing reports; ``in_force=True``
     counts the policies still in force instead.  Raises ``InvalidDateError`` if a
     start or end date text is not a valid day, ``EmptyTableError`` if no row
     remains.
