@@ -84,6 +84,12 @@ def dim_cities(claims: DataFrame, as_of: dt.datetime, check: bool = True) -> Dat
     return _value_dimension(claims, "Local_Sinistro", "cidade", "id_cidade", as_of)
 
 
+def dim_cities_from_groups(groups: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """The city dimension from pre-aggregated claim groups (see ``facts.claim_groups``)."""
+    keyed = first_seen_key(groups, ["cidade"], "_first", "id_cidade")
+    return stamp_load_date(keyed, as_of).select("cidade", "data_criacao", "id_cidade")
+
+
 def dim_clients(clients: DataFrame, as_of: dt.datetime, check: bool = True) -> DataFrame:
     """Distinct (id, folded name, tax id text); an id written two ways gives two rows."""
     if check:
@@ -120,19 +126,23 @@ def calendar_for_claims(claims: DataFrame) -> DataFrame:
 
 
 def build_dimensions(extracts: dict[str, DataFrame], as_of: dt.datetime,
-                     spark: SparkSession) -> dict[str, DataFrame]:
+                     spark: SparkSession, claim_groups: DataFrame | None = None) -> dict[str, DataFrame]:
     """The six dimensions from the cars, clients and claims extracts.
 
-    Fails with ``EmptyTableError`` if any of the three inputs has no rows.
+    ``claim_groups`` may pass the claims already pre-aggregated by the fact
+    plan, so the city dimension does not scan the claims again.  Fails with
+    ``EmptyTableError`` if any of the three inputs has no rows.
     """
     cars = require_rows(extracts["cargas_carro"], "cargas_carro")
     clients = require_rows(extracts["cargas_cliente"], "cargas_cliente")
     claims = require_rows(extracts["cargas_sinistro"], "cargas_sinistro")
+    cities = (dim_cities(claims, as_of, check=False) if claim_groups is None
+              else dim_cities_from_groups(claim_groups, as_of))
     return {
         "dim_carros": dim_cars(cars, as_of, check=False),
         "dim_carros_marcas": dim_brands(cars, as_of, check=False),
         "dim_carros_modelos": dim_models(cars, as_of, check=False),
         "dim_clientes": dim_clients(clients, as_of, check=False),
-        "dim_cidades": dim_cities(claims, as_of, check=False),
+        "dim_cidades": cities,
         "dim_calendario": calendar(spark),
     }

@@ -140,31 +140,49 @@ def claims_keyed(claims: DataFrame, cars: DataFrame, policies: DataFrame,
 
 # --- claims, pre-aggregated ---------------------------------------------------------
 
+def claim_groups(claims: DataFrame) -> DataFrame:
+    """Claims pre-aggregated by (date key, cleaned city, car).
+
+    Columns: ``n_ids`` (non-null claim ids), ``n_rows`` (claim rows),
+    ``n_bad_date`` (date texts that are not a valid day) and ``_first`` (the
+    smallest file position, from which first-seen city keys follow).  The
+    shuffle hashes the whole triple, so a hot car spreads over all tasks.
+    """
+    return claim_rows(claims).groupBy("sk_data", "cidade", "sk_carro").agg(
+        F.count("CodSinistro").alias("n_ids"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(F.when(F.col("_bad_date"), 1)).alias("n_bad_date"),
+        F.min("_ord").alias("_first"),
+    )
+
+
+def city_keys(groups: DataFrame) -> DataFrame:
+    """First-seen city keys from the claim groups: the min of group minima is the min over rows."""
+    return first_seen_key(groups, ["cidade"], "_first", "id_cidade")
+
+
 def keyed_claim_groups(claims: DataFrame, cars: DataFrame, policies: DataFrame,
-                       dims: ValueDimensions | None = None) -> DataFrame:
+                       dims: ValueDimensions | None = None,
+                       groups: DataFrame | None = None) -> DataFrame:
     """Claims grouped by (date, city, car) and resolved to keys, with row weights.
 
     One row per (date, city, car) group and car-row variant (brand, model) of
     its car.  Columns: the five non-client keys, ``n_ids`` (non-null claim ids),
     ``n_rows`` (claim rows), ``n_car`` (car rows of that variant, null when the
     car is unknown), ``n_pairs`` and ``n_null_client`` (holder pairs of the car,
-    and how many have a null client) and ``n_bad_date``.
+    and how many have a null client) and ``n_bad_date``.  ``groups`` may pass
+    already computed ``claim_groups`` of the same claims.
     """
-    groups = claim_rows(claims).groupBy("sk_data", "cidade", "sk_carro").agg(
-        F.count("CodSinistro").alias("n_ids"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("_bad_date"), 1)).alias("n_bad_date"),
-        F.min("_ord").alias("_first"),
-    )
-    cleaned_cars = cars.select("_ord", "ID", clean(F.col("Marca")).alias("marca"), clean(F.col("Modelo")).alias("modelo"))
+    groups = claim_groups(claims) if groups is None else groups
+    cleaned_cars = cars.select("_ord", "ID", clean(F.col("Marca")).alias("marca"),
+                               clean(F.col("Modelo")).alias("modelo"))
     variants = cleaned_cars.groupBy("ID", "marca", "modelo").agg(
         F.count(F.lit(1)).alias("n_car"), F.min("_ord").alias("_first"))
     if dims is None:
-        # First-seen keys from the pre-aggregated tables: the min of the group
-        # minima is the min over all rows, and the scans and shuffles above are
-        # shared with the fact instead of being repeated.
+        # First-seen keys from the pre-aggregated tables, so the scans and
+        # shuffles above are shared with the fact instead of being repeated.
         dims = ValueDimensions(
-            cities=first_seen_key(groups, ["cidade"], "_first", "id_cidade"),
+            cities=city_keys(groups),
             brands=first_seen_key(variants, ["marca"], "_first", "id_carro_marca"),
             models=first_seen_key(variants, ["modelo"], "_first", "id_carro_modelo"),
         )
@@ -236,21 +254,22 @@ class ClaimsFact:
 
 
 def build_fact_claims(claims: DataFrame, cars: DataFrame, policies: DataFrame,
-                      dims: ValueDimensions | None = None, lenient: bool = False) -> ClaimsFact:
+                      dims: ValueDimensions | None = None, lenient: bool = False,
+                      groups: DataFrame | None = None) -> ClaimsFact:
     """The claims fact ``fato_sinistros`` with its dense ``id_sinistro``.
 
     Strict mode raises ``InvalidDateError`` if any claim date text is not a valid
     day; lenient mode drops those claims (their date key is null).  Raises
     ``EmptyTableError`` when no fact row remains.
     """
-    groups = cut_lineage(keyed_claim_groups(claims, cars, policies, dims), "claim-groups")
+    keyed = cut_lineage(keyed_claim_groups(claims, cars, policies, dims, groups), "claim-groups")
     # One pass over the keyed groups gives both the date check and the report.
-    summary = dropped_report(groups, with_bad_dates=True).first().asDict()
+    summary = dropped_report(keyed, with_bad_dates=True).first().asDict()
     bad = summary.pop("datas_invalidas")
     if bad and not lenient:
         raise InvalidDateError({"cargas_sinistro.DataSinistro": int(bad)})
     dropped = summary
-    fact = sequence_key(claims_fact_rows(groups, policies), CLAIM_KEYS, "id_sinistro")
+    fact = sequence_key(claims_fact_rows(keyed, policies), CLAIM_KEYS, "id_sinistro")
     require_rows(fact, "fato_sinistros")
     return ClaimsFact(fact.select(*FACT_COLUMNS["fato_sinistros"]), dropped)
 

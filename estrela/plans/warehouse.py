@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 
 from estrela.plans import dimensions as dims
 from estrela.plans import facts
+from estrela.session import cut_lineage
 from estrela.sources import warehouse as wh
 
 DIMENSIONS = ["dim_carros", "dim_carros_marcas", "dim_carros_modelos", "dim_clientes", "dim_cidades",
@@ -37,10 +38,11 @@ class Run:
 
 
 def _fact_tables(extracts: dict[str, DataFrame], stored_dims: dict[str, DataFrame],
-                 as_of: dt.datetime) -> tuple[dict[str, DataFrame], dict[str, int]]:
+                 as_of: dt.datetime, groups: DataFrame | None = None
+                 ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     claims = facts.build_fact_claims(
         extracts["cargas_sinistro"], extracts["cargas_carro"], extracts["cargas_apolice"],
-        facts.ValueDimensions.from_tables(stored_dims),
+        facts.ValueDimensions.from_tables(stored_dims), groups=groups,
     )
     policies = facts.build_fact_policies(extracts["cargas_apolice"], as_of)
     return {"fato_sinistros": claims.fact, "fato_apolices": policies}, claims.dropped
@@ -69,10 +71,13 @@ def warehouse(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime) ->
     """
     spark = extracts["cargas_carro"].sparkSession
     run_id = wh.new_run_id()
-    dim_tables = dims.build_dimensions(extracts, as_of, spark)
+    # The claims, the largest extract, are cleaned and pre-aggregated once:
+    # the city dimension and the claims fact both read that table.
+    groups = cut_lineage(facts.claim_groups(extracts["cargas_sinistro"]), "claim-groups")
+    dim_tables = dims.build_dimensions(extracts, as_of, spark, claim_groups=groups)
     wh.write_tables(dim_tables, root, run_id)
     stored = {t: wh.read_table(spark, root, t, run_id) for t in dim_tables}
-    fact_tables, dropped = _fact_tables(extracts, stored, as_of)
+    fact_tables, dropped = _fact_tables(extracts, stored, as_of, groups)
     wh.write_tables(fact_tables, root, run_id)
     wh.mark_complete(spark, root, run_id, [*dim_tables, *fact_tables], dropped)
     return Run(root, run_id, dropped)
