@@ -262,7 +262,11 @@ def build_fact_claims(claims: DataFrame, cars: DataFrame, policies: DataFrame,
     day; lenient mode drops those claims (their date key is null).  Raises
     ``EmptyTableError`` when no fact row remains.
     """
-    keyed = cut_lineage(keyed_claim_groups(claims, cars, policies, dims, groups), "claim-groups")
+    # The claims are cleaned and pre-aggregated once: the city keys and the
+    # keyed groups both read that table instead of scanning the claims twice.
+    if groups is None:
+        groups = cut_lineage(claim_groups(claims), "claim-groups")
+    keyed = cut_lineage(keyed_claim_groups(claims, cars, policies, dims, groups), "keyed-groups")
     # One pass over the keyed groups gives both the date check and the report.
     summary = dropped_report(keyed, with_bad_dates=True).first().asDict()
     bad = summary.pop("datas_invalidas")

@@ -1,124 +1,105 @@
 """Keep the claims fact current while claim rows arrive as a stream.
 
 Claim rows are read with Structured Streaming; cars and policies are fixed
-tables.  Each micro-batch (``foreachBatch``):
-
-1. gives first-seen keys to cities it sees for the first time (1 + the
-   smallest file position in the batch); cities already keyed keep their key,
-   which is exact when claims arrive in file order;
-2. keys and pre-aggregates the batch with the same plan as the batch fact;
-3. merges the batch counts into the stored group counts and writes them as a
-   new state version, then appends a commit marker for the batch.
-
-State lives in versions ``<state>/v=<batch id>``; a batch replayed after a
-restart (its commit marker missing) rewrites the same version from the same
-previous version, and a batch whose marker exists is skipped, so a stop and
-restart neither loses nor double-counts rows.  The stream's own checkpoint
-holds the source offsets.
+tables.  Each claim row is joined (stream-static) to the car variants and
+holder pairs of its car and to the brand and model keys, and then counted in
+a native streaming aggregation per (date key, cleaned city, brand key, model
+key, client, car).  Spark's state store holds those group counts and updates
+them in place; its checkpoint makes a stop and restart resume from the last
+committed offsets without losing or double-counting a row.
+
+The aggregation also keeps the smallest file position of each group, so the
+first-seen key of a city is the minimum over its groups: it never changes
+once given when claims arrive in file order.  Groups with a null key are kept
+in the state (their positions still count for city keys) and left out of the
+fact.
+
+Each micro-batch emits the groups it changed (update mode); ``foreachBatch``
+writes them to a change log, one folder per batch id, overwritten if a batch
+is replayed.  The current fact is the latest row of every group in that log.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from estrela.functions.text import clean
+from estrela.operators.aggregates import any_null
+from estrela.operators.joins import lookup_join
 from estrela.operators.keys import first_seen_key
 from estrela.plans import facts
 
-COMMITS = "_commits"
-COUNTS = "counts"
-CITIES = "cities"
-STATE_KEYS = facts.CLAIM_KEYS
-
-
-def _committed(spark: SparkSession, state: str) -> list[int]:
-    try:
-        rows = spark.read.schema("batch long").json(os.path.join(state, COMMITS)).collect()
-    except AnalysisException:
-        return []
-    return sorted(r["batch"] for r in rows)
-
+CHANGES = "changes"
+GROUP_KEYS = ["sk_data", "cidade", "sk_carro_marca", "sk_carro_modelo", "sk_cliente", "sk_carro"]
+
+
+def streaming_claim_groups(claims: DataFrame, cars: DataFrame, policies: DataFrame) -> DataFrame:
+    """The running group counts of a claims stream (a streaming aggregation)."""
+    cleaned = cars.select("_ord", "ID", clean(F.col("Marca")).alias("marca"),
+                          clean(F.col("Modelo")).alias("modelo"))
+    variants = cleaned.groupBy("ID", "marca", "modelo").agg(F.count(F.lit(1)).alias("n_car"))
+    brands = first_seen_key(cleaned, ["marca"], "_ord", "id_carro_marca")
+    models = first_seen_key(cleaned, ["modelo"], "_ord", "id_carro_modelo")
+    # A claim without a car cannot reach the fact, so it is kept only for its
+    # city position and is not paired with holders of no car.
+    pairs = facts.holder_pairs(policies).where(F.col("h_carro").isNotNull())
+    rows = facts.claim_rows(claims).drop("_bad_date")
+    rows = lookup_join(rows, variants, "sk_carro", "ID", ["marca", "modelo", "n_car"])
+    rows = lookup_join(rows, pairs, "sk_carro", "h_carro", ["sk_cliente"])
+    rows = lookup_join(rows, brands, "marca", "marca", {"sk_carro_marca": "id_carro_marca"})
+    rows = lookup_join(rows, models, "modelo", "modelo", {"sk_carro_modelo": "id_carro_modelo"})
+    weight = F.when(F.col("CodSinistro").isNotNull(), F.coalesce(F.col("n_car"), F.lit(1))).otherwise(0)
+    return rows.groupBy(*GROUP_KEYS).agg(
+        F.sum(weight).cast("long").alias("qtde_sinistros"),
+        F.min("_ord").alias("_first"),
+    )
+
+
+class ChangeLog:
+    """``foreachBatch`` sink: write the groups a batch changed under its batch id."""
+
+    def __init__(self, state: str):
+        self.state = state
 
-def latest_version(spark: SparkSession, state: str, before: int | None = None) -> int | None:
-    """The newest committed batch id (below ``before``, if given)."""
-    done = [b for b in _committed(spark, state) if before is None or b < before]
-    return done[-1] if done else None
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        changed.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
+            os.path.join(self.state, CHANGES, f"batch={batch_id}"))
 
 
-def read_state(spark: SparkSession, state: str, table: str, version: int | None = None) -> DataFrame | None:
-    """A state table at ``version`` (default: newest committed), or None if none exists."""
-    version = latest_version(spark, state) if version is None else version
-    if version is None:
-        return None
-    return spark.read.parquet(os.path.join(state, table, f"v={version}"))
+def current_groups(spark: SparkSession, state: str) -> DataFrame:
+    """The latest count of every group in the change log."""
+    log = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(state, CHANGES))
+    latest = log.groupBy(*GROUP_KEYS).agg(
+        F.max_by(F.struct("qtde_sinistros", "_first"), F.col("_batch")).alias("v"))
+    return latest.select(*GROUP_KEYS, "v.qtde_sinistros", "v._first")
 
 
 def current_fact(spark: SparkSession, state: str) -> DataFrame:
-    """The group counts of the newest committed batch: the claims fact without ids."""
-    counts = read_state(spark, state, COUNTS)
-    if counts is None:
-        raise RuntimeError(f"no committed batch under {state}")
-    return counts.select(*STATE_KEYS, "qtde_sinistros")
-
-
-class ClaimsFactUpdater:
-    """The ``foreachBatch`` function that folds one batch of claims into the state."""
-
-    def __init__(self, cars: DataFrame, policies: DataFrame, state: str):
-        self.cars = cars
-        self.policies = policies
-        self.state = state
-        cleaned = cars.select("_ord", clean(F.col("Marca")).alias("marca"),
-                              clean(F.col("Modelo")).alias("modelo"))
-        self.brands = first_seen_key(cleaned, ["marca"], "_ord", "id_carro_marca")
-        self.models = first_seen_key(cleaned, ["modelo"], "_ord", "id_carro_modelo")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        if batch_id in _committed(spark, self.state):
-            return
-        previous = latest_version(spark, self.state, before=batch_id)
-        old_cities = read_state(spark, self.state, CITIES, previous)
-        seen = first_seen_key(batch.select("_ord", clean(F.col("Local_Sinistro")).alias("cidade")),
-                              ["cidade"], "_ord", "id_cidade")
-        if old_cities is None:
-            cities = seen
-        else:
-            fresh = seen.alias("n").join(old_cities.alias("o"),
-                                         F.col("n.cidade").eqNullSafe(F.col("o.cidade")), "left_anti")
-            cities = old_cities.unionByName(fresh)
-        cities = self._write(cities, CITIES, batch_id)
-
-        dims = facts.ValueDimensions(cities=cities, brands=self.brands, models=self.models)
-        groups = facts.keyed_claim_groups(batch, self.cars, self.policies, dims)
-        delta = facts.claims_fact_rows(groups, self.policies)
-        old_counts = read_state(spark, self.state, COUNTS, previous)
-        merged = delta if old_counts is None else old_counts.unionByName(delta)
-        counts = merged.groupBy(*STATE_KEYS).agg(F.sum("qtde_sinistros").cast("long").alias("qtde_sinistros"))
-        self._write(counts, COUNTS, batch_id)
-        spark.createDataFrame([(batch_id,)], "batch long").coalesce(1).write.mode("append").json(
-            os.path.join(self.state, COMMITS))
-
-    def _write(self, df: DataFrame, table: str, batch_id: int) -> DataFrame:
-        path = os.path.join(self.state, table, f"v={batch_id}")
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path)
+    """The claims fact as of the last committed batch, without the dense row id."""
+    groups = current_groups(spark, state)
+    cities = first_seen_key(groups, ["cidade"], "_first", "id_cidade")
+    keyed = lookup_join(groups, cities, "cidade", "cidade", {"sk_cidade": "id_cidade"})
+    kept = keyed.where(~any_null(facts.CLAIM_KEYS))
+    return kept.select(*facts.CLAIM_KEYS, "qtde_sinistros")
 
 
 def start_claims_fact_stream(claims_stream: DataFrame, cars: DataFrame, policies: DataFrame,
                              state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps the group counts under ``state`` current.
+    """Start the stream that keeps the claims fact under ``state`` current.
 
     ``claims_stream`` is a streaming DataFrame of claim rows with the raw
     extract's columns.  With ``available_now`` the query processes what has
     arrived and stops; otherwise it runs until stopped.
     """
-    writer = claims_stream.writeStream.foreachBatch(ClaimsFactUpdater(cars, policies, state)) \
+    writer = (
+        streaming_claim_groups(claims_stream, cars, policies)
+        .writeStream.outputMode("update")
+        .foreachBatch(ChangeLog(state))
         .option("checkpointLocation", checkpoint)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
