@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from estrela.plans import dimensions as dims
 from estrela.plans import facts
-from estrela.session import cut_lineage
+from estrela.session import cut_lineage, scratch_scope
 from estrela.sources import warehouse as wh
 
 DIMENSIONS = ["dim_carros", "dim_carros_marcas", "dim_carros_modelos", "dim_clientes", "dim_cidades",
@@ -58,9 +58,11 @@ def dimension_stage(extracts: dict[str, DataFrame], root: str, as_of: dt.datetim
 def fact_stage(extracts: dict[str, DataFrame], dims_root: str, root: str, as_of: dt.datetime) -> Run:
     """Build both facts against the newest stored dimensions and publish them under ``root``."""
     spark = extracts["cargas_carro"].sparkSession
-    stored = wh.read_run(spark, dims_root)
-    tables, dropped = _fact_tables(extracts, stored, as_of)
-    return Run(root, wh.publish(tables, root, notes=dropped), dropped)
+    with scratch_scope(spark):
+        stored = wh.read_run(spark, dims_root)
+        tables, dropped = _fact_tables(extracts, stored, as_of)
+        run_id = wh.publish(tables, root, notes=dropped)
+    return Run(root, run_id, dropped)
 
 
 def warehouse(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime) -> Run:
@@ -71,15 +73,16 @@ def warehouse(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime) ->
     """
     spark = extracts["cargas_carro"].sparkSession
     run_id = wh.new_run_id()
-    # The claims, the largest extract, are cleaned and pre-aggregated once:
-    # the city dimension and the claims fact both read that table.
-    groups = cut_lineage(facts.claim_groups(extracts["cargas_sinistro"]), "claim-groups")
-    dim_tables = dims.build_dimensions(extracts, as_of, spark, claim_groups=groups)
-    wh.write_tables(dim_tables, root, run_id)
-    stored = {t: wh.read_table(spark, root, t, run_id) for t in dim_tables}
-    fact_tables, dropped = _fact_tables(extracts, stored, as_of, groups)
-    wh.write_tables(fact_tables, root, run_id)
-    wh.mark_complete(spark, root, run_id, [*dim_tables, *fact_tables], dropped)
+    with scratch_scope(spark):
+        # The claims, the largest extract, are cleaned and pre-aggregated once:
+        # the city dimension and the claims fact both read that table.
+        groups = cut_lineage(facts.claim_groups(extracts["cargas_sinistro"]), "claim-groups")
+        dim_tables = dims.build_dimensions(extracts, as_of, spark, claim_groups=groups)
+        wh.write_tables(dim_tables, root, run_id)
+        stored = {t: wh.read_table(spark, root, t, run_id) for t in dim_tables}
+        fact_tables, dropped = _fact_tables(extracts, stored, as_of, groups)
+        wh.write_tables(fact_tables, root, run_id)
+        wh.mark_complete(spark, root, run_id, [*dim_tables, *fact_tables], dropped)
     return Run(root, run_id, dropped)
 
 

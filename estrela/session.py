@@ -5,9 +5,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Intermediate tables written by ``cut_lineage`` in this process, oldest first.
+_MADE: list[str] = []
+
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder (``spark.checkpoint.dir``).
@@ -38,5 +43,27 @@ def cut_lineage(df: DataFrame, label: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"estrela-{label}-{uuid.uuid4().hex}")
+    _MADE.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables written inside the block when it ends.
+
+    Only folders that ``cut_lineage`` created within the block are removed;
+    use it around work whose results are written elsewhere before it ends.
+    """
+    start = len(_MADE)
+    try:
+        yield
+    finally:
+        made = _MADE[start:]
+        del _MADE[start:]
+        if made:
+            jvm = spark.sparkContext._jvm
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            for path in made:
+                target = jvm.org.apache.hadoop.fs.Path(path)
+                target.getFileSystem(conf).delete(target, True)
