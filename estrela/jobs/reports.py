@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from estrela.functions.dates import date_attributes, expiry_flag, with_parsed_date
 from estrela.functions.text import clean, clean_identity
+from estrela.errors import InvalidDateError
 from estrela.jobs.warehouse_tables import AS_OF
 from estrela.operators.checks import require_rows, require_valid_dates
 from estrela.operators.joins import surrogate_lookup
 from estrela.plans import dimensions as dims
 from estrela.plans import facts, marts, quality
+from estrela.session import cut_lineage
 from estrela.sources.tables import CARS, CLAIMS, CLIENTS, POLICIES, read_extract, read_extracts
 
 # The month ends the expiry replay covers.
@@ -26,10 +28,19 @@ REPLAY_LAST = dt.date(2022, 5, 31)
 
 
 def _claims_fact_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Unnumbered claims fact rows, the extracts, and the city dimension.
+
+    The claims are cleaned and pre-aggregated once; the date check, the city
+    keys and the fact rows all read that table.
+    """
     x = read_extracts(spark, folder, (CARS, POLICIES, CLAIMS))
-    require_valid_dates(x[CLAIMS], ["DataSinistro"], CLAIMS)
-    groups = facts.keyed_claim_groups(x[CLAIMS], x[CARS], x[POLICIES])
-    return facts.claims_fact_rows(groups, x[POLICIES]), x
+    groups = cut_lineage(facts.claim_groups(x[CLAIMS]), "claim-groups")
+    bad = groups.agg(F.coalesce(F.sum("n_bad_date"), F.lit(0)).alias("n")).first()["n"]
+    if bad:
+        raise InvalidDateError({f"{CLAIMS}.DataSinistro": int(bad)})
+    keyed = facts.keyed_claim_groups(x[CLAIMS], x[CARS], x[POLICIES], groups=groups)
+    x["dim_cidades"] = dims.dim_cities_from_groups(groups, AS_OF)
+    return facts.claims_fact_rows(keyed, x[POLICIES]), x
 
 
 # --- single steps -------------------------------------------------------------------
@@ -102,7 +113,7 @@ def date_check(spark: SparkSession, folder: str) -> DataFrame:
 def claims_by_city_year(spark: SparkSession, folder: str) -> DataFrame:
     """Total claims per city and year."""
     rows, x = _claims_fact_rows(spark, folder)
-    return marts.claims_by_city_year(rows, dims.dim_cities(x[CLAIMS], AS_OF, check=False))
+    return marts.claims_by_city_year(rows, x["dim_cidades"])
 
 
 def claims_by_brand_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +131,7 @@ def claims_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
 def top_cities_by_claims(spark: SparkSession, folder: str) -> DataFrame:
     """The ten cities with most claims in the claims fact."""
     rows, x = _claims_fact_rows(spark, folder)
-    return marts.top_cities_by_claims(rows, dims.dim_cities(x[CLAIMS], AS_OF, check=False))
+    return marts.top_cities_by_claims(rows, x["dim_cidades"])
 
 
 def top_cars_by_claims(spark: SparkSession, folder: str) -> DataFrame:
