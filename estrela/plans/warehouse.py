@@ -13,6 +13,7 @@ run is marked complete only after the facts are written.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,12 +41,14 @@ class Run:
 def _fact_tables(extracts: dict[str, DataFrame], stored_dims: dict[str, DataFrame],
                  as_of: dt.datetime, groups: DataFrame | None = None
                  ) -> tuple[dict[str, DataFrame], dict[str, int]]:
-    claims = facts.build_fact_claims(
-        extracts["cargas_sinistro"], extracts["cargas_carro"], extracts["cargas_apolice"],
-        facts.ValueDimensions.from_tables(stored_dims), groups=groups,
-    )
-    policies = facts.build_fact_policies(extracts["cargas_apolice"], as_of)
-    return {"fato_sinistros": claims.fact, "fato_apolices": policies}, claims.dropped
+    # The two facts are independent, so their jobs are submitted concurrently.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        claims_job = pool.submit(
+            facts.build_fact_claims, extracts["cargas_sinistro"], extracts["cargas_carro"],
+            extracts["cargas_apolice"], facts.ValueDimensions.from_tables(stored_dims), groups=groups)
+        policies_job = pool.submit(facts.build_fact_policies, extracts["cargas_apolice"], as_of)
+    claims = claims_job.result()
+    return {"fato_sinistros": claims.fact, "fato_apolices": policies_job.result()}, claims.dropped
 
 
 def dimension_stage(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime) -> Run:

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
@@ -34,12 +35,21 @@ def run_path(root: str, run_id: str, table: str | None = None) -> str:
     return os.path.join(base, table) if table else base
 
 
-def write_tables(tables: dict[str, DataFrame], root: str, run_id: str) -> None:
-    """Write each table of the run; raise ``PublishError`` naming the table that failed."""
-    for name, df in tables.items():
-        try:
-            df.write.mode("errorifexists").parquet(run_path(root, run_id, name))
-        except Exception as exc:
+def write_tables(tables: dict[str, DataFrame], root: str, run_id: str, parallel: int = 4) -> None:
+    """Write each table of the run; raise ``PublishError`` naming a table that failed.
+
+    The tables are independent, so up to ``parallel`` writes are submitted at
+    once as concurrent Spark jobs; small tables then do not leave the cluster
+    idle while they run one after another.
+    """
+    def write(name: str) -> None:
+        tables[name].write.mode("errorifexists").parquet(run_path(root, run_id, name))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(write, name) for name in tables}
+    for name, future in futures.items():
+        exc = future.exception()
+        if exc is not None:
             raise PublishError(f"run {run_id}: writing {name} failed; the previous run stays current") from exc
 
 
