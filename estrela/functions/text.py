@@ -45,11 +45,13 @@ FOLD_SPECIAL = {
 def _fold_table() -> dict[str, str]:
     """ASCII replacement for every non-ASCII Latin-1 character (and the extra capitals).
 
+    C1 control characters have no spelling and are removed.
+
     Letters with diacritics are folded by rule: the NFKD decomposition with its
     combining marks removed (``Ç`` to ``C``, ``ª`` to ``a``, ``²`` to ``2``).  The
     characters whose decomposition is not ASCII come from ``FOLD_SPECIAL``.
     """
-    table: dict[str, str] = {}
+    table: dict[str, str] = {chr(code): "" for code in range(0x80, 0xA0)}  # C1 controls are dropped
     for code in [*range(0xA0, 0x100), 0x178, 0x39C, 0x1E9E]:
         ch = chr(code)
         if ch in FOLD_SPECIAL:
