@@ -29,8 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estrela.errors import InvalidDateError
-from estrela.functions.dates import (date_key, expiry_flag, in_force_flag, parse_date,
-                                     with_parsed_date)
+from estrela.functions.dates import date_key, expiry_flag, in_force_flag, with_parsed_date
 from estrela.functions.text import clean
 from estrela.operators.aggregates import any_null, grain_count_sum
 from estrela.operators.checks import require_rows, require_valid_dates
