@@ -158,6 +158,21 @@ def expired_policies_by_month_end(spark: SparkSession, folder: str) -> DataFrame
     return marts.expired_policies_by_month_end(policies, REPLAY_FIRST, REPLAY_LAST)
 
 
+def policy_exposure_by_year(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Policies in force and days of earned cover per calendar year."""
+    policies = require_valid_dates(read_extract(spark, folder, POLICIES),
+                                   ["DataInicioVigencia", "DataFimVigencia"], POLICIES)
+    return marts.exposure_by_year(policies, as_of)
+
+
+def claim_frequency_by_year(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Distinct claims per exposure-year of earned cover, per calendar year."""
+    x = read_extracts(spark, folder, (POLICIES, CLAIMS))
+    policies = require_valid_dates(x[POLICIES], ["DataInicioVigencia", "DataFimVigencia"], POLICIES)
+    claims = require_valid_dates(x[CLAIMS], ["DataSinistro"], CLAIMS)
+    return marts.claim_frequency_by_year(claims, policies, as_of)
+
+
 def holder_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Cars insured by more than one client over time."""
     return marts.holder_changes(read_extract(spark, folder, POLICIES))

@@ -131,8 +131,62 @@ def holder_changes(policies: DataFrame) -> DataFrame:
     ).where(F.col("titulares") >= 2)
 
 
+
+
+def _earned_cover(policies: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Distinct policy rows with their cover clipped to ``as_of``: start and earned end."""
+    day = F.lit(as_of.date())
+    rows = with_parsed_date(with_parsed_date(policies.distinct(), "DataInicioVigencia", "inicio"),
+                            "DataFimVigencia", "fim")
+    earned_end = F.least(F.coalesce(F.col("fim"), day), day)
+    return rows.where(F.col("inicio").isNotNull()).select("inicio", earned_end.alias("fim_ganho")) \
+        .where(F.col("fim_ganho") >= F.col("inicio"))
+
+
+def exposure_by_year(policies: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Earned exposure per calendar year: policies in force and days of cover up to ``as_of``.
+
+    Each policy row (exact repeats once) covers its start to its end, both
+    included, an open or later end being cut at the ``as_of`` day.  A policy
+    spans only a few calendar years, so exploding it per year is bounded work
+    per row; the per-year sums then aggregate map-side.
+    """
+    cover = _earned_cover(policies, as_of)
+    years = cover.select(
+        "inicio", "fim_ganho",
+        F.explode(F.sequence(F.year("inicio"), F.year("fim_ganho"))).alias("ano"),
+    )
+    first = F.greatest(F.col("inicio"), F.make_date(F.col("ano"), F.lit(1), F.lit(1)))
+    last = F.least(F.col("fim_ganho"), F.make_date(F.col("ano"), F.lit(12), F.lit(31)))
+    return years.groupBy(F.col("ano").cast("int").alias("ano")).agg(
+        F.count(F.lit(1)).alias("apolices"),
+        F.sum(F.datediff(last, first) + 1).cast("long").alias("dias_cobertura"),
+    )
+
+
+def claim_frequency_by_year(claims: DataFrame, policies: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Distinct claims per exposure-year of earned cover, per calendar year.
+
+    ``frequencia`` = distinct claim ids dated in the year / (days of cover in
+    the year / 365.25); null for a year without cover.  Both sides are reduced
+    to one row per year before they meet, so the join is between two tables of
+    at most a few dozen rows.
+    """
+    exposure = exposure_by_year(policies, as_of)
+    per_year = with_parsed_date(claims, "DataSinistro", "data").where(F.col("CodSinistro").isNotNull()) \
+        .groupBy(F.year("data").cast("int").alias("ano")).agg(F.countDistinct("CodSinistro").alias("sinistros"))
+    joined = per_year.join(exposure, "ano", "full_outer")
+    dias = F.col("dias_cobertura")
+    return joined.select(
+        "ano",
+        F.coalesce(F.col("sinistros"), F.lit(0)).alias("sinistros"),
+        F.coalesce(dias, F.lit(0)).cast("long").alias("dias_cobertura"),
+        F.when(dias > 0, F.coalesce(F.col("sinistros"), F.lit(0)) / (dias / F.lit(365.25))).alias("frequencia"),
+    ).where(F.col("ano").isNotNull())
+
+
 __all__ = [
     "claims_by_city_year", "claims_by_brand_month", "claims_by_weekday", "top_cities_by_claims",
     "top_cars_by_claims", "client_portfolio", "policies_ending_by_month",
-    "expired_policies_by_month_end", "holder_changes",
+    "expired_policies_by_month_end", "holder_changes", "exposure_by_year", "claim_frequency_by_year",
 ]

@@ -36,6 +36,8 @@ JOBS = {
     "policies_ending_by_month": rp.policies_ending_by_month,
     "expired_policies_by_month_end": rp.expired_policies_by_month_end,
     "holder_changes": rp.holder_changes,
+    "policy_exposure_by_year": rp.policy_exposure_by_year,
+    "claim_frequency_by_year": rp.claim_frequency_by_year,
     "raw_profile": rp.raw_profile,
     "duplicate_rows": rp.duplicate_rows,
     "conflicting_ids": rp.conflicting_ids,
