@@ -31,5 +31,13 @@ class MissingColumnError(LoadError):
         self.missing = missing
 
 
+class MissingFileError(LoadError):
+    """An input file the load needs does not exist."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path}: no such file")
+        self.path = path
+
+
 class PublishError(LoadError):
     """Writing a warehouse run failed; the previous complete run stays current."""

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from estrela.errors import MissingColumnError
+from estrela.errors import MissingColumnError, MissingFileError
 from estrela.functions.text import NA_TOKENS, na_to_null
 from estrela.session import cut_lineage
 from estrela.sources.tables import SCHEMAS
@@ -53,7 +54,12 @@ def read_text_table(spark: SparkSession, path: str, multiline: bool = False,
     ``multiline`` allows quoted line breaks, but makes each file a single split.
     """
     opts = {**RAW_OPTIONS, **(options or {}), "multiLine": str(multiline).lower()}
-    return spark.read.options(**opts).csv(path)
+    try:
+        return spark.read.options(**opts).csv(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            raise MissingFileError(path) from exc
+        raise
 
 
 def with_file_positions(df: DataFrame, name: str = "_ord") -> DataFrame:
