@@ -14,7 +14,10 @@ once given when claims arrive in file order.  Groups with a null key are kept
 in the state (their positions still count for city keys) and left out of the
 fact.
 
-Each micro-batch emits the groups it changed (update mode); ``foreachBatch``
+The car variants, brand and model keys and holder pairs are materialised
+once when the stream starts, and the state is partitioned by the group keys
+(``spark.sql.shuffle.partitions`` at the first start fixes the number of state
+partitions).  Each micro-batch emits the groups it changed (update mode); ``foreachBatch``
 writes them to a change log, one folder per batch id, overwritten if a batch
 is replayed.  The current fact is the latest row of every group in that log.
 """
@@ -32,6 +35,7 @@ from estrela.operators.aggregates import any_null
 from estrela.operators.joins import lookup_join
 from estrela.operators.keys import first_seen_key
 from estrela.plans import facts
+from estrela.session import cut_lineage
 
 CHANGES = "changes"
 GROUP_KEYS = ["sk_data", "cidade", "sk_carro_marca", "sk_carro_modelo", "sk_cliente", "sk_carro"]
@@ -47,6 +51,9 @@ def streaming_claim_groups(claims: DataFrame, cars: DataFrame, policies: DataFra
     # A claim without a car cannot reach the fact, so it is kept only for its
     # city position and is not paired with holders of no car.
     pairs = facts.holder_pairs(policies).where(F.col("h_carro").isNotNull())
+    # The lookups are fixed for the life of the stream: materialise them once,
+    # so each micro-batch reads them instead of re-aggregating cars and policies.
+    variants, brands, models, pairs = (cut_lineage(t, "stream-lookup") for t in (variants, brands, models, pairs))
     rows = facts.claim_rows(claims).drop("_bad_date")
     rows = lookup_join(rows, variants, "sk_carro", "ID", ["marca", "modelo", "n_car"])
     rows = lookup_join(rows, pairs, "sk_carro", "h_carro", ["sk_cliente"])
