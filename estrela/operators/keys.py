@@ -30,17 +30,18 @@ def sequence_key(df: DataFrame, order_by: list[str | Column], name: str) -> Data
 
     The order must be total (a unique key) for the numbering to be deterministic.
     The sorted table is checkpointed once, so the counting pass and the numbering
-    pass see the same partitions even if executors are lost in between.
+    pass see the same partitions even if executors are lost in between; the
+    offsets are stored too, so later actions on the result do not count again.
     """
     pos = cut_lineage(df.orderBy(*order_by).withColumn("_pos", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_pos"), _ROW_BITS)
     counts = pos.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: a bounded table, so the unpartitioned window and
     # the broadcast below are both safe.
-    offsets = counts.select(
+    offsets = cut_lineage(counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_base"),
-    )
+    ), "offsets")
     mask = F.lit((1 << _ROW_BITS) - 1)
     return (
         pos.withColumn("_part", part)
