@@ -139,6 +139,12 @@ def top_cars_by_claims(spark: SparkSession, folder: str) -> DataFrame:
     return marts.top_cars_by_claims(read_extract(spark, folder, CLAIMS))
 
 
+def claims_by_client(spark: SparkSession, folder: str) -> DataFrame:
+    """Per policyholder: claims counted in the claims fact, cars with claims and fact rows."""
+    rows, _ = _claims_fact_rows(spark, folder)
+    return marts.claims_by_client(rows)
+
+
 def client_portfolio(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Per policyholder: cars, policies and expired policies."""
     policies = require_valid_dates(read_extract(spark, folder, POLICIES),

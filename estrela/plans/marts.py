@@ -75,6 +75,17 @@ def top_cars_by_claims(claims: DataFrame, k: int = 10) -> DataFrame:
     return _ranked(per_car.orderBy(*order).limit(k), order).select("posicao", "id_carro", "sinistros")
 
 
+def claims_by_client(fact: DataFrame) -> DataFrame:
+    """Per policyholder: claims counted in the claims fact, cars with claims and fact rows."""
+    per_car = fact.groupBy("sk_cliente", "sk_carro").agg(
+        F.sum("qtde_sinistros").alias("q"), F.count(F.lit(1)).alias("n"))
+    return per_car.groupBy("sk_cliente").agg(
+        F.sum("q").cast("long").alias("qtde_sinistros"),
+        F.count(F.lit(1)).alias("carros"),
+        F.sum("n").cast("long").alias("linhas_fato"),
+    )
+
+
 def client_portfolio(policies_fact: DataFrame) -> DataFrame:
     """Per policyholder: cars insured, policies held and expired policies."""
     return policies_fact.groupBy("sk_cliente").agg(
@@ -187,6 +198,6 @@ def claim_frequency_by_year(claims: DataFrame, policies: DataFrame, as_of: dt.da
 
 __all__ = [
     "claims_by_city_year", "claims_by_brand_month", "claims_by_weekday", "top_cities_by_claims",
-    "top_cars_by_claims", "client_portfolio", "policies_ending_by_month",
+    "top_cars_by_claims", "claims_by_client", "client_portfolio", "policies_ending_by_month",
     "expired_policies_by_month_end", "holder_changes", "exposure_by_year", "claim_frequency_by_year",
 ]

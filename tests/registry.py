@@ -32,6 +32,7 @@ JOBS = {
     "claims_by_weekday": rp.claims_by_weekday,
     "top_cities_by_claims": rp.top_cities_by_claims,
     "top_cars_by_claims": rp.top_cars_by_claims,
+    "claims_by_client": rp.claims_by_client,
     "client_portfolio": rp.client_portfolio,
     "policies_ending_by_month": rp.policies_ending_by_month,
     "expired_policies_by_month_end": rp.expired_policies_by_month_end,
