@@ -1,0 +1 @@
+"""The streaming claims fact, kept in Spark's state store."""
