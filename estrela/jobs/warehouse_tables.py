@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from estrela.plans import dimensions as dims
 from estrela.plans import facts
+from estrela.session import cut_lineage
 from estrela.sources.tables import CARS, CLAIMS, CLIENTS, POLICIES, read_extract, read_extracts
 
 AS_OF = dt.datetime(2022, 6, 15, 12, 0, 0)
@@ -77,8 +78,9 @@ def claims_keyed(spark: SparkSession, folder: str) -> DataFrame:
 def claims_dropped_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many keyed claim rows and claim ids the claims fact drops for a null key."""
     x = read_extracts(spark, folder, (CARS, POLICIES, CLAIMS))
-    groups = facts.keyed_claim_groups(x[CLAIMS], x[CARS], x[POLICIES])
-    return facts.dropped_report(groups)
+    # Claims are cleaned and pre-aggregated once; city keys and keyed groups share it.
+    groups = cut_lineage(facts.claim_groups(x[CLAIMS]), "claim-groups")
+    return facts.dropped_report(facts.keyed_claim_groups(x[CLAIMS], x[CARS], x[POLICIES], groups=groups))
 
 
 def fact_policies(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
