@@ -4,7 +4,7 @@ A run writes every table under ``<root>/runs/<run id>/<table>`` and only then
 appends one marker row to ``<root>/_runs``.  Readers take the newest run that
 has a marker, so they never see a partial or mixed set; a failed run leaves
 its folders unmarked and the previous complete run stays current.  Nothing is
-ever deleted, so a failure cannot remove good data.
+ever deleted by publishing, so a failure cannot remove good data.
 """
 
 from __future__ import annotations
