@@ -24,6 +24,7 @@ from estrela.session import cut_lineage
 RANGES_PER_SHARD = 128
 ROWS_PER_RANGE = 1_000_000
 SAMPLES_PER_RANGE = 20
+OVERFULL = 8  # times its due share, from which a range is subdivided, even within equal texts
 _ROW_BITS = 24  # the key's lower bits, which tell rows of equal texts apart
 
 
@@ -83,7 +84,7 @@ def choose_ranges(rows: DataFrame, shards: int) -> tuple[np.ndarray, pd.DataFram
         measured = weighed.groupBy(_in_range(cuts).alias("part")).agg(
             F.count(F.lit(1)).alias("rows"), F.sum("size").alias("bytes"), F.sum("weight").alias("weight"),
             F.min("key").alias("first"), F.max("key").alias("last")).toPandas()
-        overfull = measured[(measured["weight"] > 2 * step) & (measured["first"] < measured["last"])]
+        overfull = measured[(measured["weight"] > OVERFULL * step) & (measured["first"] < measured["last"])]
         if overfull.empty:
             return cuts, measured
         wanted = [int(part) for part in overfull["part"]]
