@@ -8,7 +8,9 @@ Python UDF on the data path.
 
 from __future__ import annotations
 
+import re
 import unicodedata
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,16 +44,40 @@ FOLD_SPECIAL = {
 }
 
 
+_LATIN_NAME = re.compile(r"LATIN (CAPITAL|SMALL) (?:LETTER|LIGATURE) ([A-Z]{1,2})(?: WITH .*)?")
+_MARKS = [chr(code) for code in range(0x300, 0x370)]  # combining diacritics that stand alone
+
+
+def _latin_letters() -> Iterator[tuple[str, str]]:
+    """Every Latin letter beyond Latin-1 with its ASCII spelling, where it has one.
+
+    The spelling is the decomposition without combining marks (``Š`` to ``S``) or
+    else the letter that the character's name gives (``Ł`` is an L with stroke).
+    """
+    for code in range(0x100, 0x10000):
+        ch = chr(code)
+        name = unicodedata.name(ch, "")
+        if name.startswith("LATIN "):
+            base = "".join(c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c))
+            named = _LATIN_NAME.fullmatch(name)
+            if base.isascii():
+                yield ch, base
+            elif named:
+                yield ch, named[2] if named[1] == "CAPITAL" else named[2].lower()
+
+
 def _fold_table() -> dict[str, str]:
-    """ASCII replacement for every non-ASCII Latin-1 character (and the extra capitals).
+    """ASCII replacement for the characters of Latin-1 and for all further Latin letters.
 
-    C1 control characters have no spelling and are removed.
+    C1 control characters have no spelling and are removed, as are combining
+    marks that stand apart from their letter.
 
     Letters with diacritics are folded by rule: the NFKD decomposition with its
     combining marks removed (``Ç`` to ``C``, ``ª`` to ``a``, ``²`` to ``2``).  The
     characters whose decomposition is not ASCII come from ``FOLD_SPECIAL``.
     """
     table: dict[str, str] = {chr(code): "" for code in range(0x80, 0xA0)}  # C1 controls are dropped
+    table |= dict.fromkeys(_MARKS, "") | dict(_latin_letters())
     for code in [*range(0xA0, 0x100), 0x178, 0x39C, 0x1E9E]:
         ch = chr(code)
         if ch in FOLD_SPECIAL:
@@ -63,7 +89,18 @@ def _fold_table() -> dict[str, str]:
     return table
 
 
+def _plain_letters() -> dict[str, str]:
+    """Every letter that decomposes into one other character and combining marks."""
+    table = {}
+    for code in range(0xC0, 0x2000):
+        base = "".join(x for x in unicodedata.normalize("NFD", chr(code)) if not unicodedata.combining(x))
+        if len(base) == 1 and base != chr(code):
+            table[chr(code)] = base
+    return table
+
+
 FOLD_TABLE = _fold_table()
+_PLAIN_LETTERS = _plain_letters()
 
 
 def na_to_null(c: Column) -> Column:
@@ -87,7 +124,7 @@ def remove_text(c: Column, text: str) -> Column:
 
 
 def ascii_fold(c: Column) -> Column:
-    """Transliterate Latin-1 text to ASCII; other scripts pass through unchanged.
+    """Transliterate Latin text to ASCII; other scripts pass through unchanged.
 
     One-to-one letters go through a single ``translate``; the few expansions
     (``Æ`` to ``AE``) need one ``replace`` each, which ``translate`` cannot do.
@@ -125,11 +162,6 @@ def clean_name(c: Column) -> Column:
     return ascii_fold(remove_text(upper(strip(na_to_null(c))), "'"))
 
 
-def clean_text(df: DataFrame, cols: dict[str, str]) -> DataFrame:
-    """Add or replace columns ``{out: source}`` with the cleaned text of ``source``."""
-    return df.withColumns({out: clean(F.col(src)) for out, src in cols.items()})
-
-
 def clean_identity(df: DataFrame, name_col: str, id_col: str, name_out: str = "nome",
                    id_out: str = "cpf") -> DataFrame:
     """Fold a person's name to upper-case ASCII and keep the tax id as exact text."""
@@ -146,10 +178,4 @@ def is_padded(c: Column) -> Column:
 
 def strip_accents(c: Column) -> Column:
     """Remove diacritics from letters (``Ã`` to ``A``) and keep everything else."""
-    table = {}
-    for code in range(0xC0, 0x250):
-        ch = chr(code)
-        base = "".join(x for x in unicodedata.normalize("NFD", ch) if not unicodedata.combining(x))
-        if base != ch and len(base) == 1:
-            table[ch] = base
-    return F.translate(c, "".join(table), "".join(table.values()))
+    return F.translate(c, "".join([*_PLAIN_LETTERS, *_MARKS]), "".join(_PLAIN_LETTERS.values()))

@@ -23,16 +23,6 @@ def any_null(keys: list[str]) -> Column:
     return out
 
 
-def distinct_first(df: DataFrame, cols: list[str], ord_col: str, name: str = "_first") -> DataFrame:
-    """Distinct ``cols`` (nulls equal), each with the position of its first row."""
-    return df.groupBy(*cols).agg(F.min(ord_col).alias(name))
-
-
-def grain_count(df: DataFrame, keys: list[str], col: str, name: str) -> DataFrame:
-    """Non-null ``col`` values per group of non-null ``keys``; a group can count 0."""
-    return drop_null_keys(df, keys).groupBy(*keys).agg(F.count(col).alias(name))
-
-
 def grain_count_sum(df: DataFrame, keys: list[str], col: str, flag: str,
                     count_name: str, sum_name: str) -> DataFrame:
     """Count non-null ``col`` and sum the 0/1 ``flag`` per group, in one pass."""

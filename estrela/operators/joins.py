@@ -29,21 +29,6 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     return joined.select("_l.*", *[F.col(f"_r.{out}") for out in mapping])
 
 
-def enrich_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
-                cols: list[str] | dict[str, str]) -> DataFrame:
-    """Attach attributes of every matching right row; the right side is not deduplicated."""
-    return lookup_join(left, right, left_on, right_on, cols)
-
-
-def bridge_join(left: DataFrame, link: DataFrame, left_on: str, link_on: str,
-                cols: list[str] | dict[str, str]) -> DataFrame:
-    """Pair each left row with every distinct link row on the key (one row if none)."""
-    mapping = dict(cols) if isinstance(cols, dict) else {c: c for c in cols}
-    pairs = link.select(F.col(link_on).alias("_lk"),
-                        *[F.col(src).alias(out) for out, src in mapping.items()]).distinct()
-    return lookup_join(left, pairs, left_on, "_lk", list(mapping))
-
-
 def surrogate_lookup(fact: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str,
                      name: str | None = None) -> DataFrame:
     """Resolve ``on`` to the dimension's surrogate ``key`` (null matches the null member)."""

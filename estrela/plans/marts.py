@@ -25,19 +25,19 @@ def _ranked(top: DataFrame, order: list, name: str = "posicao") -> DataFrame:
 
 def claims_by_city_year(fact: DataFrame, cities: DataFrame) -> DataFrame:
     """Total claims and fact rows per (city, year); the null city member gives null."""
-    rows = lookup_join(fact, cities, "sk_cidade", "id_cidade", ["cidade"])
-    return rows.groupBy("cidade", (F.col("sk_data") / 10000).cast("int").alias("ano")).agg(
-        F.sum("qtde_sinistros").cast("long").alias("qtde_sinistros"),
-        F.count(F.lit(1)).alias("linhas_fato"),
-    )
+    per_key = fact.groupBy("sk_cidade", (F.col("sk_data") / 10000).cast("int").alias("ano")).agg(
+        F.sum("qtde_sinistros").alias("q"), F.count(F.lit(1)).alias("n"))
+    rows = lookup_join(per_key, cities, "sk_cidade", "id_cidade", ["cidade"])
+    return rows.groupBy("cidade", "ano").agg(
+        F.sum("q").cast("long").alias("qtde_sinistros"), F.sum("n").cast("long").alias("linhas_fato"))
 
 
 def claims_by_brand_month(fact: DataFrame, brands: DataFrame) -> DataFrame:
     """Total claims per (brand, yyyyMM)."""
-    rows = lookup_join(fact, brands, "sk_carro_marca", "id_carro_marca", ["marca"])
-    return rows.groupBy("marca", (F.col("sk_data") / 100).cast("int").alias("ano_mes")).agg(
-        F.sum("qtde_sinistros").cast("long").alias("qtde_sinistros")
-    )
+    per_key = fact.groupBy("sk_carro_marca", (F.col("sk_data") / 100).cast("int").alias("ano_mes")).agg(
+        F.sum("qtde_sinistros").alias("q"))
+    rows = lookup_join(per_key, brands, "sk_carro_marca", "id_carro_marca", ["marca"])
+    return rows.groupBy("marca", "ano_mes").agg(F.sum("q").cast("long").alias("qtde_sinistros"))
 
 
 def claims_by_weekday(fact: DataFrame) -> DataFrame:

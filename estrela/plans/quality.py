@@ -39,6 +39,10 @@ def raw_profile(tables: dict[str, DataFrame]) -> DataFrame:
         pairs = df.select(F.inline(cells)).groupBy("coluna", "valor", "texto").agg(
             F.count(F.lit(1)).alias("n")
         )
+        # One row per column without a count, so that an empty table is reported too.
+        named = df.sparkSession.createDataFrame(
+            [(c, None, types[c] == "string", 0) for c in df.columns], "coluna string, valor string, texto boolean, n long")
+        pairs = pairs.unionByName(named)
         valor = F.col("valor")
         text = F.col("texto")
         frames.append(pairs.groupBy("coluna").agg(
@@ -127,12 +131,14 @@ def fact_key_orphans(fact_claims: DataFrame, fact_policies: DataFrame, dim_cars:
     def check(fact: DataFrame, fato: str, chave: str, dim: DataFrame, dim_key: str,
               measure: str | None) -> DataFrame:
         keys = dim.select(F.col(dim_key).alias("_k")).distinct().withColumn("_found", F.lit(True))
-        rows = lookup_join(fact, keys, chave, "_k", ["_found"])
+        per_key = fact.groupBy(chave).agg(
+            F.count(F.lit(1)).alias("n"), (F.sum(measure) if measure else F.lit(None)).cast("long").alias("q"))
+        rows = lookup_join(per_key, keys, chave, "_k", ["_found"])
         orphan = F.col("_found").isNull()
-        qty = F.sum(F.when(orphan, F.col(measure))).cast("long") if measure else F.lit(None).cast("long")
+        qty = F.sum(F.when(orphan, F.col("q"))).cast("long")
         return rows.agg(
-            F.count(F.lit(1)).alias("linhas"),
-            F.count(F.when(orphan, 1)).alias("orfas"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("linhas"),
+            F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orfas"),
             qty.alias("sinistros_orfaos"),
         ).select(F.lit(fato).alias("fato"), F.lit(chave).alias("chave"), "linhas", "orfas",
                  F.when(F.col("orfas") > 0, F.col("sinistros_orfaos"))

@@ -13,7 +13,9 @@ run is marked complete only after the facts are written.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +25,8 @@ from estrela.plans import facts
 from estrela.session import cut_lineage, scratch_scope
 from estrela.sources import warehouse as wh
 
+logger = logging.getLogger(__name__)
+
 DIMENSIONS = ["dim_carros", "dim_carros_marcas", "dim_carros_modelos", "dim_clientes", "dim_cidades",
               "dim_calendario"]
 FACTS = ["fato_sinistros", "fato_apolices"]
@@ -44,10 +48,11 @@ def _fact_tables(extracts: dict[str, DataFrame], stored_dims: dict[str, DataFram
     # The two facts are independent, so their jobs are submitted concurrently.
     with ThreadPoolExecutor(max_workers=2) as pool:
         claims_job = pool.submit(
-            facts.build_fact_claims, extracts["cargas_sinistro"], extracts["cargas_carro"],
+            copy_context().run, facts.build_fact_claims, extracts["cargas_sinistro"], extracts["cargas_carro"],
             extracts["cargas_apolice"], facts.ValueDimensions.from_tables(stored_dims), groups=groups)
-        policies_job = pool.submit(facts.build_fact_policies, extracts["cargas_apolice"], as_of)
+        policies_job = pool.submit(copy_context().run, facts.build_fact_policies, extracts["cargas_apolice"], as_of)
     claims = claims_job.result()
+    logger.info("claims fact: rows dropped for a null key: %s", claims.dropped)
     return {"fato_sinistros": claims.fact, "fato_apolices": policies_job.result()}, claims.dropped
 
 

@@ -3,23 +3,25 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Intermediate tables written by ``cut_lineage`` in this process, oldest first.
-_MADE: list[str] = []
+# Where the current load notes the intermediate tables it writes.  Threads that
+# work for a load run in a copy of its context and so share its list; other
+# loads of the process have lists of their own.
+_MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's reliable checkpoint folder (``spark.checkpoint.dir``).
 
-    A cluster must name a folder shared by all executors.  Only a local-mode
-    session without one gets a fresh folder of its own, since its executors
-    share the machine.
+    A cluster must name a folder shared by all executors.  A local-mode session
+    without one uses a folder in its warehouse directory
+    (``spark.sql.warehouse.dir``), since its executors share the machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -29,7 +31,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-        configured = tempfile.mkdtemp(prefix="estrela-checkpoint-")
+        configured = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_intermediate")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
 
@@ -43,7 +45,9 @@ def cut_lineage(df: DataFrame, label: str = "table") -> DataFrame:
     """
     spark = df.sparkSession
     path = os.path.join(checkpoint_dir(spark), f"estrela-{label}-{uuid.uuid4().hex}")
-    _MADE.append(path)
+    made = _MADE.get()
+    if made is not None:
+        made.append(path)
     df.write.parquet(path)
     return spark.read.parquet(path)
 
@@ -52,18 +56,18 @@ def cut_lineage(df: DataFrame, label: str = "table") -> DataFrame:
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables written inside the block when it ends.
 
-    Only folders that ``cut_lineage`` created within the block are removed;
-    use it around work whose results are written elsewhere before it ends.
+    Only folders that ``cut_lineage`` created within the block, or in threads
+    that run in a copy of its context, are removed.  Use it around work whose
+    results are written elsewhere before it ends.
     """
-    start = len(_MADE)
+    made: list[str] = []
+    token = _MADE.set(made)
     try:
         yield
     finally:
-        made = _MADE[start:]
-        del _MADE[start:]
-        if made:
-            jvm = spark.sparkContext._jvm
-            conf = spark.sparkContext._jsc.hadoopConfiguration()
-            for path in made:
-                target = jvm.org.apache.hadoop.fs.Path(path)
-                target.getFileSystem(conf).delete(target, True)
+        _MADE.reset(token)
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            target = jvm.org.apache.hadoop.fs.Path(path)
+            target.getFileSystem(conf).delete(target, True)

@@ -63,13 +63,13 @@ def read_text_table(spark: SparkSession, path: str, multiline: bool = False,
 
 
 def with_file_positions(df: DataFrame, name: str = "_ord") -> DataFrame:
-    """Add the 0-based position of each row among the data lines of its file.
+    """Add the 0-based position of each row among the data lines of all files, in name order.
 
     The tagged scan is materialised once, so the counting pass and the
     numbering pass see the same rows in the same splits.
     """
     tagged = cut_lineage(df.select(
-        "*",
+        *[f"`{column}`" for column in df.columns if column != "_metadata"],
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_mid"),
@@ -79,10 +79,10 @@ def with_file_positions(df: DataFrame, name: str = "_ord") -> DataFrame:
     )
     offsets = splits.select(
         "_file", "_block", "_first",
-        (F.sum("_n").over(Window.partitionBy("_file").orderBy("_block")) - F.col("_n")).alias("_base"),
+        (F.sum("_n").over(Window.orderBy("_file", "_block")) - F.col("_n")).alias("_base"),
     )
     return (
-        tagged.join(F.broadcast(offsets), ["_file", "_block"])
+        tagged.join(cut_lineage(offsets, "offsets"), ["_file", "_block"])
         .withColumn(name, (F.col("_base") + F.col("_mid") - F.col("_first")).cast("long"))
         .drop("_file", "_block", "_mid", "_first", "_base")
     )
@@ -106,7 +106,7 @@ def csv_scan(spark: SparkSession, path: str, schema: dict[str, str],
     if missing:
         raise MissingColumnError(path, missing)
     if positions:
-        raw = with_file_positions(raw, positions)
+        raw = with_file_positions(raw.select(*[f"`{source}`" for source in names.values()], "_metadata"), positions)
     cols = []
     for out, t in schema.items():
         if out == positions:
@@ -183,6 +183,11 @@ def read_csv_extract(spark: SparkSession, path: str, name: str, multiline: bool
                     positions="_ord" if "_ord" in schema else None, multiline=multiline)
 
 
-def read_csv_extracts(spark: SparkSession, raw_folder: str) -> dict[str, DataFrame]:
-    """The four raw extracts of a raw folder; a missing file or column raises."""
-    return {name: read_csv_extract(spark, os.path.join(raw_folder, f), name) for name, f in CSV_FILES.items()}
+def read_csv_extracts(spark: SparkSession, raw_folder: str, multiline: bool = False) -> dict[str, DataFrame]:
+    """The four raw extracts of a raw folder; a missing file or column raises.
+
+    ``multiline`` reads quoted fields that hold line breaks, at the price that a
+    file is no longer split between tasks.
+    """
+    return {name: read_csv_extract(spark, os.path.join(raw_folder, f), name, multiline)
+            for name, f in CSV_FILES.items()}

@@ -82,14 +82,14 @@ def runs(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def latest_run(spark: SparkSession, root: str, table: str | None = None) -> str | None:
-    """Id of the newest complete run (holding ``table``, if given), or None."""
+    """Id of the run completed last (holding ``table``, if given), or None."""
     markers = runs(spark, root)
     if markers is None:
         return None
     if table:
         markers = markers.where(F.array_contains("tabelas", table))
-    row = markers.agg(F.max("run_id").alias("r")).first()
-    return row["r"] if row else None
+    row = markers.agg(F.max(F.struct("publicado", "run_id")).alias("r")).first()
+    return row["r"]["run_id"] if row and row["r"] else None
 
 
 def read_table(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:

@@ -1,8 +1,12 @@
 """Where intermediate tables go: the session's checkpoint folder, or an error on a cluster."""
 
+import os
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+
 import pytest
 
-from estrela.session import checkpoint_dir
+from estrela.session import checkpoint_dir, cut_lineage, scratch_scope
 
 
 class FakeConf:
@@ -30,8 +34,9 @@ class FakeContext:
 
 
 class FakeSession:
-    def __init__(self, context):
+    def __init__(self, context, warehouse="/data/warehouse"):
         self.sparkContext = context
+        self.conf = {"spark.sql.warehouse.dir": warehouse}
 
 
 def test_uses_the_folder_already_set():
@@ -49,7 +54,22 @@ def test_a_cluster_without_a_folder_is_an_error():
         checkpoint_dir(FakeSession(FakeContext("yarn")))
 
 
-def test_a_local_session_gets_a_folder_of_its_own():
-    ctx = FakeContext("local[4]")
-    path = checkpoint_dir(FakeSession(ctx))
-    assert path and "estrela-checkpoint-" in path
+def test_a_local_session_uses_its_warehouse_directory():
+    assert checkpoint_dir(FakeSession(FakeContext("local[4]"))) == "/data/warehouse/_intermediate"
+
+
+def test_loads_in_one_process_keep_their_tables_apart(spark):
+    """A load that ends removes its own intermediate tables, those of its threads included, and no others."""
+    with scratch_scope(spark):
+        own = cut_lineage(spark.range(3))
+        with ThreadPoolExecutor(1) as pool:
+            def other_load():
+                with scratch_scope(spark):
+                    return cut_lineage(spark.range(5)).inputFiles()
+            removed = pool.submit(other_load).result()
+            helped = pool.submit(copy_context().run, cut_lineage, spark.range(4)).result()
+        assert own.count() == 3 and helped.count() == 4
+        assert not os.path.exists(removed[0].removeprefix("file://"))
+        path = helped.inputFiles()[0].removeprefix("file://")
+        assert os.path.exists(path)
+    assert not os.path.exists(path)
