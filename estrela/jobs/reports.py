@@ -18,9 +18,10 @@ from estrela.jobs.warehouse_tables import AS_OF
 from estrela.operators.checks import require_rows, require_valid_dates
 from estrela.operators.joins import surrogate_lookup
 from estrela.plans import dimensions as dims
-from estrela.plans import facts, marts, quality
+from estrela.plans import facts, marts, quality, reporting_delay
 from estrela.session import cut_lineage
-from estrela.sources.tables import CARS, CLAIMS, CLIENTS, POLICIES, read_extract, read_extracts
+from estrela.sources.tables import (CARS, CLAIMS, CLIENTS, LATER_CLAIMS, POLICIES, read_extract,
+                                    read_extracts)
 
 # The month ends the expiry replay covers.
 REPLAY_FIRST = dt.date(2014, 1, 31)
@@ -235,3 +236,7 @@ def fact_key_orphans(spark: SparkSession, folder: str, as_of: dt.datetime = AS_O
         dims.dim_cars(x[CARS], as_of), dims.dim_clients(clients, as_of), dims.calendar(spark),
     )
 
+
+def late_claim_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims of the later load per year of the claim and full years until it was reported."""
+    return reporting_delay.late_claim_reports(read_extract(spark, folder, LATER_CLAIMS))

@@ -18,6 +18,7 @@ CARS = "cargas_carro"
 CLIENTS = "cargas_cliente"
 POLICIES = "cargas_apolice"
 CLAIMS = "cargas_sinistro"
+LATER_CLAIMS = "cargas2_sinistro"  # the next load, in the order of filing
 
 # Declared column types of each extract, in file order.
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -30,6 +31,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     CLAIMS: {"_ord": "bigint", "CodSinistro": "bigint", "DataSinistro": "string",
              "Local_Sinistro": "string", "Carro_CodCarro": "bigint"},
 }
+SCHEMAS[LATER_CLAIMS] = SCHEMAS[CLAIMS]
 
 
 def bind_columns(df: DataFrame, schema: dict[str, str], source: str) -> DataFrame:

@@ -64,3 +64,9 @@ def test_ascii_fold_covers_latin1(spark):
 def test_strip_accents_keeps_letters_without_marks(spark):
     assert one(spark, strip_accents, "SÃO PAULO ÇÉ") == "SAO PAULO CE"
     assert one(spark, strip_accents, "ÆØ") == "ÆØ"
+
+
+def test_latin_letters_beyond_latin_1_fold_too(spark):
+    assert one(spark, clean_name, "Škoda Łódź Čapek Đỗ Œuvre") == "SKODA LODZ CAPEK DO OEUVRE"
+    assert one(spark, clean_name, "Jose\u0301 Ṩ") == "JOSE S"
+    assert one(spark, strip_accents, "JOSE\u0301 ỄŠ") == "JOSE ES"
