@@ -29,6 +29,7 @@ _BOUNDARY = re.compile(f"(?<=[^{_SPACE}])(?=[{_SPACE}])")
 _LONG_SPACE = re.compile(f"[{_SPACE}]{{4096,}}")
 
 PIECE_CHARS = 1 << 16
+ROWS_AT_ONCE = 128  # ids take several times the memory of their text until they are packed
 
 
 def pieces(text: str, size: int = PIECE_CHARS) -> Iterator[tuple[str, bool]]:
@@ -97,11 +98,13 @@ def encode_texts(docs: DataFrame, rank_path: str, pattern: str = SPLIT_PATTERN,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _loaded(ranks.value, pattern)
         for batch in batches:
-            ids = [bpe.encode(text or "") for text in batch.column(1).to_pylist()]
-            columns = [batch.column(0), pa.array(ids, pa.list_(pa.int32()))]
-            if decode:
-                columns.append(pa.array([bpe.decode(x) for x in ids], pa.binary()))
-            yield pa.RecordBatch.from_arrays(columns, names)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.slice(start, ROWS_AT_ONCE)
+                ids = [bpe.encode(text or "") for text in rows.column(1).to_pylist()]
+                columns = [rows.column(0), pa.array(ids, pa.list_(pa.int32()))]
+                if decode:
+                    columns.append(pa.array([bpe.decode(x) for x in ids], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     source = docs.select(id_col, text_col)
     names = [id_col, "ids"] + ["decoded"] * decode
