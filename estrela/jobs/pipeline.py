@@ -16,14 +16,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrela.jobs.warehouse_tables import AS_OF
+from estrela.jobs.warehouse_tables import AS_OF, LATER_AS_OF
+from estrela.plans import refresh
 from estrela.plans import warehouse as pipeline
 from estrela.plans.dimensions import DIMENSION_COLUMNS, DIMENSION_KEYS
 from estrela.plans.facts import FACT_COLUMNS
 from estrela.session import checkpoint_dir
 from estrela.sources import csv as csvio
 from estrela.sources import warehouse as wh
-from estrela.sources.tables import CARS, CLAIMS, CLIENTS, read_extracts
+from estrela.sources.tables import CARS, CLAIMS, CLIENTS, read_extracts, read_later_extracts
 
 # Export order: facts by their dense id, surrogate-key dimensions by their key,
 # the calendar by date and the car and client dimensions by their natural keys.
@@ -57,6 +58,14 @@ def build_warehouse(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF
     return _report(spark, root)
 
 
+def refresh_warehouse(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF,
+                      later_as_of: dt.datetime = LATER_AS_OF) -> DataFrame:
+    """Publish the warehouse, bring it up to date with the next load, and report what changed per table."""
+    root = new_output_folder(spark, "warehouse")
+    old, new = refresh.refresh(read_extracts(spark, folder), read_later_extracts(spark, folder), root, as_of, later_as_of)
+    return refresh.change_report(spark, root, old.run_id, new.run_id)
+
+
 def publish_table_set(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """The eight tables published as one set, read back from the newest complete run."""
     root = new_output_folder(spark, "warehouse")

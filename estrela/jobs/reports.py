@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 
 from estrela.functions.dates import date_attributes, expiry_flag, with_parsed_date
 from estrela.functions.text import clean, clean_identity
-from estrela.errors import InvalidDateError
 from estrela.jobs.warehouse_tables import AS_OF
 from estrela.operators.checks import require_rows, require_valid_dates
 from estrela.operators.joins import surrogate_lookup
 from estrela.plans import dimensions as dims
-from estrela.plans import facts, marts, quality, reporting_delay
+from estrela.plans import cover, facts, marts, quality, refresh, reporting_delay
 from estrela.session import cut_lineage
-from estrela.sources.tables import (CARS, CLAIMS, CLIENTS, LATER_CLAIMS, POLICIES, read_extract,
-                                    read_extracts)
+from estrela.sources.tables import (CARS, CLAIMS, CLIENTS, LATER, POLICIES, read_extract, read_extracts,
+                                    read_later_extracts)
 
 # The month ends the expiry replay covers.
 REPLAY_FIRST = dt.date(2014, 1, 31)
@@ -36,10 +35,7 @@ def _claims_fact_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, dict
     """
     x = read_extracts(spark, folder, (CARS, POLICIES, CLAIMS))
     groups = cut_lineage(facts.claim_groups(x[CLAIMS]), "claim-groups")
-    bad = groups.agg(F.coalesce(F.sum("n_bad_date"), F.lit(0)).alias("n")).first()["n"]
-    if bad:
-        raise InvalidDateError({f"{CLAIMS}.DataSinistro": int(bad)})
-    keyed = facts.keyed_claim_groups(x[CLAIMS], x[CARS], x[POLICIES], groups=groups)
+    keyed = facts.keyed_claim_groups(facts.require_valid_groups(groups), x[CARS], x[POLICIES])
     x["dim_cidades"] = dims.dim_cities_from_groups(groups, AS_OF)
     return facts.claims_fact_rows(keyed, x[POLICIES]), x
 
@@ -90,7 +86,7 @@ def bridge_join(spark: SparkSession, folder: str) -> DataFrame:
 def surrogate_lookup_cities(spark: SparkSession, folder: str) -> DataFrame:
     """Every claim's cleaned city with its city-dimension key."""
     claims = read_extract(spark, folder, CLAIMS)
-    city_dim = dims.dim_cities(claims, AS_OF)
+    city_dim = cut_lineage(dims.dim_cities(claims, AS_OF), "cities")  # stored, so its size is known to the join
     rows = claims.select("_ord", clean(F.col("Local_Sinistro")).alias("cidade"))
     return surrogate_lookup(rows, city_dim, "cidade", "cidade", "id_cidade")
 
@@ -239,4 +235,16 @@ def fact_key_orphans(spark: SparkSession, folder: str, as_of: dt.datetime = AS_O
 
 def late_claim_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Claims of the later load per year of the claim and full years until it was reported."""
-    return reporting_delay.late_claim_reports(read_extract(spark, folder, LATER_CLAIMS))
+    return reporting_delay.late_claim_reports(read_extract(spark, folder, LATER[CLAIMS]))
+
+
+def claim_cover(spark: SparkSession, folder: str) -> DataFrame:
+    """Every claim with the policies that covered its car on the day."""
+    x = read_extracts(spark, folder, (POLICIES, CLAIMS))
+    return cover.claim_cover(x[CLAIMS], x[POLICIES])
+
+
+def claims_fact_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of the claims fact that the next load adds, removes or counts anew."""
+    kinds = (CARS, POLICIES, CLAIMS)
+    return refresh.claims_fact_delta(read_extracts(spark, folder, kinds), read_later_extracts(spark, folder, kinds))

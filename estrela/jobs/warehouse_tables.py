@@ -17,6 +17,7 @@ from estrela.session import cut_lineage
 from estrela.sources.tables import CARS, CLAIMS, CLIENTS, POLICIES, read_extract, read_extracts
 
 AS_OF = dt.datetime(2022, 6, 15, 12, 0, 0)
+LATER_AS_OF = dt.datetime(2022, 6, 22, 12, 0, 0)  # of the run that takes in the next load
 
 
 def dim_cars(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -80,7 +81,7 @@ def claims_dropped_count(spark: SparkSession, folder: str) -> DataFrame:
     x = read_extracts(spark, folder, (CARS, POLICIES, CLAIMS))
     # Claims are cleaned and pre-aggregated once; city keys and keyed groups share it.
     groups = cut_lineage(facts.claim_groups(x[CLAIMS]), "claim-groups")
-    return facts.dropped_report(facts.keyed_claim_groups(x[CLAIMS], x[CARS], x[POLICIES], groups=groups))
+    return facts.dropped_report(facts.keyed_claim_groups(groups, x[CARS], x[POLICIES]))
 
 
 def fact_policies(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) -> DataFrame:

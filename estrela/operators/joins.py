@@ -29,6 +29,19 @@ def lookup_join(left: DataFrame, right: DataFrame, left_on: str, right_on: str,
     return joined.select("_l.*", *[F.col(f"_r.{out}") for out in mapping])
 
 
+def merge_tables(left: DataFrame, right: DataFrame, left_on: str, right_on: str, key: str) -> DataFrame:
+    """Both tables' other columns by their common ``key``, null matching null; nothing is dropped.
+
+    Looking up the merged table is one join where looking up both would be two
+    in a row on the same key, between which Spark does not split a skewed key.
+    """
+    joined = left.alias("_l").join(right.alias("_r"), F.col(f"_l.{left_on}").eqNullSafe(F.col(f"_r.{right_on}")), "full")
+    return joined.select(
+        F.coalesce(f"_l.{left_on}", f"_r.{right_on}").alias(key),
+        *[F.col(f"_l.{c}") for c in left.columns if c != left_on],
+        *[F.col(f"_r.{c}") for c in right.columns if c != right_on])
+
+
 def surrogate_lookup(fact: DataFrame, dim: DataFrame, on: str, dim_on: str, key: str,
                      name: str | None = None) -> DataFrame:
     """Resolve ``on`` to the dimension's surrogate ``key`` (null matches the null member)."""

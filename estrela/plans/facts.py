@@ -13,9 +13,10 @@ one join key.  Because the measure is a count, the claims are first
 pre-aggregated by (date, city, car), which hash-partitions on the full triple,
 so the hot car spreads over all tasks and shrinks to one row per (date, city).
 Car rows are grouped by (id, brand, model) with their multiplicity, and
-holders are summarised per car, so every join on the car key is at most
-one-to-few, and the resulting rows are already unique per six-key grain: the
-count is ``claims * car rows`` with no second aggregation.  That keyed table is
+holders are summarised per car; both are merged into one table first, so the
+claims meet the car key in a single join that Spark can split.  The resulting
+rows are already unique per six-key grain: the count is ``claims * car rows``
+with no second aggregation.  That keyed table is
 materialised once; the date check, the dropped-row report and the fact all read
 it.
 """
@@ -24,6 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +35,7 @@ from estrela.functions.dates import date_key, expiry_flag, in_force_flag, with_p
 from estrela.functions.text import clean
 from estrela.operators.aggregates import any_null, grain_count_sum
 from estrela.operators.checks import require_rows, require_valid_dates
-from estrela.operators.joins import lookup_join, surrogate_lookup
+from estrela.operators.joins import lookup_join, merge_tables, surrogate_lookup
 from estrela.operators.keys import first_seen_key, sequence_key
 from estrela.session import cut_lineage
 
@@ -101,6 +103,10 @@ class ValueDimensions:
             models=dims["dim_carros_modelos"].select("modelo", "id_carro_modelo"),
         )
 
+    def stored(self) -> "ValueDimensions":
+        """The same tables written once, so that Spark knows their sizes before it plans the lookups."""
+        return ValueDimensions(*(cut_lineage(t, "value-keys") for t in (self.cities, self.brands, self.models)))
+
 
 def _resolve_values(df: DataFrame, dims: ValueDimensions) -> DataFrame:
     df = surrogate_lookup(df, dims.cities, "cidade", "cidade", "id_cidade", "sk_cidade")
@@ -129,10 +135,10 @@ def claims_keyed(claims: DataFrame, cars: DataFrame, policies: DataFrame,
     One row per claim row, car row of its car and holder pair of its car, so a
     claim can appear several times and keys can be null.
     """
-    dims = dims or ValueDimensions.from_extracts(claims, cars)
+    dims = dims or ValueDimensions.from_extracts(claims, cars).stored()
+    links = merge_tables(car_rows(cars), holder_pairs(policies), "ID", "h_carro", "carro")
     rows = claim_rows(claims).drop("_bad_date")
-    rows = lookup_join(rows, car_rows(cars), "sk_carro", "ID", ["marca", "modelo"])
-    rows = lookup_join(rows, holder_pairs(policies), "sk_carro", "h_carro", ["sk_cliente"])
+    rows = lookup_join(rows, links, "sk_carro", "carro", ["marca", "modelo", "sk_cliente"])
     rows = _resolve_values(rows, dims)
     return rows.select("_ord", "CodSinistro", *CLAIM_KEYS)
 
@@ -155,42 +161,59 @@ def claim_groups(claims: DataFrame) -> DataFrame:
     )
 
 
+def merge_claim_groups(*parts: DataFrame) -> DataFrame:
+    """The ``claim_groups`` of several loads as those of all their claims together."""
+    return reduce(DataFrame.unionByName, parts).groupBy("sk_data", "cidade", "sk_carro").agg(
+        *[F.sum(c).alias(c) for c in ("n_ids", "n_rows", "n_bad_date")], F.min("_first").alias("_first"))
+
+
+def require_valid_groups(groups: DataFrame, table: str = "cargas_sinistro") -> DataFrame:
+    """Return ``groups``, or raise ``InvalidDateError`` if any of their claims has no valid date."""
+    bad = groups.agg(F.coalesce(F.sum("n_bad_date"), F.lit(0)).alias("n")).first()["n"]
+    if bad:
+        raise InvalidDateError({f"{table}.DataSinistro": int(bad)})
+    return groups
+
+
 def city_keys(groups: DataFrame) -> DataFrame:
     """First-seen city keys from the claim groups: the min of group minima is the min over rows."""
     return first_seen_key(groups, ["cidade"], "_first", "id_cidade")
 
 
-def keyed_claim_groups(claims: DataFrame, cars: DataFrame, policies: DataFrame,
-                       dims: ValueDimensions | None = None,
-                       groups: DataFrame | None = None) -> DataFrame:
+def car_variants(cars: DataFrame) -> DataFrame:
+    """Car rows per (id, cleaned brand, cleaned model): their number and smallest file position."""
+    cleaned = cars.select("_ord", "ID", clean(F.col("Marca")).alias("marca"), clean(F.col("Modelo")).alias("modelo"))
+    return cleaned.groupBy("ID", "marca", "modelo").agg(F.count(F.lit(1)).alias("n_car"), F.min("_ord").alias("_first"))
+
+
+def value_keys(groups: DataFrame, variants: DataFrame) -> ValueDimensions:
+    """The value dimensions from ``claim_groups`` and ``car_variants``, without scanning the extracts again."""
+    return ValueDimensions(
+        cities=city_keys(groups),
+        brands=first_seen_key(variants, ["marca"], "_first", "id_carro_marca"),
+        models=first_seen_key(variants, ["modelo"], "_first", "id_carro_modelo"),
+    )
+
+
+def keyed_claim_groups(groups: DataFrame, cars: DataFrame, policies: DataFrame,
+                       dims: ValueDimensions | None = None) -> DataFrame:
     """Claims grouped by (date, city, car) and resolved to keys, with row weights.
 
     One row per (date, city, car) group and car-row variant (brand, model) of
     its car.  Columns: the five non-client keys, ``n_ids`` (non-null claim ids),
     ``n_rows`` (claim rows), ``n_car`` (car rows of that variant, null when the
     car is unknown), ``n_pairs`` and ``n_null_client`` (holder pairs of the car,
-    and how many have a null client) and ``n_bad_date``.  ``groups`` may pass
-    already computed ``claim_groups`` of the same claims.
+    and how many have a null client) and ``n_bad_date``.  ``groups`` are the
+    ``claim_groups``; they are read twice unless ``dims`` are given.
     """
-    groups = claim_groups(claims) if groups is None else groups
-    cleaned_cars = cars.select("_ord", "ID", clean(F.col("Marca")).alias("marca"),
-                               clean(F.col("Modelo")).alias("modelo"))
-    variants = cleaned_cars.groupBy("ID", "marca", "modelo").agg(
-        F.count(F.lit(1)).alias("n_car"), F.min("_ord").alias("_first"))
-    if dims is None:
-        # First-seen keys from the pre-aggregated tables, so the scans and
-        # shuffles above are shared with the fact instead of being repeated.
-        dims = ValueDimensions(
-            cities=city_keys(groups),
-            brands=first_seen_key(variants, ["marca"], "_first", "id_carro_marca"),
-            models=first_seen_key(variants, ["modelo"], "_first", "id_carro_modelo"),
-        )
+    variants = car_variants(cars)
+    dims = dims or value_keys(groups, variants).stored()
     holders = holder_pairs(policies).groupBy("h_carro").agg(
         F.count(F.lit(1)).alias("n_pairs"),
         F.count(F.when(F.col("sk_cliente").isNull(), 1)).alias("n_null_client"),
     )
-    g = lookup_join(groups, variants, "sk_carro", "ID", ["marca", "modelo", "n_car"])
-    g = lookup_join(g, holders, "sk_carro", "h_carro", ["n_pairs", "n_null_client"])
+    links = merge_tables(variants.drop("_first"), holders, "ID", "h_carro", "carro")
+    g = lookup_join(groups, links, "sk_carro", "carro", ["marca", "modelo", "n_car", "n_pairs", "n_null_client"])
     g = _resolve_values(g, dims)
     return g.select("sk_data", "sk_cidade", "sk_carro_marca", "sk_carro_modelo", "sk_carro",
                     "n_ids", "n_rows", "n_car", "n_pairs", "n_null_client", "n_bad_date")
@@ -265,7 +288,7 @@ def build_fact_claims(claims: DataFrame, cars: DataFrame, policies: DataFrame,
     # keyed groups both read that table instead of scanning the claims twice.
     if groups is None:
         groups = cut_lineage(claim_groups(claims), "claim-groups")
-    keyed = cut_lineage(keyed_claim_groups(claims, cars, policies, dims, groups), "keyed-groups")
+    keyed = cut_lineage(keyed_claim_groups(groups, cars, policies, dims), "keyed-groups")
     # One pass over the keyed groups gives both the date check and the report.
     summary = dropped_report(keyed, with_bad_dates=True).first().asDict()
     bad = summary.pop("datas_invalidas")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from estrela.functions.dates import invalid_date
 from estrela.functions.text import NA_TOKENS, clean, is_padded, na_to_null, strip_accents
-from estrela.operators.joins import lookup_join
+from estrela.operators.joins import lookup_join, merge_tables
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -115,8 +115,8 @@ def claim_fanout(claims: DataFrame, cars: DataFrame, policies: DataFrame) -> Dat
     holders = policies.select("Carro_CodCarro", "Cliente_CodCliente").distinct() \
         .groupBy(F.col("Carro_CodCarro").alias("h_carro")).agg(F.count(F.lit(1)).alias("titulares"))
     rows = claims.select("_ord", "CodSinistro", "Carro_CodCarro")
-    rows = lookup_join(rows, car_counts, "Carro_CodCarro", "ID", ["carros"])
-    rows = lookup_join(rows, holders, "Carro_CodCarro", "h_carro", ["titulares"])
+    per_car = merge_tables(car_counts, holders, "ID", "h_carro", "carro")
+    rows = lookup_join(rows, per_car, "Carro_CodCarro", "carro", ["carros", "titulares"])
     carros = F.coalesce(F.col("carros"), F.lit(0))
     titulares = F.coalesce(F.col("titulares"), F.lit(0))
     return rows.select(

@@ -73,18 +73,21 @@ def fact_stage(extracts: dict[str, DataFrame], dims_root: str, root: str, as_of:
     return Run(root, run_id, dropped)
 
 
-def warehouse(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime) -> Run:
+def warehouse(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime,
+              groups: DataFrame | None = None) -> Run:
     """Build all eight tables with one ``as_of`` and publish them as one run.
 
     Any failure (empty input or fact, invalid date, failed write) raises before
-    the run is marked, so the previous complete run stays current.
+    the run is marked, so the previous complete run stays current.  ``groups`` may
+    pass the stored ``claim_groups`` of the claims.
     """
     spark = extracts["cargas_carro"].sparkSession
     run_id = wh.new_run_id()
     with scratch_scope(spark):
         # The claims, the largest extract, are cleaned and pre-aggregated once:
         # the city dimension and the claims fact both read that table.
-        groups = cut_lineage(facts.claim_groups(extracts["cargas_sinistro"]), "claim-groups")
+        if groups is None:
+            groups = cut_lineage(facts.claim_groups(extracts["cargas_sinistro"]), "claim-groups")
         dim_tables = dims.build_dimensions(extracts, as_of, spark, claim_groups=groups)
         wh.write_tables(dim_tables, root, run_id)
         stored = {t: wh.read_table(spark, root, t, run_id) for t in dim_tables}

@@ -18,7 +18,8 @@ CARS = "cargas_carro"
 CLIENTS = "cargas_cliente"
 POLICIES = "cargas_apolice"
 CLAIMS = "cargas_sinistro"
-LATER_CLAIMS = "cargas2_sinistro"  # the next load, in the order of filing
+# The next load's extract of each kind; its claims stand in the order of filing.
+LATER = {CARS: "cargas2_carro", CLIENTS: "cargas2_cliente", POLICIES: "cargas2_apolice", CLAIMS: "cargas2_sinistro"}
 
 # Declared column types of each extract, in file order.
 SCHEMAS: dict[str, dict[str, str]] = {
@@ -31,7 +32,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     CLAIMS: {"_ord": "bigint", "CodSinistro": "bigint", "DataSinistro": "string",
              "Local_Sinistro": "string", "Carro_CodCarro": "bigint"},
 }
-SCHEMAS[LATER_CLAIMS] = SCHEMAS[CLAIMS]
+SCHEMAS |= {later: SCHEMAS[name] for name, later in LATER.items()}
 
 
 def bind_columns(df: DataFrame, schema: dict[str, str], source: str) -> DataFrame:
@@ -53,3 +54,9 @@ def read_extracts(spark: SparkSession, folder: str,
                   names: tuple[str, ...] = (CARS, CLIENTS, POLICIES, CLAIMS)) -> dict[str, DataFrame]:
     """The raw extracts of ``folder`` keyed by table name."""
     return {n: read_extract(spark, folder, n) for n in names}
+
+
+def read_later_extracts(spark: SparkSession, folder: str,
+                        names: tuple[str, ...] = (CARS, CLIENTS, POLICIES, CLAIMS)) -> dict[str, DataFrame]:
+    """The next load's extracts, keyed by the name of the first load's table of the same kind."""
+    return {n: read_extract(spark, folder, LATER[n]) for n in names}

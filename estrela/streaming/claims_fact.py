@@ -1,25 +1,17 @@
 """Keep the claims fact current while claim rows arrive as a stream.
 
-Claim rows are read with Structured Streaming; cars and policies are fixed
-tables.  Each claim row is joined (stream-static) to the car variants and
-holder pairs of its car and to the brand and model keys, and then counted in
-a native streaming aggregation per (date key, cleaned city, brand key, model
-key, client, car).  Spark's state store holds those group counts and updates
-them in place; its checkpoint makes a stop and restart resume from the last
-committed offsets without losing or double-counting a row.
-
-The aggregation also keeps the smallest file position of each group, so the
-first-seen key of a city is the minimum over its groups: it never changes
-once given when claims arrive in file order.  Groups with a null key are kept
-in the state (their positions still count for city keys) and left out of the
-fact.
-
-The car variants, brand and model keys and holder pairs are materialised
-once when the stream starts, and the state is partitioned by the group keys
-(``spark.sql.shuffle.partitions`` at the first start fixes the number of state
-partitions).  Each micro-batch emits the groups it changed (update mode); ``foreachBatch``
-writes them to a change log, one folder per batch id, overwritten if a batch
-is replayed.  The current fact is the latest row of every group in that log.
+The stream only counts claims per (date, cleaned city, car), the same groups
+from which a batch load builds its fact.  Spark's state store holds the counts
+and updates them in place; its checkpoint makes a stop and restart resume from
+the last committed offsets without losing or double-counting a row.
+
+Each micro-batch emits the groups it changed (update mode), and ``foreachBatch``
+writes them to a change log, one folder per batch id, overwritten if a batch is
+replayed.  ``compact`` stores the latest row of every group, after which reads
+pass over the log up to that batch.  Cars, holders and keys are resolved when the fact
+is read, where adaptive execution can split a hot car, so new cars and policies
+count for earlier claims too.  The smallest file position of each group gives the
+first-seen city keys, which never change when claims arrive in file order.
 """
 
 from __future__ import annotations
@@ -30,40 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from estrela.functions.text import clean
-from estrela.operators.aggregates import any_null
-from estrela.operators.joins import lookup_join
-from estrela.operators.keys import first_seen_key
 from estrela.plans import facts
 from estrela.session import cut_lineage
+from estrela.sources import warehouse
 
 CHANGES = "changes"
-GROUP_KEYS = ["sk_data", "cidade", "sk_carro_marca", "sk_carro_modelo", "sk_cliente", "sk_carro"]
-
-
-def streaming_claim_groups(claims: DataFrame, cars: DataFrame, policies: DataFrame) -> DataFrame:
-    """The running group counts of a claims stream (a streaming aggregation)."""
-    cleaned = cars.select("_ord", "ID", clean(F.col("Marca")).alias("marca"),
-                          clean(F.col("Modelo")).alias("modelo"))
-    variants = cleaned.groupBy("ID", "marca", "modelo").agg(F.count(F.lit(1)).alias("n_car"))
-    brands = first_seen_key(cleaned, ["marca"], "_ord", "id_carro_marca")
-    models = first_seen_key(cleaned, ["modelo"], "_ord", "id_carro_modelo")
-    # A claim without a car cannot reach the fact, so it is kept only for its
-    # city position and is not paired with holders of no car.
-    pairs = facts.holder_pairs(policies).where(F.col("h_carro").isNotNull())
-    # The lookups are fixed for the life of the stream: materialise them once,
-    # so each micro-batch reads them instead of re-aggregating cars and policies.
-    variants, brands, models, pairs = (cut_lineage(t, "stream-lookup") for t in (variants, brands, models, pairs))
-    rows = facts.claim_rows(claims).drop("_bad_date")
-    rows = lookup_join(rows, variants, "sk_carro", "ID", ["marca", "modelo", "n_car"])
-    rows = lookup_join(rows, pairs, "sk_carro", "h_carro", ["sk_cliente"])
-    rows = lookup_join(rows, brands, "marca", "marca", {"sk_carro_marca": "id_carro_marca"})
-    rows = lookup_join(rows, models, "modelo", "modelo", {"sk_carro_modelo": "id_carro_modelo"})
-    weight = F.when(F.col("CodSinistro").isNotNull(), F.coalesce(F.col("n_car"), F.lit(1))).otherwise(0)
-    return rows.groupBy(*GROUP_KEYS).agg(
-        F.sum(weight).cast("long").alias("qtde_sinistros"),
-        F.min("_ord").alias("_first"),
-    )
+COMPACTED = "compacted"
+GROUP_KEYS = ["sk_data", "cidade", "sk_carro"]
+COUNTS = ["n_ids", "n_rows", "n_bad_date", "_first"]
 
 
 class ChangeLog:
@@ -73,37 +39,58 @@ class ChangeLog:
         self.state = state
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        changed.withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            os.path.join(self.state, CHANGES, f"batch={batch_id}"))
+        changed.write.mode("overwrite").parquet(os.path.join(self.state, CHANGES, f"batch={batch_id}"))
+
+
+def _latest(spark: SparkSession, state: str) -> DataFrame:
+    """The latest row of every group, with the ``batch`` that wrote it."""
+    log = spark.read.parquet(os.path.join(state, CHANGES)).withColumn("batch", F.col("batch").cast("long"))
+    base = os.path.join(state, COMPACTED)
+    run = warehouse.latest_run(spark, base)
+    if run is not None:
+        stored = warehouse.read_table(spark, base, "groups", run)
+        done = warehouse.runs(spark, base).where(F.col("run_id") == run).first()["notas"]["batch"]
+        log = log.where(F.col("batch") > done).unionByName(stored)
+    return log.groupBy(*GROUP_KEYS).agg(F.max_by(F.struct(*COUNTS), "batch").alias("v"), F.max("batch").alias("batch")).select(
+        *GROUP_KEYS, *[f"v.{c}" for c in COUNTS], "batch")
 
 
 def current_groups(spark: SparkSession, state: str) -> DataFrame:
-    """The latest count of every group in the change log."""
-    log = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(state, CHANGES))
-    latest = log.groupBy(*GROUP_KEYS).agg(
-        F.max_by(F.struct("qtde_sinistros", "_first"), F.col("_batch")).alias("v"))
-    return latest.select(*GROUP_KEYS, "v.qtde_sinistros", "v._first")
+    """The ``claim_groups`` of all claims up to the last committed batch."""
+    return _latest(spark, state).drop("batch")
 
 
-def current_fact(spark: SparkSession, state: str) -> DataFrame:
-    """The claims fact as of the last committed batch, without the dense row id."""
-    groups = current_groups(spark, state)
-    cities = first_seen_key(groups, ["cidade"], "_first", "id_cidade")
-    keyed = lookup_join(groups, cities, "cidade", "cidade", {"sk_cidade": "id_cidade"})
-    kept = keyed.where(~any_null(facts.CLAIM_KEYS))
-    return kept.select(*facts.CLAIM_KEYS, "qtde_sinistros")
+def compact(spark: SparkSession, state: str) -> None:
+    """Store the current groups, so that later reads need only the batches after them.
+
+    Call it while the stream is stopped or between batches.  The older folders of
+    the log are no longer read; removing them is left to the store's retention rules.
+    """
+    groups = cut_lineage(_latest(spark, state), "groups")
+    last = groups.agg(F.max("batch").alias("last")).first()["last"]
+    if last is not None:
+        warehouse.publish({"groups": groups}, os.path.join(state, COMPACTED), notes={"batch": last})
+
+
+def current_fact(spark: SparkSession, state: str, cars: DataFrame, policies: DataFrame) -> DataFrame:
+    """The claims fact as of the last committed batch, without the dense row id.
+
+    Raises ``InvalidDateError`` if a claim arrived whose date text is not a valid day.
+    """
+    groups = facts.require_valid_groups(cut_lineage(current_groups(spark, state), "claim-groups"))
+    return facts.claims_fact_rows(facts.keyed_claim_groups(groups, cars, policies), policies)
 
 
-def start_claims_fact_stream(claims_stream: DataFrame, cars: DataFrame, policies: DataFrame,
-                             state: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Start the stream that keeps the claims fact under ``state`` current.
+def start_claims_fact_stream(claims_stream: DataFrame, state: str, checkpoint: str,
+                             available_now: bool = True) -> StreamingQuery:
+    """Start the stream that keeps the claim groups under ``state`` current.
 
     ``claims_stream`` is a streaming DataFrame of claim rows with the raw
     extract's columns.  With ``available_now`` the query processes what has
     arrived and stops; otherwise it runs until stopped.
     """
     writer = (
-        streaming_claim_groups(claims_stream, cars, policies)
+        facts.claim_groups(claims_stream)
         .writeStream.outputMode("update")
         .foreachBatch(ChangeLog(state))
         .option("checkpointLocation", checkpoint)

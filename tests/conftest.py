@@ -11,7 +11,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("cargas_carro", "cargas_cliente", "cargas_apolice", "cargas_sinistro")
+TABLES = [f"{load}_{kind}" for load in ("cargas", "cargas2") for kind in ("carro", "cliente", "apolice", "sinistro")]
 
 
 def data_root() -> str:

@@ -46,6 +46,7 @@ JOBS = {
     "orphan_claims": rp.orphan_claims,
     "cars_without_policy": rp.cars_without_policy,
     "claim_fanout": rp.claim_fanout,
+    "claim_cover": rp.claim_cover,
     "fact_key_orphans": rp.fact_key_orphans,
     "build_warehouse": pl.build_warehouse,
     "publish_table_set": pl.publish_table_set,
