@@ -11,7 +11,9 @@ all of it is removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -77,14 +79,20 @@ def find_spans(text: str | None) -> list[Span]:
 
 
 def terms_around(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, int]]:
-    """Entity, term, start and end for the nearest terms on both sides of every span."""
+    """Entity, term, start and end for the nearest terms on both sides of every span.
+
+    ``spans`` are sorted by start, so the furthest end among those that begin
+    before a term's end tells whether any span overlaps it.
+    """
+    starts, furthest = [span[0] for span in spans], list(accumulate((span[1] for span in spans), max))
     for start, end, kind in spans:
         entity = f"{kind}:{text[start:end].translate(_LOWER)}"
         low, high = max(0, start - CHARS_AROUND), min(len(text), end + CHARS_AROUND)
         before = [m for m in _TERM.finditer(text, low, start) if m.start() > low or low == 0]
         after = [m for m in _TERM.finditer(text, end, high) if m.end() < high or high == len(text)]
         for match in before[-TERMS_AROUND:] + after[:TERMS_AROUND]:
-            if not any(s < match.end() and match.start() < e for s, e, _ in spans):
+            earlier = bisect_left(starts, match.end())
+            if not earlier or furthest[earlier - 1] <= match.start():
                 yield entity, match[0].translate(_LOWER), match.start(), match.end()
 
 

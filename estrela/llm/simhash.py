@@ -22,7 +22,7 @@ from itertools import combinations, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.components import component_roots
@@ -218,6 +218,6 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, radius: int = 3,
     first = F.min(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "text_hash")).alias("first")
     kept = cut_lineage(groups.groupBy("root").agg(first).select(
         row_key("first.id", "first.text_hash").alias("row_key")), "kept")
-    same = Window.partitionBy("row_key").orderBy("row_key")
-    return keyed_rows(docs, id_col, text_col).join(kept, "row_key").withColumn(
-        "place", F.row_number().over(same)).where("place = 1").select("row.*")
+    # Repeats go before the join, most of them before the shuffle, so that they never meet in one task.
+    rows = keyed_rows(docs, id_col, text_col).dropDuplicates(["row_key"])
+    return rows.join(kept, "row_key").select("row.*")

@@ -29,6 +29,7 @@ SPACE = "▁"  # stands for a space in the vocabulary
 UNKNOWN_PENALTY = 10.0
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 CACHED_WORDS = 200_000
+HELD_CHARS = 1 << 16  # of a long word whose scores are kept at a time
 
 
 class UnigramCounter(dict):
@@ -47,6 +48,7 @@ class UnigramCounter(dict):
         for piece, score in vocabulary.items():
             self._pieces.add_word(piece, (len(piece), score))
         self._pieces.make_automaton()
+        self._longest = max(map(len, vocabulary))
         self._single = {piece for piece in vocabulary if len(piece) == 1}
         self._unknown = min(vocabulary.values()) - UNKNOWN_PENALTY
 
@@ -54,18 +56,22 @@ class UnigramCounter(dict):
         """Number of pieces in the best split of ``word``."""
         ends = self._pieces.iter(word)
         end, match = next(ends, (len(word), None))
-        best, count = [0.0], [0]
+        best, count, at = [0.0], [0], 0
         for i, char in enumerate(word):
+            at += 1
             score, pieces = -math.inf, 0
             while end == i:  # the longest piece first
                 length, gain = match
-                if best[i + 1 - length] + gain > score:
-                    score, pieces = best[i + 1 - length] + gain, count[i + 1 - length] + 1
+                if best[at - length] + gain > score:
+                    score, pieces = best[at - length] + gain, count[at - length] + 1
                 end, match = next(ends, (len(word), None))
-            if char not in self._single and best[i] + self._unknown > score:
-                score, pieces = best[i] + self._unknown, count[i] + len(char.encode("utf-8", "surrogatepass"))
+            if char not in self._single and best[-1] + self._unknown > score:
+                score, pieces = best[-1] + self._unknown, count[-1] + len(char.encode("utf-8", "surrogatepass"))
             best.append(score)
             count.append(pieces)
+            if at >= HELD_CHARS + self._longest:  # no piece reaches further back than the longest
+                del best[:-self._longest], count[:-self._longest]
+                at = self._longest - 1
         return count[-1]
 
     def __missing__(self, word: str) -> int:

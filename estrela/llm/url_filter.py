@@ -50,6 +50,7 @@ class UrlFilter:
         self._rules: dict[str, list[tuple[str, str]]] = {}
         for verdict, host, path in rules:
             self._rules.setdefault(host, []).append((path, verdict))
+        self._labels = max((host.count(".") + 1 for host in self._rules), default=1)
         self._terms = ahocorasick.Automaton()
         for term, weight in weights.items():
             self._terms.add_word(term, (term, weight))
@@ -58,12 +59,10 @@ class UrlFilter:
 
     def rule(self, host: str, path: str) -> tuple[str, str] | None:
         """The longest rule that fits, as its text and verdict."""
-        fits = []
-        suffix, dot = host, "."
-        while suffix or dot:
-            fits += [(suffix + start, verdict) for start, verdict in self._rules.get(suffix, ())
-                     if path.startswith(start)]
-            _, dot, suffix = suffix.partition(".")
+        labels = host.rsplit(".", self._labels)[-self._labels:]
+        suffixes = [".".join(labels[i:]) for i in range(len(labels))]
+        fits = [(suffix + start, verdict) for suffix in suffixes
+                for start, verdict in self._rules.get(suffix, ()) if path.startswith(start)]
         return max(fits, key=lambda rule: len(rule[0]), default=None)
 
     def terms(self, url: str) -> dict[str, int]:
@@ -71,7 +70,8 @@ class UrlFilter:
         text = url.translate(_LOWER)
         found = {}
         for end, (term, weight) in self._terms.iter(text) if self._terms else ():
-            before, after = text[:end + 1 - len(term)][-1:], text[end + 1:end + 2]
+            start = end + 1 - len(term)
+            before, after = text[max(0, start - 1):start], text[end + 1:end + 2]
             if not before.isalnum() and not after.isalnum():
                 found[term] = weight
         return found

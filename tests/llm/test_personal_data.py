@@ -41,6 +41,14 @@ def test_long_runs_take_linear_time(text):
     pd.find_spans(text)
 
 
+def test_terms_around_overlap_no_span():
+    text = "ab 4111 1111 1111 1111 cd x@y.zz ef"
+    spans = pd.find_spans(text)
+    assert {text[start:end] for _, _, start, end in pd.terms_around(text, spans)} == {"ab", "cd", "ef"}
+    many = "to x@y.zz " * 50_000
+    assert sum(1 for _ in pd.terms_around(many, pd.find_spans(many))) > 100_000
+
+
 def test_no_pattern_is_left_after_redaction():
     rng = random.Random(9)
     parts = ["1", "41111", "4111 1111 1111 1111", "10.0.0.1", "x@y.zz", "+1 (555) 010-9999", " ", "-", ".", "@", "word"]

@@ -43,6 +43,15 @@ def test_long_word_without_spaces():
     assert counter.count("a" * 200_001) == 1 + 100_001
 
 
+def test_scores_of_a_long_word_are_kept_in_parts(monkeypatch):
+    vocabulary = token_counts.read_vocabulary(MODEL)
+    rng = random.Random(6)
+    words = ["".join(rng.choices(["the", "nation", "ing", "é", "日", "🙂", "zz"], k=300)) for _ in range(20)]
+    whole = [token_counts.UnigramCounter(vocabulary).count(word) for word in words]
+    monkeypatch.setattr(token_counts, "HELD_CHARS", 7)
+    assert [token_counts.UnigramCounter(vocabulary).count(word) for word in words] == whole
+
+
 def test_unusable_vocabulary():
     with pytest.raises(ValueError):
         token_counts.UnigramCounter({"a▁b": -1.0})

@@ -26,6 +26,12 @@ def test_verdict(url, rule, verdict):
     assert judge.judge(url)[2:4] == (rule, verdict)
 
 
+def test_long_urls_take_linear_time():
+    judge = url_filter.UrlFilter(RULES, dict.fromkeys(url_filter.SOFT_TERMS, 1)).judge
+    assert judge("http://" + "a." * 300_000 + "example.com/en/")[2] == "example.com/en/"
+    assert judge("http://x.org/" + "bet-" * 300_000)[4] == ["bet"]
+
+
 def test_rows(spark):
     rows = [(1, "http://a.com/", "x"), (1, "http://a.com/", "x"), (None, None, "y")]
     got = url_filter.judge_urls(spark.createDataFrame(rows, "page_id long, url string, host string"), RULES)
