@@ -1,10 +1,10 @@
-"""Licence notices in texts, recognised by conditional compression.
+"""Licence notices in texts: short notices, file headers, SPDX tags and whole licence texts.
 
-A sentence that says what a template says compresses to almost nothing when
-the template is the compressor's dictionary.  Every sentence that may speak of a
-licence is compressed alone and with each template; the template that saves
-most is the candidate.  Its wording is then compared word by word, because
-licences differ in a number or a name that compression hardly notices.
+A notice is a licence's name with its version after words that grant something,
+such as "under the terms of"; what else stands around it does not matter.  A
+whole text is recognised by conditional compression: it compresses to almost
+nothing when its template is the compressor's dictionary.  The clauses by which
+licences differ confirm the template, because compression hardly notices them.
 """
 
 from __future__ import annotations
@@ -12,87 +12,176 @@ from __future__ import annotations
 import difflib
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
+from estrela.llm.license_wordings import CLAUSES, NAMES, SPDX_IDS, TEMPLATES, TEXTS
 from estrela.llm.rows import with_library
 
-# Licence identifiers and the wording of their usual notices.
-TEMPLATES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "This work is subject to the terms of the Mozilla Public License, version 2.0.",
-    "BSD-3-Clause": "Released under the BSD 3-Clause License.",
-    "BSD-2-Clause": "Released under the BSD 2-Clause License.",
-    "CC0-1.0": "Dedicated to the public domain under CC0 1.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
-}
 MIN_SAVED = 0.3
-MAX_CHANGED_WORDS = 4
 MAX_BLOCK_CHARS = 2000
-
-_CUE = re.compile(r"licen[sc]e|public domain|creative commons|\bcc[ -](?:by|0)|\bcc0")
-_EDGE = re.compile(r"\n|(?<=[.!?;])[ \t]+(?=[^\W\d_a-zß-öø-ÿ])")
+MAX_TEXT_CHARS = 4000  # of a licence text with its disclaimer
+MAX_TERMS_CHARS = 60_000  # of a licence that ends with "end of terms and conditions"
+GRANT_CHARS = 160  # between the granting words and the name
+
+_OPENING = re.compile(r"permission[\W_]+is[\W_]+hereby[\W_]+granted[\W_]+free|redistribution[\W_]+and[\W_]+use[\W_]+in[\W_]+source"
+                      r"|permission[\W_]+to[\W_]+use[\W_]+copy[\W_]+modify|this[\W_]+is[\W_]+free[\W_]+and[\W_]+unencumbered"
+                      r"|this[\W_]+software[\W_]+is[\W_]+provided[\W_]+as[\W_]+is[\W_]+without[\W_]+any")
+_CLOSING = re.compile(r"possibility[\W_]+of[\W_]+such[\W_]+damages?|dealings[\W_]+in[\W_]+the[\W_]+software"
+                      r"|performance[\W_]+of[\W_]+this[\W_]+software|from[\W_]+any[\W_]+source[\W_]+distribution|by[\W_]+any[\W_]+means")
+_SIGNS = ("licen", "public domain", "creative", "cc by", "cc-by", "cc0", "gpl", "apache", "bsd", "under ", "permission",
+           "redistribution", "unencumbered", "as-is")
+_CUE = re.compile(rf"(?P<opening>{_OPENING.pattern})|licen[sc]|public domain|creative ?commons|\bcc[ -]by|\bcc0"
+                  r"|gpl|\bapache|bsd|\bunder (?:the )?(?:mit|mpl|wtfpl|gfdl|eu?pl|cddl|boost|artistic|ofl|odbl)\b")
+_LINE_EDGE = re.compile(r"\n|(?<=[.!?;])[ \t]+(?=[^\W\d_a-zß-öø-ÿ])")
+_EDGE = re.compile(r"\n[ \t#*/;%-]*\n|(?<=[.!?;])\s+(?=[^\W\d_a-zß-öø-ÿ])")
+_GRANT = re.compile(r"\bunder\b|\bsubject[\W_]+to\b|\bterms[\W_]+(?:and[\W_]+conditions[\W_]+)?of\b|\b(?:governed|covered)[\W_]+by\b"
+                    r"|\blicen[sc](?:e|ed|es|ing)\b[ \t]*(?:[:=]|\b(?:is|as|via|with)\b)|\bpublic[\W_]+domain\b")
+_DENIED = re.compile(r"\b(?:not|never|no longer|neither|nor|[a-z]+n['’]t)(?:\s+(?!only\b)\w+){0,2}\s*$")
+_GRANTED_AFTER = re.compile(r"[\s-]*licen[sc]ed\b")
+_DATED = re.compile(r",?\s+(?:\d{1,2}\s+)?(?:january|february|march|april|may|june|july|august|september|october|november|december)"
+                    r"\s+\d{4}")
+_TAG = re.compile(r"spdx-license-identifier:[ \t]*(?P<expression>[^\n]*)")
+_TAG_PART = re.compile(r"[\s()]*([\w.+-]+)[\s()]*")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
-# Words that templates share or that a notice may replace; all others name the licence.
-_FREE_WORDS = frozenset("a all and are at by dedicated distributed document file in is it licence licences licensed "
-                        "license material of or page provided published released software subject terms text the "
-                        "this to under version v website work".split())
+
+Notice = tuple[int, int, str, float, list[str]]  # start, end, licence, share of bytes saved, words that differ
+
+
+def _lower(text: str) -> str:
+    """``text`` lower-cased at equal length: a few letters grow, and offsets must stay."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
 def candidate_blocks(text: str | None) -> Iterator[tuple[int, int]]:
-    """Start and end of the sentences and lines that may speak of a licence."""
-    lower = (text or "").lower()
-    if len(lower) != len(text or ""):  # a few letters grow when lower-cased; offsets must stay
-        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    """Start and end of the sentences and licence texts that may speak of a licence."""
+    text = text or ""
+    lower = _lower(text)
     done = 0
-    for cue in _CUE.finditer(lower) if "licen" in lower or "cc" in lower or "public domain" in lower \
-            or "creative commons" in lower else ():
+    for cue in _CUE.finditer(lower) if any(sign in lower for sign in _SIGNS) else ():
         if cue.start() < done:
             continue
-        low = max(done, cue.start() - MAX_BLOCK_CHARS)
-        start = max((m.end() for m in _EDGE.finditer(text, low, cue.start())), default=low)
-        edge = _EDGE.search(text, cue.end(), cue.end() + MAX_BLOCK_CHARS)
-        done = edge.start() if edge else min(len(text), cue.end() + MAX_BLOCK_CHARS)
+        if cue["opening"]:
+            closing = _CLOSING.search(lower, cue.end(), cue.end() + MAX_TEXT_CHARS)
+            start, done = cue.start(), closing.end() if closing else min(len(text), cue.end() + MAX_TEXT_CHARS)
+        else:
+            low = max(done, cue.start() - MAX_BLOCK_CHARS)
+            start = max((m.end() for m in _EDGE.finditer(text, low, cue.start())), default=low)
+            high = min(len(text), cue.end() + MAX_BLOCK_CHARS)
+            edge, opening = _EDGE.search(text, cue.end(), high), _OPENING.search(lower, cue.end(), high)
+            done = min(found.start() if found else high for found in (edge, opening))
         yield start, done
 
 
 class LicenseMatcher:
-    """Finds the template that a block words anew."""
+    """Finds the licences that a block grants."""
 
-    def __init__(self, templates: dict[str, str] = TEMPLATES) -> None:
+    def __init__(self) -> None:
         self._plain = zstandard.ZstdCompressor(level=19, write_content_size=False, write_checksum=False)
-        self._known = {}
-        for name, template in templates.items():
-            words = _WORD.findall(template.lower())
+        self._known: dict[str, zstandard.ZstdCompressor] = {}
+        self._clauses = {name: self._clauses_of(text.lower()) for name, text in TEXTS.items()}
+        self.find = lru_cache(4096)(self._find)
+
+    def match(self, block: str) -> tuple[str, float, list[str]] | None:
+        """Licence, share of bytes saved and the words that differ, of the notice nearest to its template, or None."""
+        return max((notice[2:] for notice in self.find(block)), key=lambda notice: notice[1], default=None)
+
+    def _find(self, block: str) -> list[Notice]:
+        """All notices in ``block``, each licence once; differing words are marked ``-`` missing or ``+`` added."""
+        lower = _lower(block)
+        if _OPENING.match(lower):
+            return self._whole_text(lower)
+        found: dict[str, tuple[int, int]] = {}
+        for tag in _TAG.finditer(lower):
+            for name in self._tagged(tag["expression"]):
+                found.setdefault(name, tag.span())
+        for start, end, name in self._names(lower):
+            grant = self._grant(lower, start, end)
+            if grant is not None:
+                found.setdefault(name, (grant, end))
+        notices = []
+        for name, (start, end) in found.items():
+            low = max((m.end() for m in _LINE_EDGE.finditer(block, 0, start)), default=0)
+            edge = _LINE_EDGE.search(block, end)
+            saved, changes = self._compare(name, lower[start:end], lower[low:end])
+            notices.append((low, edge.start() if edge else len(block), name, saved, changes))
+        return notices
+
+    def _whole_text(self, lower: str) -> list[Notice]:
+        clauses = self._clauses_of(lower)
+        saved = max(((self._saved(lower, text), name) for name, text in TEXTS.items()
+                     if self._clauses[name] == clauses), default=(0, ""))
+        if saved[0] < MIN_SAVED:
+            return []
+        return [(0, len(lower), saved[1], round(saved[0], 3),
+                 self._differences(_WORD.findall(TEXTS[saved[1]].lower()), _WORD.findall(lower)))]
+
+    @staticmethod
+    def _clauses_of(lower: str) -> tuple[bool, ...]:
+        words = " ".join(re.findall(r"[^\W_]+", lower))
+        return tuple(clause in words for clause in CLAUSES)
+
+    @staticmethod
+    def _tagged(expression: str) -> Iterator[str]:
+        """The licences of an SPDX expression, up to where it ends; exceptions are left out."""
+        place, operator = 0, "or"
+        while part := _TAG_PART.match(expression, place):
+            if operator in ("and", "or"):
+                name = re.sub(r"(?:-only|-or-later|\+)$", "", part[1].rstrip("."))
+                if name not in SPDX_IDS:
+                    return
+                yield SPDX_IDS[name]
+                operator = ""
+            elif operator == "with":
+                operator = ""
+            elif part[1] in ("and", "or", "with"):
+                operator = part[1]
+            else:
+                return
+            place = part.end()
+
+    @staticmethod
+    def _names(lower: str) -> list[tuple[int, int, str]]:
+        """Names of licences that don't overlap; of overlapping ones the longest stays."""
+        named = sorted(((m.start(), m.end(), name(m)) for pattern, name in NAMES for m in pattern.finditer(lower)),
+                       key=lambda found: found[0] - found[1])
+        kept: list[tuple[int, int, str | None]] = []
+        for start, end, name in named:
+            if all(end <= other[0] or start >= other[1] for other in kept):
+                kept.append((start, end, name))
+        return sorted(found for found in kept if found[2])
+
+    @staticmethod
+    def _grant(lower: str, start: int, end: int) -> int | None:
+        """Where the words begin that grant the licence named from ``start`` to ``end``."""
+        low = max(0, start - GRANT_CHARS)
+        grants = [m.start() for m in _GRANT.finditer(lower, low, start)]
+        if grants:
+            return None if _DENIED.search(lower, max(0, grants[-1] - 40), grants[-1]) else grants[-1]
+        if _DENIED.search(lower, max(0, start - 40), start):
+            return None
+        credited = lower.startswith(("cc by", "cc-by", "creativecommons.org"), start)  # as below a picture
+        return start if credited or _GRANTED_AFTER.match(lower, end) or _DATED.match(lower, end) else None
+
+    def _saved(self, lower: str, template: str) -> float:
+        """Share of the compressed bytes that the template as dictionary saves."""
+        if template not in self._known:
             raw = zstandard.ZstdCompressionDict(template.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self._known[name] = words, zstandard.ZstdCompressor(
+            self._known[template] = zstandard.ZstdCompressor(
                 level=19, dict_data=raw, write_content_size=False, write_checksum=False, write_dict_id=False)
+        data = lower.encode("utf-8", "surrogatepass")
+        return 1 - len(self._known[template].compress(data)) / len(self._plain.compress(data))
 
-    def match(self, block: str) -> tuple[str, float, list[str]] | None:
-        """Licence, share of bytes saved, and the words that differ (``-`` missing, ``+`` added), or None.
-
-        Templates are tried from the largest saving down, equal savings by name.
-        """
-        data, words = block.lower().encode("utf-8", "surrogatepass"), _WORD.findall(block.lower())
-        alone = len(self._plain.compress(data))
-        ranked = sorted((len(with_template.compress(data)), name) for name, (_, with_template) in self._known.items())
-        for size, name in ranked:
-            if 1 - size / alone < MIN_SAVED:
-                return None
-            changes = self._differences(self._known[name][0], words)
-            if len(changes) <= MAX_CHANGED_WORDS and all(change[1:] in _FREE_WORDS for change in changes):
-                return name, round(1 - size / alone, 3), changes
-        return None
+    def _compare(self, name: str, part: str, sentence: str) -> tuple[float, list[str]]:
+        """How near a notice is to the nearest template of its licence."""
+        words = _WORD.findall(sentence)
+        changes = min((self._differences(_WORD.findall(template.lower()), words) for template in TEMPLATES[name].split("\n")),
+                      key=len)
+        return round(self._saved(part, TEMPLATES[name]), 3), changes
 
     @staticmethod
     def _differences(template: list[str], words: list[str]) -> list[str]:
@@ -103,8 +192,21 @@ class LicenseMatcher:
         return changes
 
 
-def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_notices(text: str | None, matcher: LicenseMatcher) -> list[Notice]:
+    """All notices in a text; what a licence's own terms say of other licences is none."""
+    notices, done = [], 0
+    for start, end in candidate_blocks(text):
+        if start < done:
+            continue
+        for low, high, *found in matcher.find(text[start:end]):
+            notices.append((start + low, start + high, *found))
+        if notices and notices[-1][0] >= start and _DATED.search(text[start:end].lower()):
+            terms = _lower(text[end:end + MAX_TERMS_CHARS]).find("end of terms and conditions")
+            done = end + terms if terms >= 0 else done
+    return notices
+
+
+def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Licence notices in every whole text, one row per row of ``docs``.
 
     Returns ``id_col``, ``licenses`` (distinct, sorted) and ``notices``: start
@@ -115,13 +217,12 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES,
                         ("saved", pa.float64()), ("changes", pa.list_(pa.string()))])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        matcher = LicenseMatcher(templates)
+        matcher = LicenseMatcher()
         for batch in batches:
             notices = []
             for text in batch.column(1).to_pylist():
-                found = ((start, end, matcher.match(text[start:end])) for start, end in candidate_blocks(text))
-                notices.append([dict(start=start, end=end, license=match[0], saved=match[1], changes=match[2])
-                                for start, end, match in found if match])
+                notices.append([dict(start=start, end=end, license=name, saved=saved, changes=changes)
+                                for start, end, name, saved, changes in find_notices(text, matcher)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([sorted({n["license"] for n in row}) for row in notices], pa.list_(pa.string())),
                  pa.array(notices, pa.list_(notice))], [id_col, "licenses", "notices"])

@@ -15,13 +15,34 @@ def test_every_template_is_itself(name):
     ("Text. This document is licensed under the Apache License, Version 2.0. More text.", ["Apache-2.0"]),
     ("Licensed under the Apache License, Version 1.1.", []),
     ("first line\nLicensed under CC BY-NC 4.0.\nReleased under the MIT License.", ["CC-BY-NC-4.0", "MIT"]),
-    ("Licensed under CC BY-NC-SA 4.0.", []), ("İ" * 50 + "\nReleased under the MIT License", ["MIT"])])
+    ("Licensed under CC BY-NC-SA 4.0.", ["CC-BY-NC-SA-4.0"]), ("İ" * 50 + "\nReleased under the MIT License", ["MIT"])])
 def test_texts(spark, text, found):
     matcher = licenses.LicenseMatcher()
     matches = [matcher.match(text[a:b]) for a, b in licenses.candidate_blocks(text)]
     assert sorted(m[0] for m in matches if m) == found
 
 
+@pytest.mark.parametrize("name", licenses.TEXTS)
+def test_whole_texts(name):
+    text = "Copyright 2020 Somebody\n\n" + licenses.TEXTS[name].replace("\n", "\n# ") + "\n\nOther text."
+    assert [notice[2] for notice in licenses.find_notices(text, licenses.LicenseMatcher())] == [name]
+
+
+@pytest.mark.parametrize("text, found", [
+    ("This article is licensed under CC BY 4.0.", ["CC-BY-4.0"]), ("Photo: Somebody, CC BY-SA 3.0", ["CC-BY-SA-3.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 2.5 Generic License.", ["CC-BY-SA-2.5"]),
+    ("// SPDX-License-Identifier: MIT", ["MIT"]),
+    ("# SPDX-License-Identifier: (GPL-2.0-or-later WITH Classpath-exception-2.0) OR Apache-2.0", ["Apache-2.0", "GPL-2.0"]),
+    ('Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with '
+     "the License.", ["Apache-2.0"]),
+    ("# it under the terms of the GNU Lesser General Public License as published by\n# the Free Software Foundation; either\n"
+     "# version 2.1 of the License, or (at your option) any later version.", ["LGPL-2.1"]),
+    ("Licensed under either the Apache License, Version 2.0 or the MIT license.", ["Apache-2.0", "MIT"]),
+    ("This is not licensed under the MIT License.", []), ("The MIT License is short.", []), ("Apache 2.4 under load", [])])
+def test_notices_among_other_words(text, found):
+    assert sorted(notice[2] for notice in licenses.find_notices(text, licenses.LicenseMatcher())) == found
+
+
 def test_rows(spark):
     rows = [(1, "a b\nReleased under the MIT License.", "x")] * 2 + [(None, None, "x")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, licenses string")
