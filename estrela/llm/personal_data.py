@@ -1,35 +1,37 @@
-"""Personal data in texts, and the terms around it that give it away.
+"""Personal data in texts, and the terms that give it away.
 
 Patterns find addresses and numbers.  Removing them is not enough if a term
-next to one always stands next to it: whoever reads the term knows the rest.
+always stands in the same texts as one: whoever reads the term knows the rest.
 How strongly a term reveals an entity is estimated from the whole corpus, as
-their pointwise mutual information.  A term that carries most of the entity's
-own information is replaced by its kind of word, and one that carries nearly
-all of it is removed.
+their pointwise mutual information over whole documents.  A term that carries
+most of the entity's own information is replaced by its kind of word, and one
+that carries nearly all of it is removed, wherever it stands in any text.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import accumulate
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.rows import keyed_rows, row_key, with_library
-from estrela.llm.terms import document_counts, hash_terms, term_filter
+from estrela.llm.terms import document_counts, hash_terms, passes, term_filter, terms_of
 from estrela.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
 GENERALISE_AT, REMOVE_AT = 0.8, 0.95  # shares of an entity's information
-MIN_DOCUMENTS = 3  # in which a term must stand by an entity to count as evidence
-TERMS_AROUND = 5
-CHARS_AROUND = 200
+MIN_DOCUMENTS = 3  # in which a term must stand with an entity to count as evidence
+LEVEL_BASE = 32  # entities are grouped by powers of it, in documents, to leave out terms too frequent for them
+_PAIRS_HELD = 1 << 19
+_TEXTS_HASHED = 1024  # whose terms are hashed together
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -78,77 +80,174 @@ def find_spans(text: str | None) -> list[Span]:
     return [(start, end, KINDS[kind]) for start, kind, end in sorted(found)]
 
 
-def terms_around(text: str, spans: list[Span]) -> Iterator[tuple[str, str, int, int]]:
-    """Entity, term, start and end for the nearest terms on both sides of every span.
+def terms_outside(text: str, spans: list[Span]) -> Iterator[tuple[str, int, int]]:
+    """Term, start and end for all terms of a text that overlap no span.
 
     ``spans`` are sorted by start, so the furthest end among those that begin
     before a term's end tells whether any span overlaps it.
     """
     starts, furthest = [span[0] for span in spans], list(accumulate((span[1] for span in spans), max))
-    for start, end, kind in spans:
-        entity = f"{kind}:{text[start:end].translate(_LOWER)}"
-        low, high = max(0, start - CHARS_AROUND), min(len(text), end + CHARS_AROUND)
-        before = [m for m in _TERM.finditer(text, low, start) if m.start() > low or low == 0]
-        after = [m for m in _TERM.finditer(text, end, high) if m.end() < high or high == len(text)]
-        for match in before[-TERMS_AROUND:] + after[:TERMS_AROUND]:
-            earlier = bisect_left(starts, match.end())
-            if not earlier or furthest[earlier - 1] <= match.start():
-                yield entity, match[0].translate(_LOWER), match.start(), match.end()
-
-
-def scan_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One stored row per row of ``docs``: ``number``, ``id_col``, ``text_hash``, ``spans`` and the terms ``around``."""
-    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
-    near = pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+    for match in _TERM.finditer(text):
+        earlier = bisect_left(starts, match.end())
+        if not earlier or furthest[earlier - 1] <= match.start():
+            yield match[0].translate(_LOWER), match.start(), match.end()
+
+
+def _hashes(parts: Iterable[str]) -> np.ndarray:
+    return hash_terms(part.encode("utf-8", "surrogatepass") for part in parts)
+
+
+def _entities(text: str, spans: list[Span]) -> np.ndarray:
+    """Hashes of the distinct entities in a text."""
+    return _hashes({f"{kind}:{text[start:end].translate(_LOWER)}" for start, end, kind in spans})
+
+
+def entity_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``entity`` (hash) and ``n_entity``: in how many rows of ``docs`` it stands."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [_entities(text, spans) for text in batch.column(0).to_pylist() if (spans := find_spans(text))]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([np.empty(0, np.int64), *found]))], ["entity"])
+
+    return with_library(docs.select(text_col)).mapInArrow(scan, "entity long").groupBy("entity").agg(
+        F.count(F.lit(1)).alias("n_entity"))
 
+
+def _terms_with(docs: DataFrame, entities: Broadcast, text_col: str) -> DataFrame:
+    """The distinct terms (hashes) of the texts in which a wanted entity stands."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            all_spans, around = [], []
-            for text in batch.column(2).to_pylist():
+            terms: set[str] = set()
+            for text in batch.column(0).to_pylist():
                 spans = find_spans(text)
-                found = list(terms_around(text, spans)) if spans else []
-                hashes = hash_terms(part.encode("utf-8", "surrogatepass") for row in found for part in row[:2])
-                all_spans.append([dict(zip(("start", "end", "kind"), s)) for s in spans])
-                around.append([{"entity": int(hashes[2 * i]), "term": int(hashes[2 * i + 1]), "start": row[2], "end": row[3]}
-                               for i, row in enumerate(found)])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(all_spans, pa.list_(span)), pa.array(around, pa.list_(near))],
-                [id_col, "text_hash", "spans", "around"])
+                if spans and passes(entities.value, _entities(text, spans)).any():
+                    terms.update(term for term, _, _ in terms_outside(text, spans))
+            yield pa.RecordBatch.from_arrays([pa.array(_hashes(terms))], ["term"])
 
-    source = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
-    return cut_lineage(with_library(source).mapInArrow(
-        scan, f"`{id_col}` {source.schema[0].dataType.simpleString()}, text_hash long, "
-              "spans array<struct<start: int, end: int, kind: string>>, "
-              "around array<struct<entity: long, term: long, start: int, end: int>>").withColumn(
-                  "number", F.monotonically_increasing_id()), "scanned")
+    return with_library(docs.select(text_col)).mapInArrow(scan, "term long").distinct()
 
 
-def disclosing_terms(scanned: DataFrame, docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``entity``, ``term`` and ``action`` (``generalised`` or ``removed``) for terms that give an entity away.
+def pair_counts(docs: DataFrame, wanted: list[tuple[Broadcast, Broadcast]], text_col: str = "text") -> DataFrame:
+    """``entity``, ``term`` and ``n_both``: in how many rows of ``docs`` both stand.
+
+    ``wanted`` holds filters of entities, each with that of the terms that
+    matter to them, the widest first.  Tasks count the pairs of many texts
+    before any shuffle.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        size = 0
+
+        def counted() -> pa.RecordBatch:
+            entities, terms = (np.concatenate([np.empty(0, np.int64), *part]) for part in (list(zip(*held)) or [(), ()]))
+            held.clear()
+            counts = pa.table({"entity": entities, "term": terms}).group_by(["entity", "term"], use_threads=False).aggregate(
+                [([], "count_all")]).combine_chunks()
+            return pa.RecordBatch.from_arrays(
+                [pa.array(counts[name].to_numpy(), pa.int64()) for name in ("entity", "term", "count_all")],
+                ["entity", "term", "n_both"])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                spans = find_spans(text)
+                entities = _entities(text, spans) if spans else np.empty(0, np.int64)
+                chosen = [(entities[passes(some.value, entities)], terms) for some, terms in wanted]
+                if not any(len(some) for some, _ in chosen):
+                    continue
+                hashes = _hashes({term for term, _, _ in terms_outside(text, spans)})
+                # An entity may pass several filters by chance; the first, widest one has all its terms.
+                done: set[int] = set()
+                for some, terms in chosen:
+                    near = hashes[passes(terms.value, hashes)]
+                    for entity in some.tolist():
+                        pairs = near if entity not in done else near[:0]
+                        done.add(entity)
+                        held.append((np.full(len(pairs), entity), pairs))
+                        size += len(pairs)
+                        if size >= _PAIRS_HELD:
+                            yield counted()
+                            size = 0
+        yield counted()
+
+    return with_library(docs.select(text_col)).mapInArrow(scan, "entity long, term long, n_both long").groupBy(
+        "entity", "term").agg(F.sum("n_both").alias("n_both"))
+
+
+def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """``term`` (hash) and ``action`` (``generalised`` or ``removed``) for terms that give an entity away.
 
     With N documents, n(e) with the entity, n(t) with the term and n(e, t) with
-    the term by the entity, the term reveals log(N n(e, t) / (n(e) n(t))) of the
-    log(N / n(e)) that naming the entity would tell.
+    both, the term reveals log(N n(e, t) / (n(e) n(t))) of the log(N / n(e))
+    that naming the entity would tell.  As n(e, t) is n(e) at most, no term in
+    more than n(e) (N / n(e)) ** (1 - GENERALISE_AT) documents can reveal enough.
     """
-    total = scanned.count()
-    near = scanned.select("number", F.inline("around")).select("number", "entity", "term").distinct()
-    together = cut_lineage(near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("n_both")).where(
-        F.col("n_both") >= MIN_DOCUMENTS), "together")
-    entities = near.select("number", "entity").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("n_entity"))
-    terms = document_counts(docs, term_filter(together.select("term").distinct()), text_col)
+    total = docs.count()
+    level = F.floor(F.log(F.col("n_entity")) / F.log(F.lit(float(LEVEL_BASE))))
+    entities = cut_lineage(entity_counts(docs, text_col).where(F.col("n_entity") >= MIN_DOCUMENTS).withColumn(
+        "level", level), "entities")
+    largest = {row["level"]: row["n"] for row in entities.groupBy("level").agg(F.max("n_entity").alias("n")).collect()}
+    if not largest:
+        return docs.sparkSession.createDataFrame([], "term long, action string")
+    limits = {level: n * (total / n) ** (1 - GENERALISE_AT) + 1 for level, n in largest.items()}
+    of_level = {level: term_filter(entities.where(F.col("level") == level).select(F.col("entity").alias("term")))
+                for level in limits}
+    found = _terms_with(docs, term_filter(entities.select(F.col("entity").alias("term"))), text_col)
+    terms = cut_lineage(document_counts(docs, term_filter(found), text_col).where(
+        F.col("documents").between(MIN_DOCUMENTS, max(limits.values()))), "terms")
+    wanted = [(of_level[level], term_filter(terms.where(F.col("documents") <= limits[level])))
+              for level in sorted(limits, reverse=True)]
+    together = cut_lineage(pair_counts(docs, wanted, text_col).where(F.col("n_both") >= MIN_DOCUMENTS), "together")
     own = F.log(F.lit(total) / F.col("n_entity"))
     told = F.log(F.lit(total) * F.col("n_both") / (F.col("n_entity") * F.col("documents")))
     share = F.when(own > 0, told / own)
     return cut_lineage(together.join(entities, "entity").join(terms, "term").select(
-        "entity", "term", F.when(share >= REMOVE_AT, "removed").when(share >= GENERALISE_AT, "generalised").alias("action")
-    ).where("action is not null"), "disclosing")
+        "term", F.when(share >= REMOVE_AT, "removed").when(share >= GENERALISE_AT, "generalised").alias("action")
+    ).where("action is not null").groupBy("term").agg(F.max("action").alias("action")), "disclosing")
+
 
+def scan_texts(docs: DataFrame, wanted: Broadcast | None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col``, ``text_hash``, ``spans`` and, for every wanted term outside them, all its places in the text."""
+    span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
+    place = pa.struct([("start", pa.int32()), ("end", pa.int32())])
+    term_places = pa.struct([("term", pa.int64()), ("places", pa.list_(place))])
 
-def disclosing_spans(scanned: DataFrame, disclosing: DataFrame) -> DataFrame:
-    """``number`` and ``more``: the spans of disclosing terms around the entities of each text that has any."""
-    near = scanned.select("number", F.inline("around")).join(disclosing, ["entity", "term"])
-    return cut_lineage(near.groupBy("number").agg(F.sort_array(F.collect_set(
-        F.struct("start", "end", F.col("action").alias("kind")))).alias("more")), "more")
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def chosen(texts: list[str | None]) -> tuple[list[set[bytes]], dict[str, int]]:
+            """The terms of each text, and the wanted ones among all of them with their hashes."""
+            terms = [set(terms_of(text)) for text in texts]
+            distinct = list(set().union(*terms))
+            hashes = hash_terms(distinct)
+            return terms, {distinct[i].decode("utf-8", "surrogatepass"): int(hashes[i])
+                           for i in np.flatnonzero(passes(wanted.value, hashes))}
+
+        def places(text: str, spans: list[Span], numbers: dict[str, int]) -> list[dict]:
+            found: dict[int, list[dict]] = {}
+            for term, start, end in terms_outside(text, spans):
+                if term in numbers:
+                    found.setdefault(numbers[term], []).append({"start": start, "end": end})
+            return [{"term": term, "places": at} for term, at in found.items()]
+
+        for batch in batches:
+            texts = batch.column(2).to_pylist()
+            spans = [find_spans(text) for text in texts]
+            marked: list[list[dict]] = [[] for _ in texts]
+            for low in range(0, len(texts) if wanted else 0, _TEXTS_HASHED):
+                terms, numbers = chosen(texts[low:low + _TEXTS_HASHED])
+                sought = {term.encode("utf-8", "surrogatepass") for term in numbers}
+                for i, own in enumerate(terms, low):
+                    if not sought.isdisjoint(own):
+                        marked[i] = places(texts[i], spans[i], numbers)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1),
+                 pa.array([[dict(zip(("start", "end", "kind"), s)) for s in row] for row in spans], pa.list_(span)),
+                 pa.array(marked, pa.list_(term_places))],
+                [id_col, "text_hash", "spans", "terms"])
+
+    source = docs.select(id_col, F.xxhash64(text_col).alias("text_hash"), text_col)
+    return with_library(source).mapInArrow(
+        scan, f"`{id_col}` {source.schema[0].dataType.simpleString()}, text_hash long, "
+              "spans array<struct<start: int, end: int, kind: string>>, "
+              "terms array<struct<term: long, places: array<struct<start: int, end: int>>>>")
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -156,13 +255,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     Returns ``id_col``, ``text_hash``, ``spans`` (start, end and kind, one of
     ``KINDS``) and ``more``, the spans of terms to be ``generalised`` or
-    ``removed``.  Offsets count code points, ends are exclusive.  Null and empty
-    texts have none; texts without personal data are left alone.
+    ``removed`` because they give personal data of any text away.  Offsets count
+    code points, ends are exclusive.  Null and empty texts have none.
     """
-    scanned = scan_texts(docs, id_col, text_col)
-    more = disclosing_spans(scanned, disclosing_terms(scanned, docs, text_col))
+    disclosing = disclosing_terms(docs, text_col)
+    wanted = None if disclosing.isEmpty() else term_filter(disclosing)
+    scanned = scan_texts(docs, wanted, id_col, text_col)
+    none = F.array().cast(scanned.schema["spans"].dataType)
+    if wanted is None:
+        return scanned.select(id_col, "text_hash", "spans", none.alias("more"))
+    scanned = cut_lineage(scanned.withColumn("number", F.monotonically_increasing_id()), "scanned")
+    marked = scanned.select("number", F.inline("terms")).join(disclosing, "term").select("number", F.transform(
+        "places", lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), F.col("action").alias("kind"))).alias("more"))
+    more = marked.groupBy("number").agg(F.sort_array(F.flatten(F.collect_list("more"))).alias("more"))
     return scanned.select("number", id_col, "text_hash", "spans").join(more, "number", "left").select(
-        id_col, "text_hash", "spans", F.coalesce("more", F.array().cast(scanned.schema["spans"].dataType)).alias("more"))
+        id_col, "text_hash", "spans", F.coalesce("more", none).alias("more"))
 
 
 def _word_kind(term: str) -> str:

@@ -41,12 +41,12 @@ def test_long_runs_take_linear_time(text):
     pd.find_spans(text)
 
 
-def test_terms_around_overlap_no_span():
+def test_terms_outside_overlap_no_span():
     text = "ab 4111 1111 1111 1111 cd x@y.zz ef"
     spans = pd.find_spans(text)
-    assert {text[start:end] for _, _, start, end in pd.terms_around(text, spans)} == {"ab", "cd", "ef"}
+    assert [text[start:end] for _, start, end in pd.terms_outside(text, spans)] == ["ab", "cd", "ef"]
     many = "to x@y.zz " * 50_000
-    assert sum(1 for _ in pd.terms_around(many, pd.find_spans(many))) > 100_000
+    assert sum(1 for _ in pd.terms_outside(many, pd.find_spans(many))) == 50_000
 
 
 def test_no_pattern_is_left_after_redaction():
@@ -78,6 +78,18 @@ def test_terms_that_give_an_entity_away(spark):
     assert texts[100] == made_up_documents()[10][1]
 
 
+def test_terms_far_from_the_entity_are_marked_in_every_text(spark):
+    """Made-up letters: the name greets, the address ends the letter, and one text has the name alone."""
+    filler = "and so on with the usual words of a long letter that says little " * 10
+    rows = [(i, f"Zorblax greets. {filler} Zorblax ends. zb@example.com", 0) for i in range(10)]
+    rows += [(10, f"Call Zorblax. {filler}", 0)] + [(11 + i, f"greets ends call {filler}", 0) for i in range(189)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    found = {row["doc_id"]: [rows[row["doc_id"]][1][s["start"]:s["end"]] for s in row["more"]]
+             for row in pd.find_personal_data(docs).collect()}
+    assert found == {i: ["Zorblax"] * (2 if i < 10 else i == 10) for i in range(200)}
+    assert pd.redact_documents(docs).where("text like '%Zorblax%'").count() == 0
+
+
 def test_odd_rows(spark):
     rows = [(None, None, 5, "r"), (1, "", 0, "r"), (1, "", 0, "r"), (2, "to x@y.zz", 9, "r")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, row string")
