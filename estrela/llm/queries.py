@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estrela.llm import bpe, contamination, licenses, personal_data, quality, sharding, simhash, token_counts
-from estrela.llm import url_filter, warc
+from estrela.llm import alignment, bpe, contamination, licenses, personal_data, quality, set_join, sharding, simhash
+from estrela.llm import token_counts, url_filter, vector_codes, warc
 from estrela.session import checkpoint_dir
 
 SHINGLE_WORDS = 4
@@ -17,6 +17,7 @@ MAX_DISTANCE = 4
 SHARDS = 8
 RANK_FILE = "byte_bpe_50k.tiktoken"
 VOCABULARY_FILE = "piece_bpe_32k.model"
+TOKENIZER_FILE = "byte_bpe_50k.json"
 SITE_RULES = (
     ("allow", "com", "/"),
     ("block", "example.com", "/en/"),
@@ -115,3 +116,21 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     placed = sharding.shard_documents(_table(spark, folder, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in every document."""
+    return alignment.align_tokenizers(
+        _table(spark, folder, "documents"), tokenizer_file(TOKENIZER_FILE), tokenizer_file(VOCABULARY_FILE))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of distinct 5-word shingles and the smallest id of its group of similar documents."""
+    return set_join.similar_texts(_table(spark, folder, "documents"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's code and error, with a digest of the codebooks that the codes refer to."""
+    coded, codebooks = vector_codes.encode_vectors(_table(spark, folder, "embeddings"))
+    return coded.select("vec_id", "code", "error", "label_error",
+                        F.lit(vector_codes.codebook_digest(codebooks)).alias("codebooks_sha256"))
