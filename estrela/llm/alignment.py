@@ -158,9 +158,14 @@ class Tokenizers:
         Each stretch between two neighbouring token ends lies in one token of
         either side, and each two overlapping tokens share one such stretch.
         """
-        ends = np.union1d(run.a_ends, run.b_ends)
-        a = run.a_ids[np.searchsorted(run.a_ends, ends)]
-        return a * len(self.b_bytes) + run.b_ids[np.searchsorted(run.b_ends, ends)], ends
+        if not len(run.a_ids):
+            return run.a_ids, run.a_ends
+        first = min(run.a_ends[0], run.b_ends[0])
+        ended = np.zeros((2, run.a_ends[-1] - first + 1), np.int32)  # by byte, as texts are short for their tokens
+        ended[0, run.a_ends - first] = ended[1, run.b_ends - first] = 1
+        ends = np.flatnonzero(ended.any(0))
+        a, b = (side.cumsum()[ends] - side[ends] for side in ended)  # tokens that ended before
+        return run.a_ids[a] * len(self.b_bytes) + run.b_ids[b], ends + first
 
     def written(self, run: Run) -> tuple[memoryview, np.ndarray, np.ndarray]:
         """Whole groups as ``a1,a2|b1;a3|b2;``, and where each ends, in what is written and in the text."""
