@@ -22,8 +22,9 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estrela.llm.repeated import is_repeated, repeated_hashes
 from estrela.llm.rows import keyed_rows, row_key, with_library
-from estrela.llm.terms import document_counts, hash_terms, passes, term_filter, terms_of
+from estrela.llm.terms import document_counts, hash_terms, named_rows, passes, term_filter, terms_of
 from estrela.session import cut_lineage
 
 KINDS = ("email", "ip", "card", "phone")
@@ -113,16 +114,37 @@ def entity_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
         F.count(F.lit(1)).alias("n_entity"))
 
 
+def _pair_hashes(entities: np.ndarray, terms: np.ndarray) -> np.ndarray:
+    """A hash for each entity with each term, a row an entity."""
+    mixed = (entities.view(np.uint64)[:, None] ^ terms.view(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+    return mixed ^ mixed >> np.uint64(32)
+
+
 def _terms_with(docs: DataFrame, entities: Broadcast, text_col: str) -> DataFrame:
-    """The distinct terms (hashes) of the texts in which a wanted entity stands."""
+    """The distinct terms (hashes) that can stand with one wanted entity in ``MIN_DOCUMENTS`` texts or more."""
+    def found(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for text in batch.column(0).to_pylist():
+            spans = find_spans(text)
+            own = _entities(text, spans) if spans else np.empty(0, np.int64)
+            if len(own := own[passes(entities.value, own)]):
+                yield own, _hashes({term for term, _, _ in terms_outside(text, spans)})
+
+    def pairs(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for own, terms in found(batch):
+            for part in np.array_split(own, len(own) * len(terms) // _PAIRS_HELD + 1):
+                yield _pair_hashes(part, terms).ravel()
+
+    often = repeated_hashes(docs.select(text_col), pairs, MIN_DOCUMENTS)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            terms: set[str] = set()
-            for text in batch.column(0).to_pylist():
-                spans = find_spans(text)
-                if spans and passes(entities.value, _entities(text, spans)).any():
-                    terms.update(term for term, _, _ in terms_outside(text, spans))
-            yield pa.RecordBatch.from_arrays([pa.array(_hashes(terms))], ["term"])
+            kept = [np.empty(0, np.int64)]
+            for own, terms in found(batch):
+                together = np.zeros(len(terms), bool)
+                for entity in own:
+                    together |= is_repeated(often.value, _pair_hashes(np.array([entity]), terms)[0])
+                kept.append(terms[together])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(kept)))], ["term"])
 
     return with_library(docs.select(text_col)).mapInArrow(scan, "term long").distinct()
 
@@ -310,9 +332,10 @@ def redact_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     more = cut_lineage(found.where("size(more) > 0").select(
         row_key(id_col, "text_hash").alias("row_key"), "more").dropDuplicates(["row_key"]), "more")
     old = F.col("row").getField(text_col)
-    rows = keyed_rows(docs, id_col, text_col).join(more, "row_key", "left").select(
-        "row", F.pandas_udf(redacted, "string")(
-            old, F.coalesce("more", F.array().cast(more.schema["more"].dataType))).alias("new"))
+    plain, marked = named_rows(keyed_rows(docs, id_col, text_col), more)
+    none = F.array().cast(more.schema["more"].dataType)
+    rows = plain.withColumn("more", none).unionByName(marked.join(more, "row_key", "left")).select(
+        "row", F.pandas_udf(redacted, "string")(old, F.coalesce("more", none)).alias("new"))
     row = F.col("row").withField(text_col, F.col("new"))
     if length_col in docs.columns:
         length = F.when(old.eqNullSafe(F.col("new")), F.col("row").getField(length_col)).otherwise(F.char_length("new"))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estrela.llm.components import component_roots
+from estrela.llm.repeated import is_repeated, repeated_hashes
 from estrela.llm.rows import with_library
 from estrela.llm.terms import passes, term_filter
 from estrela.session import cut_lineage
@@ -36,9 +38,9 @@ REGION_ELEMENTS = 128
 SKETCH_BITS = 128
 THIRDS = 3
 BLOCK_ROWS = 4096  # larger groups of one signature are compared block against block, in tasks of their own
-FILTER_BITS = 28
-_RANGE_BITS = 20  # of a place, counted by one task at a time
 _PART_BYTES = 1 << 20
+_ROWS_HELD = 1 << 20
+TEXTS_AT_ONCE = 512
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
 _WORD_FACTORS = np.array([xxhash.xxh64_intdigest(b"word", i) | 1 for i in range(64)], np.uint64)
 
@@ -62,20 +64,19 @@ def _word_hashes(data: bytes) -> np.ndarray:
     return np.concatenate(hashes) if hashes else np.empty(0, np.uint64)
 
 
-def shingle_set(text: str | None, words: int = 5) -> np.ndarray:
-    """Sorted hashes of the distinct shingles of a text; a text with fewer words is one shingle, without words none.
+def shingle_sets(texts: list[str | None], words: int = 5) -> list[np.ndarray]:
+    """Sorted hashes of the distinct shingles of each text; with fewer words a text is one shingle, without words none.
 
     A-Z are lower-cased and words are separated by ASCII white space.
     """
-    hashes = _word_hashes((text or "").encode("utf-8", "surrogatepass").lower())
-    size = min(words, len(hashes))
-    if not size:
-        return hashes
-    count = len(hashes) - size + 1
-    joined = np.full(count, size, np.uint64)
-    for i in range(size):
-        joined += hashes[i:i + count] * _WORD_FACTORS[i]
-    return np.unique(mixed(joined))
+    hashes = [_word_hashes((text or "").encode("utf-8", "surrogatepass").lower()) for text in texts]
+    ends = np.cumsum([0, *map(len, hashes)]).tolist()
+    flat = np.concatenate([*hashes, np.zeros(words, np.uint64)])
+    joined = sum(flat[i:ends[-1] + i] * _WORD_FACTORS[i] for i in range(words))  # from every word on
+    whole = mixed(joined)
+    return [np.unique(whole[start:end - words + 1]) if end - start >= words else
+            mixed((own * _WORD_FACTORS[words:words + len(own)]).sum(keepdims=True)) if len(own) else own
+            for own, start, end in zip(hashes, ends, ends[1:])]
 
 
 def _name(elements: np.ndarray) -> int:
@@ -113,99 +114,58 @@ class Bands:
         return regions, radius // 2 + 1, radius
 
 
-def signatures(elements: np.ndarray, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All signatures of a set, each with the number of its region's sketch; and the sketches (two numbers each)."""
-    found, regions_of, sketches, before = [], [], [], 0
-    third = (elements & np.uint64(0xFFFF)) % np.uint64(THIRDS)
-    cell = (elements >> np.uint64(16) & np.uint64(SKETCH_BITS - 1)).astype(np.int64)
-    sums = np.zeros((THIRDS, len(elements) + 1), np.uint64)
-    for i in range(THIRDS):
-        np.cumsum(np.where(third == i, np.uint64(0), elements), out=sums[i, 1:])
-    for band in bands.of(len(elements)):
-        regions, parts, _ = bands.layout(band)
-        step = ((1 << 64) - 1) // (regions * parts)
-        starts = np.searchsorted(elements, np.arange(regions * parts, dtype=np.uint64) * np.uint64(step))
-        ends = np.append(starts[1:], len(elements))
-        names = mixed(np.arange(THIRDS * regions * parts, dtype=np.uint64) + np.uint64(band << 48)).reshape(THIRDS, -1)
-        found.append(mixed((sums[:, ends] - sums[:, starts]) ^ names).ravel())
-        regions_of.append(np.tile(np.repeat(np.arange(regions), parts), THIRDS) + before)
-        region = np.repeat(np.arange(regions), (ends - starts).reshape(regions, parts).sum(1))
-        odd = np.bincount(region * SKETCH_BITS + cell, minlength=regions * SKETCH_BITS).astype(np.uint8) & 1
-        sketches.append(np.packbits(odd).view(np.uint64).reshape(regions, 2))
-        before += regions
-    return np.concatenate(found), np.concatenate(regions_of), np.concatenate(sketches)
-
-
-def _set_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    return with_library(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
-                                    F.col(text_col).alias("text")))
+def band_signatures(sets: list[np.ndarray], band: int, bands: Bands) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All signatures of sets in one band, each with the number of its sketch; and the sketches (two numbers each).
 
+    Every set has as many sketches as the band has regions, one set after the other.
+    """
+    regions, parts, _ = bands.layout(band)
+    cells = regions * parts
+    elements, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
+    part = ((elements >> np.uint64(32)) * np.uint64(cells) >> np.uint64(32)).astype(np.int64)
+    bounds = np.concatenate([[0], np.bincount(owner * cells + part, minlength=len(sets) * cells).cumsum()])
+    third = (elements.astype(np.uint16) % np.uint16(THIRDS))
+    names = mixed(np.arange(THIRDS * cells, dtype=np.uint64) + np.uint64(band << 48)).reshape(THIRDS, -1)
+    found = np.empty((THIRDS, len(sets), cells), np.uint64)
+    for i in range(THIRDS):
+        sums = np.concatenate([np.zeros(1, np.uint64), np.where(third == i, np.uint64(0), elements).cumsum()])[bounds]
+        found[i] = np.diff(sums).reshape(-1, cells) ^ names[i]
+    sketch = np.repeat(np.arange(len(sets) * regions), parts)
+    odd = parities(elements, owner * regions + part // parts, len(sets) * regions, SKETCH_BITS)
+    return mixed(found.ravel()), np.tile(sketch, THIRDS), odd
 
-def _shared_places(texts: DataFrame, bands: Bands, words: int) -> Broadcast:
-    """A bitmap of fixed size that has every signature of more than one text, and others by chance.
 
-    Most signatures occur once.  Their places are counted in packed form, so
-    that only the rest need become rows.
-    """
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            seen: set[int] = set()
-            places = [np.empty(0, np.uint32)]
-            for text_hash, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if text_hash not in seen and len(elements := shingle_set(text, words)):
-                    seen.add(text_hash)
-                    places.append(np.unique(signatures(elements, bands)[0].astype(np.uint32)))
-            ordered = np.sort(np.concatenate(places))
-            bounds = np.searchsorted(ordered, np.arange((1 << 32 - _RANGE_BITS) + 1) << _RANGE_BITS)
-            filled = np.flatnonzero(np.diff(bounds))
-            yield pa.RecordBatch.from_arrays([
-                pa.array(filled), pa.array([ordered[bounds[i]:bounds[i + 1]].tobytes() for i in filled], pa.binary())],
-                ["range", "places"])
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, counts = None, np.zeros(1 << _RANGE_BITS, np.uint8)
-        for batch in batches:
-            for number, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if number != current:
-                    if current is not None:
-                        yield found(current, counts)
-                    current, counts = number, np.zeros(1 << _RANGE_BITS, np.uint8)
-                own = np.frombuffer(packed, np.uint32) & np.uint32((1 << _RANGE_BITS) - 1)
-                counts[own[1:][own[1:] == own[:-1]]] = 2
-                own = np.unique(own)
-                counts[own] = np.minimum(counts[own] + 1, 2)
-        if current is not None:
-            yield found(current, counts)
-
-    def found(number: int, counts: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([
-            pa.array([number % (1 << FILTER_BITS - _RANGE_BITS)]), pa.array([np.packbits(counts == 2).tobytes()])],
-            ["range", "bits"])
+def parities(elements: np.ndarray, owners: np.ndarray, count: int, bits: int) -> np.ndarray:
+    """For each of ``count`` owners the parity sketch of its elements, as a row of 64-bit numbers."""
+    cell = (elements >> np.uint64(16)).astype(np.int64) & bits - 1
+    odd = np.bincount(owners * bits + cell, minlength=count * bits).astype(np.uint8) & 1
+    return np.packbits(odd).view(np.uint64).reshape(count, bits // 64)
 
-    ranges = texts.select("text_hash", "text").mapInArrow(spread, "range long, places binary").repartition(
-        "range").sortWithinPartitions("range").mapInArrow(repeated, "range long, bits binary")
-    # Several ranges share each part of the bitmap, which Spark combines before anything is collected.
-    parts = ranges.groupBy("range").agg(F.collect_list("bits").alias("bits")).mapInArrow(_combined, "range long, bits binary")
-    bitmap = np.zeros(1 << FILTER_BITS - 3, np.uint8)
-    for part in parts.collect():
-        bitmap[part["range"] << _RANGE_BITS - 3:][:1 << _RANGE_BITS - 3] = np.frombuffer(part["bits"], np.uint8)
-    return texts.sparkSession.sparkContext.broadcast(bitmap)
 
+def by_band(sets: list[np.ndarray], bands: Bands) -> Iterator[tuple[int, np.ndarray]]:
+    """Each band with the numbers of the sets that have signatures for it."""
+    chosen: dict[int, list[int]] = {}
+    for i, elements in enumerate(sets):
+        for band in bands.of(len(elements)) if len(elements) else ():
+            chosen.setdefault(band, []).append(i)
+    yield from ((band, np.array(numbers)) for band, numbers in chosen.items())
 
-def _combined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        joined = [np.bitwise_or.reduce([np.frombuffer(b, np.uint8) for b in bits]).tobytes()
-                  for bits in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(joined, pa.binary())], ["range", "bits"])
 
+def _set_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return with_library(docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"),
+                                    F.col(text_col).alias("text")))
 
-def _is_shared(bitmap: np.ndarray, found: np.ndarray) -> np.ndarray:
-    places = found & np.uint64((1 << FILTER_BITS) - 1)
-    return bitmap[places >> np.uint64(3)] >> (np.uint8(7) - (places & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
+def _shared_signatures(texts: DataFrame, bands: Bands, words: int) -> Broadcast:
+    """A filter that lets every signature of more than one text through; most occur once and need not become rows."""
+    def found(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        once = dict(zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())).values()  # each text once
+        for part in batched(once, TEXTS_AT_ONCE):
+            sets = shingle_sets(list(part), words)
+            for band, own in by_band(sets, bands):
+                yield band_signatures([sets[i] for i in own], band, bands)[0]
 
-_MEMBER = "bucket long, node long, low long, high long, radius int"
-_MEMBERS = ["bucket", "node", "low", "high", "radius"]
+    return repeated_hashes(texts.select("text_hash", "text"), found)
 
 
 def _described(texts: DataFrame, bands: Bands, words: int, shared: Broadcast) -> DataFrame:
@@ -215,32 +175,35 @@ def _described(texts: DataFrame, bands: Bands, words: int, shared: Broadcast) ->
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for low in range(0, batch.num_rows, 512):
-                yield described(batch.slice(low, 512), seen)
+            for low in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                yield described(batch.slice(low, TEXTS_AT_ONCE), seen)
 
     def described(rows: pa.RecordBatch, seen: set[int]) -> pa.RecordBatch:
-        nodes, sizes, counts, columns = [], [], [0], [[] for _ in range(4)]
-        for text in rows.column(2).to_pylist():
-            elements = shingle_set(text, words)
-            sizes.append(len(elements))
-            nodes.append(_name(elements) if len(elements) else None)
-            counts.append(0)
-            if len(elements) and nodes[-1] not in seen:  # copies of a set need no members of their own
-                seen.add(nodes[-1])
-                found, region, sketches = signatures(elements, bands)
-                kept = np.flatnonzero(_is_shared(shared.value, found))
-                radius = np.concatenate([np.full(bands.layout(band)[0], bands.layout(band)[2]) for band in bands.of(len(elements))])
-                for column, values in zip(columns, (found[kept], *sketches[region[kept]].T, radius[region[kept]])):
-                    column.append(values)
-                counts[-1] = len(kept)
-        flat = [np.concatenate([np.empty(0, np.uint64), *column]) for column in columns[:3]]
+        sets = shingle_sets(rows.column(2).to_pylist(), words)
+        nodes = [_name(elements) if len(elements) else None for elements in sets]
+        new = []  # copies of a set need no members of their own
+        for node, elements in zip(nodes, sets):
+            new.append(elements if node not in seen else elements[:0])
+            seen.add(node)
+        owners, buckets, sketched, radius = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], [np.empty((0, 2), np.uint64)], []
+        for band, own in by_band(new, bands):
+            found, sketch, sketches = band_signatures([new[i] for i in own], band, bands)
+            kept = np.flatnonzero(is_repeated(shared.value, found))
+            regions, _, within = bands.layout(band)
+            owners.append(own[sketch[kept] // regions])
+            buckets.append(found[kept])
+            sketched.append(sketches[sketch[kept]])
+            radius += [within] * len(kept)
+        owner = np.concatenate(owners)
+        order = np.argsort(owner, kind="stable")
+        low, high = np.concatenate(sketched)[order].T
         members = pa.StructArray.from_arrays(
-            [*(pa.array(x.view(np.int64)) for x in flat),
-             pa.array(np.concatenate([np.empty(0, np.int64), *columns[3]]).astype(np.int32))], fields=member)
+            [*(pa.array(np.ascontiguousarray(x).view(np.int64)) for x in (np.concatenate(buckets)[order], low, high)),
+             pa.array(np.array(radius, np.int32)[order])], fields=member)
+        ends = np.searchsorted(owner[order], np.arange(rows.num_rows + 1)).astype(np.int32)
         return pa.RecordBatch.from_arrays([
-            rows.column(0), rows.column(1), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-            pa.ListArray.from_arrays(np.cumsum(counts).astype(np.int32), members)],
-            ["id", "text_hash", "node", "n_shingles", "members"])
+            rows.column(0), rows.column(1), pa.array(nodes, pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
+            pa.ListArray.from_arrays(ends, members)], ["id", "text_hash", "node", "n_shingles", "members"])
 
     kind = texts.schema["id"].dataType.simpleString()
     return cut_lineage(texts.mapInArrow(
@@ -282,73 +245,94 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[dict[str, np.ndarray
         yield {name: table[name].to_numpy() for name in table.column_names}
 
 
+def _in_blocks(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with a ``bucket``: their ``key``, or for one with several ``blocks`` every pair of blocks they are part of."""
+    own = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))).cast("int")
+    met = rows.select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("other"))
+    return met.withColumn("bucket", F.when(F.col("blocks") > 1, F.xxhash64(
+        key, F.least("own", "other"), F.greatest("own", "other"))).otherwise(F.col(key))).drop("own", "other", "blocks")
+
+
 def _dealt(sets: DataFrame) -> DataFrame:
     """A row for every member of a bucket; large buckets are dealt to pairs of blocks."""
     members = sets.select("node", F.inline("members"))
     large = cut_lineage(members.groupBy("bucket").count().where(F.col("count") > BLOCK_ROWS).select(
         "bucket", F.ceil(F.col("count") / BLOCK_ROWS).cast("int").alias("blocks")), "large-buckets")
-    if large.isEmpty():
-        return members.select(_MEMBERS)
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    met = members.join(large, "bucket", "left").select("*", own.alias("own"), F.explode(
-        F.sequence(F.lit(0), F.coalesce("blocks", F.lit(1)) - 1)).alias("other"))
-    block = F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other"))
-    return met.withColumn("bucket", F.when(F.col("blocks").isNull(), F.col("bucket")).otherwise(block)).select(_MEMBERS)
+    return members if large.isEmpty() else _in_blocks(members.join(large, "bucket", "left"), "bucket")
+
+
+def _hubs(size: int, pairs: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """For each of ``size`` places the first one that the pairs connect it with."""
+    hub = np.arange(size)
+    i, j = (np.concatenate([hub[:0], *side]) for side in (list(zip(*pairs)) or [(), ()]))
+    while (differ := hub[i] != hub[j]).any():
+        i, j = i[differ], j[differ]
+        first = np.minimum(hub[i], hub[j])
+        np.minimum.at(hub, hub[i], first)
+        np.minimum.at(hub, hub[j], first)
+        while (hub != hub[hub]).any():
+            hub = hub[hub]
+    return hub
 
 
-def _nearest(members: DataFrame) -> DataFrame:
-    """The members that can be similar to another of their bucket, each with the nearest such ``partner``."""
+def _candidates(members: DataFrame) -> DataFrame:
+    """Every ``node`` that can be similar to others of a bucket, with the nearest such ``partner`` and the group's ``hub``.
+
+    Over all buckets, partners are what to compare first, and hubs connect all
+    sets that can be similar directly or through others.
+    """
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for rows in _buckets(batches):
             node = rows["node"]
-            least, partner = np.full(len(node), SKETCH_BITS + 1), np.zeros(len(node), np.int64)
+            least, partner, pairs = np.full(len(node), SKETCH_BITS + 1), np.zeros(len(node), np.int64), []
             for i, j, distance in possible_pairs(rows):
+                pairs.append((i, j))
                 for own, other in ((i, j), (j, i)):
                     # Of equally near partners all choose the same one, so that groups gather around few sets.
                     better = (distance < least[own]) | (distance == least[own]) & (node[other] < partner[own])
                     least[own[better]], partner[own[better]] = distance[better], node[other[better]]
             kept = least <= SKETCH_BITS
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows[name][kept]) for name in _MEMBERS] + [pa.array(partner[kept])], [*_MEMBERS, "partner"])
+            held.append(np.column_stack([node, partner, node[_hubs(len(node), pairs)]])[kept])
+            size += len(held[-1])
+            if size >= _ROWS_HELD:
+                held = [np.unique(np.concatenate(held), axis=0)]
+                yield batch_of(held.pop())
+                size = 0
+        if size:
+            yield batch_of(np.unique(np.concatenate(held), axis=0))
+
+    def batch_of(rows: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(np.ascontiguousarray(x)) for x in rows.T], ["node", "partner", "hub"])
 
     return cut_lineage(members.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        choose, f"{_MEMBER}, partner long"), "near")
-
-
-def _unlinked_pairs(near: DataFrame, roots: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` that can be similar but aren't connected yet."""
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _buckets(batches):
-            node, root = rows["node"], rows["root"]
-            found = [np.empty((0, 2), np.int64)]
-            for i, j, _ in possible_pairs(rows):
-                apart = root[i] != root[j]
-                found.append(np.sort(np.column_stack([node[i[apart]], node[j[apart]]]), axis=1))
-            pairs = np.unique(np.concatenate(found), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
-
-    rooted = near.select(_MEMBERS).join(roots, "node", "left").select(*_MEMBERS, F.coalesce("root", "node").alias("root"))
-    return rooted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(pair, "a long, b long").distinct()
-
+        choose, "node long, partner long, hub long").distinct(), "candidates")
 
-def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The ``pairs`` whose sets are similar, compared element by element.
 
-    Only the texts that a pair names are read again.
-    """
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+def _contents(nodes: DataFrame, sets: DataFrame, texts: DataFrame, words: int) -> DataFrame:
+    """``node``, its ``elements`` and their ``sketch`` for the given nodes; only their texts are worked through again."""
     wanted = term_filter(sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("text_hash").alias("term")).select("term"))
 
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for i in np.flatnonzero(passes(wanted.value, batch.column(0).to_numpy())):
-                text_hash = batch.column(0)[int(i)].as_py()
-                if text_hash not in seen and len(elements := shingle_set(batch.column(1)[int(i)].as_py(), words)):
-                    seen.add(text_hash)
+            for i in np.flatnonzero(passes(wanted.value, batch.column(0).to_numpy())).tolist():
+                text_hash = batch.column(0)[i].as_py()
+                elements, = shingle_sets([batch.column(1)[i].as_py()], words) if text_hash not in seen else [()]
+                seen.add(text_hash)
+                if len(elements):
+                    bits = max(64, 1 << (4 * len(elements)).bit_length())
+                    sketch = parities(elements, np.zeros(len(elements), np.int64), 1, bits)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([_name(elements)]), pa.array([elements.tobytes()], pa.binary())], ["node", "elements"])
+                        [pa.array([_name(elements)]), *(pa.array([x.tobytes()], pa.binary()) for x in (elements, sketch))],
+                        ["node", "elements", "sketch"])
+
+    return cut_lineage(texts.select("text_hash", "text").mapInArrow(
+        read, "node long, elements binary, sketch binary").dropDuplicates(["node"]).join(nodes, "node", "left_semi"), "contents")
 
+
+def _similar(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` of nodes ``a`` and ``b`` whose sets are similar, compared element by element."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
@@ -358,13 +342,41 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, pe
                 kept.append(100 * (len(both) - union) >= percent * union)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    found = cut_lineage(texts.select("text_hash", "text").mapInArrow(contents, "node long, elements binary").dropDuplicates(
-        ["node"]).join(nodes, "node", "left_semi"), "elements")
-    met = pairs.join(found.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a").join(
-        found.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b").select("a", "b", "of_a", "of_b")
+    met = pairs.join(contents.select(F.col("node").alias("a"), F.col("elements").alias("of_a")), "a").join(
+        contents.select(F.col("node").alias("b"), F.col("elements").alias("of_b")), "b").select("a", "b", "of_a", "of_b")
     return cut_lineage(met.mapInArrow(compare, "a long, b long"), "similar")
 
 
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """A parity sketch of fewer cells, ``words`` numbers long, from one of more."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
+def _unlinked_pairs(families: DataFrame, contents: DataFrame, roots: DataFrame, bands: Bands) -> DataFrame:
+    """All pairs of one family that aren't connected yet and whose larger sketches still allow them to be similar."""
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _buckets(batches):
+            starts = np.flatnonzero(np.diff(rows["bucket"], prepend=rows["bucket"][0] - 1 if len(rows["bucket"]) else 0))
+            for low, high in zip(starts, [*starts[1:], len(rows["bucket"])]):
+                node, root, size = (rows[name][low:high] for name in ("node", "root", "n_shingles"))
+                own = [np.frombuffer(x, np.uint64) for x in rows["sketch"][low:high]]
+                sketches = np.array([folded(x, min(map(len, own))) for x in own])
+                for i in range(high - low - 1):
+                    others = np.flatnonzero(root[i + 1:] != root[i]) + i + 1
+                    distance = np.bitwise_count(sketches[others] ^ sketches[i]).sum(1, dtype=np.int64)
+                    found = node[others[distance <= bands.differing(size[others] + size[i])]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.minimum(found, node[i])), pa.array(np.maximum(found, node[i]))], ["a", "b"])
+
+    rooted = cut_lineage(families.join(roots, "node", "left").select(
+        "node", "n_shingles", "family", F.coalesce("root", "node").alias("root")), "rooted")
+    apart = rooted.groupBy("family").agg(F.min("root").alias("first"), F.max("root").alias("last"),
+                                         F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks")).where("first < last")
+    rows = _in_blocks(rooted.join(apart, "family"), "family").join(contents.select("node", "sketch"), "node")
+    return rows.select("bucket", "node", "root", "n_shingles", "sketch").repartition("bucket").sortWithinPartitions(
+        "bucket").mapInArrow(pair, "a long, b long").distinct()
+
+
 def similar_texts(docs: DataFrame, percent: int = 80, words: int = 5,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of similar texts of every text, one row per row of ``docs``.
@@ -377,16 +389,20 @@ def similar_texts(docs: DataFrame, percent: int = 80, words: int = 5,
     a null ``component_id``.
     """
     bands, texts = Bands(percent), _set_texts(docs, id_col, text_col)
-    sets = _described(texts, bands, words, _shared_places(texts, bands, words))
-    near = _nearest(_dealt(sets))
+    sets = _described(texts, bands, words, _shared_signatures(texts, bands, words))
+    near = _candidates(_dealt(sets))
+    families = component_roots(near.select(F.explode(F.array(
+        F.struct(F.col("node").alias("a"), F.col("hub").alias("b")),
+        F.struct(F.col("node").alias("a"), F.col("partner").alias("b")))).alias("end")).select("end.*")).withColumnRenamed("root", "family")
+    sizes = sets.select("node", "n_shingles").dropDuplicates(["node"])
+    families = cut_lineage(families.join(sizes, "node"), "families")
+    contents = _contents(families.select("node"), sets, texts, words)
     pairs = cut_lineage(near.select(F.least("node", "partner").alias("a"), F.greatest("node", "partner").alias("b")).distinct(), "pairs")
-    links = _similar(pairs, sets, texts, words, percent)
+    links = _similar(pairs, contents, percent)
     roots = component_roots(links)
-    others = cut_lineage(_unlinked_pairs(near, roots).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    others = cut_lineage(_unlinked_pairs(families, contents, roots, bands).join(pairs, ["a", "b"], "left_anti"), "pairs")
     if not others.isEmpty():
-        more = _similar(others, sets, texts, words, percent)
-        if not more.isEmpty():
-            roots = component_roots(links.unionByName(more))
+        roots = component_roots(links.unionByName(_similar(others, contents, percent)))
     firsts = cut_lineage(sets.where("node is not null").groupBy("node").agg(F.min("id").alias("first_id")).join(
         roots, "node", "left").select("node", "first_id", F.coalesce("root", "node").alias("root")), "firsts")
     groups = firsts.groupBy("root").agg(F.min("first_id").alias("component_id"))

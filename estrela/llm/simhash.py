@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from estrela.llm.components import component_roots
 from estrela.llm.rows import keyed_rows, row_key, with_library
+from estrela.llm.terms import named_rows
 from estrela.session import cut_lineage
 
 BITS = 64
@@ -216,8 +217,14 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, radius: int = 3,
     """
     groups = near_duplicates(docs, shingle_words, radius, id_col, text_col)
     first = F.min(F.struct(F.col(id_col).isNull().alias("missing"), F.col(id_col).alias("id"), "text_hash")).alias("first")
-    kept = cut_lineage(groups.groupBy("root").agg(first).select(
+    keyed = cut_lineage(groups.select(
+        "root", id_col, "text_hash", row_key(id_col, "text_hash").alias("row_key")), "keyed")
+    kept = cut_lineage(keyed.groupBy("root").agg(first).select(
         row_key("first.id", "first.text_hash").alias("row_key")), "kept")
+    # Most rows stand alone and stay where they are.  Only rows to drop and repeated ones are looked up.
+    copies = keyed.groupBy("row_key").count().join(kept.withColumn("kept", F.lit(True)), "row_key", "left").where(
+        F.col("kept").isNull() | (F.col("count") > 1))
+    alone, others = named_rows(keyed_rows(docs, id_col, text_col), cut_lineage(copies.select("row_key"), "copies"))
     # Repeats go before the join, most of them before the shuffle, so that they never meet in one task.
-    rows = keyed_rows(docs, id_col, text_col).dropDuplicates(["row_key"])
-    return rows.join(kept, "row_key").select("row.*")
+    one_each = others.dropDuplicates(["row_key"]).join(kept, "row_key", "left_semi")
+    return alone.unionByName(one_each).select("row.*")

@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
@@ -58,6 +59,18 @@ def passes(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bitmap[places >> 3] >> (places & 7).astype(np.uint8) & 1 == 1
 
 
+def named_rows(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``rows`` whose ``row_key`` isn't in ``keys``, and those where it may be.
+
+    The keys are named by a bitmap, so the first part, usually by far the
+    larger one, is never shuffled, however many keys there are.
+    """
+    wanted = term_filter(keys.select(F.xxhash64("row_key").alias("term")))
+    named = F.pandas_udf(lambda hashes: pd.Series(passes(wanted.value, hashes.to_numpy())), "boolean")
+    marked = with_library(rows).withColumn("named", named(F.xxhash64("row_key")))
+    return marked.where("not named").drop("named"), marked.where("named").drop("named")
+
+
 def document_counts(docs: DataFrame, wanted: Broadcast, text_col: str = "text") -> DataFrame:
     """``term`` (hash) and ``documents``: in how many rows of ``docs`` a wanted term stands.
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from estrela.llm import set_join
-from estrela.llm.set_join import Bands, shingle_set, signatures, similar_texts
+from estrela.llm.set_join import Bands, band_signatures, shingle_sets, similar_texts
 
 SCHEMA = "doc_id long, text string, node string, n_shingles string"
 
@@ -66,8 +66,11 @@ def test_similar_sets_share_a_signature_and_a_near_sketch(size):
     bands, rng = Bands(80), np.random.default_rng(size)
 
     def buckets(elements):
-        found, region, sketches = signatures(np.sort(elements), bands)
-        return {int(name): sketches[i] for name, i in zip(found, region)}
+        found = {}
+        for band in bands.of(len(elements)):
+            names, sketch, sketches = band_signatures([np.sort(elements)], band, bands)
+            found |= {int(name): sketches[i] for name, i in zip(names, sketch)}
+        return found
 
     for _ in range(30):
         pool = rng.integers(0, 1 << 64, 2 * size, np.uint64, endpoint=False)
@@ -83,9 +86,10 @@ def test_similar_sets_share_a_signature_and_a_near_sketch(size):
 
 def test_shingles_are_those_of_the_whole_text(monkeypatch):
     text = " ".join(random.Random(1).choices(["red", "green", "blue"], k=3000))
-    whole = shingle_set(text)
+    whole, = shingle_sets([text])
     monkeypatch.setattr(set_join, "_PART_BYTES", 100)
-    assert len(whole) == len(plain_set(text)) and (shingle_set(text) == whole).all()
+    few, again, none = shingle_sets(["one two", text, None])
+    assert len(whole) == len(plain_set(text)) and (again == whole).all() and (len(few), len(none)) == (1, 0)
 
 
 def test_repeated_rows_and_missing_ids(spark):
