@@ -39,8 +39,9 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document."""
-    return bpe.encode_texts(docs, tokenizer_file(RANK_FILE)).withColumn("n_tokens", F.size("ids").cast("long"))
+    """Token ids of every document, with a digest of the bytes that they decode to."""
+    encoded = bpe.encode_texts(docs, tokenizer_file(RANK_FILE), decode=True)
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [
