@@ -74,24 +74,34 @@ def named_rows(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
 def document_counts(docs: DataFrame, wanted: Broadcast, text_col: str = "text") -> DataFrame:
     """``term`` (hash) and ``documents``: in how many rows of ``docs`` a wanted term stands.
 
-    Each task counts the terms of many texts before anything is shuffled, and
-    passes its counts on whenever it holds ``_COUNTED_TERMS`` of them.
+    Each task adds up the wanted terms of all its texts before anything is
+    shuffled; only one that holds ``_COUNTED_TERMS`` of them passes its counts on earlier.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
+        totals: Counter[int] = Counter()
 
-        def counted() -> pa.RecordBatch:
+        def sort_out() -> None:
+            """Move the wanted terms to the totals and forget the others."""
             hashes = hash_terms(counts)
             found = passes(wanted.value, hashes)
-            numbers = np.fromiter(counts.values(), np.int64)
+            totals.update(dict(zip(hashes[found].tolist(), np.fromiter(counts.values(), np.int64)[found].tolist())))
             counts.clear()
-            return pa.RecordBatch.from_arrays([pa.array(hashes[found]), pa.array(numbers[found])], ["term", "documents"])
+
+        def counted() -> pa.RecordBatch:
+            batch = pa.RecordBatch.from_arrays(
+                [pa.array(list(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())], ["term", "documents"])
+            totals.clear()
+            return batch
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 counts.update(set(terms_of(text)))
                 if len(counts) >= _COUNTED_TERMS:
-                    yield counted()
+                    sort_out()
+                    if len(totals) >= _COUNTED_TERMS:
+                        yield counted()
+        sort_out()
         yield counted()
 
     return with_library(docs.select(text_col)).mapInArrow(count, "term long, documents long").groupBy("term").agg(
