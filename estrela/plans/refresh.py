@@ -25,13 +25,18 @@ def both_loads(first: dict[str, DataFrame], later: dict[str, DataFrame]) -> dict
     return {name: df.unionByName(later[name]) for name, df in first.items()}
 
 
+def _has_null_members(keys: facts.ValueDimensions) -> bool:
+    """Whether a car without brand and model resolves to keys."""
+    return not (keys.brands.where("marca is null").isEmpty() or keys.models.where("modelo is null").isEmpty())
+
+
 def claims_fact_delta(first: dict[str, DataFrame], later: dict[str, DataFrame]) -> DataFrame:
     """Groups of the claims fact that differ once the ``later`` load is taken in.
 
     Returns the six fact keys, ``qtde_anterior`` and ``qtde_atual`` (null where
     the group is absent) and ``diferenca``.  Earlier claims change too, when a
-    car gets another holder or another row.  Only cars that the later load names
-    can differ, so the fact is worked out for those alone, before and after.
+    car gets another holder or another row, or when unknown cars first get keys.
+    The fact is worked out only for cars that can differ, before and after.
     An invalid claim date stops the job.
     """
     both = both_loads(first, later)
@@ -39,17 +44,20 @@ def claims_fact_delta(first: dict[str, DataFrame], later: dict[str, DataFrame])
     added = cut_lineage(facts.claim_groups(later["cargas_sinistro"]), "claim-groups")
     after = cut_lineage(facts.merge_claim_groups(
         facts.require_valid_groups(before), facts.require_valid_groups(added)), "claim-groups")
-    keys = facts.value_keys(after, facts.car_variants(both["cargas_carro"])).stored()
-    touched = cut_lineage(reduce(DataFrame.union, [
-        added.select("sk_carro"), later["cargas_carro"].select("ID"), later["cargas_apolice"].select("Carro_CodCarro"),
-    ]).distinct(), "touched-cars")
-
-    def counted(groups: DataFrame, extracts: dict[str, DataFrame], name: str) -> DataFrame:
+    old_keys = facts.value_keys(before, facts.car_variants(first["cargas_carro"])).stored()
+    new_keys = facts.value_keys(after, facts.car_variants(both["cargas_carro"])).stored()
+    named = [added.select("sk_carro"), later["cargas_carro"].select("ID"), later["cargas_apolice"].select("Carro_CodCarro")]
+    if _has_null_members(new_keys) and not _has_null_members(old_keys):
+        # Claims on unknown cars only enter the fact once there is a null brand and a null model.
+        named.append(before.join(first["cargas_carro"], F.col("sk_carro") == F.col("ID"), "left_anti").select("sk_carro"))
+    touched = cut_lineage(reduce(DataFrame.union, named).distinct(), "touched-cars")
+
+    def counted(groups: DataFrame, extracts: dict[str, DataFrame], keys: facts.ValueDimensions, name: str) -> DataFrame:
         keyed = facts.keyed_claim_groups(
             groups.join(touched, "sk_carro", "left_semi"), extracts["cargas_carro"], extracts["cargas_apolice"], keys)
         return facts.claims_fact_rows(keyed, extracts["cargas_apolice"]).withColumnRenamed("qtde_sinistros", name)
 
-    old, new = counted(before, first, "qtde_anterior"), counted(after, both, "qtde_atual")
+    old, new = counted(before, first, old_keys, "qtde_anterior"), counted(after, both, new_keys, "qtde_atual")
     changed = old.unionByName(new, allowMissingColumns=True).groupBy(*facts.CLAIM_KEYS).agg(
         F.max("qtde_anterior").alias("qtde_anterior"), F.max("qtde_atual").alias("qtde_atual"))
     return changed.where(~F.col("qtde_anterior").eqNullSafe(F.col("qtde_atual"))).withColumn(
