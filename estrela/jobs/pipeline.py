@@ -121,7 +121,7 @@ def export_csv(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) ->
     frames = []
     for name, order in EXPORT_ORDER.items():
         table = tables[name].select(*COLUMNS[name])
-        path = os.path.join(out, name)
+        path = os.path.join(out, f"{name}.csv")
         csvio.export_csv(table, path, order)
         back = csvio.read_export(spark, path, table)
         same = _equal_as_text(table, back)

@@ -150,19 +150,43 @@ def infer_column_types(df: DataFrame, table: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str, order_by: list[str]) -> None:
-    """Write ``df`` as headed ``;``-separated UTF-8 text, in ``order_by`` order.
+    """Write ``df`` as one headed ``;``-separated UTF-8 file at ``path``, in ``order_by`` order.
 
-    The rows are range-partitioned on the order key, so the part files are
-    written in parallel and, taken in name order, hold the rows in key order.
-    Fields with ``;``, ``"`` or a line break are quoted with inner quotes
-    doubled; null is an empty field; dates are ISO; whitespace is kept.
+    The rows are range-partitioned on the order key, sorted and formatted in
+    parallel as part files beside ``path``; only finished bytes are then put
+    together behind the header line.  Fields with ``;``, ``"`` or a line break are
+    quoted with inner quotes doubled; null is an empty field; dates are ISO;
+    whitespace is kept.
     """
-    df.orderBy(*order_by).write.options(**EXPORT_OPTIONS).mode("errorifexists").csv(path)
+    parts = f"{path}.parts"
+    df.orderBy(*order_by).write.options(**{**EXPORT_OPTIONS, "header": "false"}).mode("errorifexists").csv(parts)
+    spark = df.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    folder, target = jvm.org.apache.hadoop.fs.Path(parts), jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(conf)
+    written = sorted((status.getPath() for status in files.listStatus(folder) if status.getPath().getName().startswith("part-")),
+                     key=lambda part: part.getName())
+    out = files.create(target, False)
+    try:
+        out.write(bytearray(EXPORT_OPTIONS["sep"].join(df.columns).encode() + b"\n"))
+        for part in written:
+            source = files.open(part)
+            try:
+                jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, 1 << 20, False)
+            finally:
+                source.close()
+    finally:
+        out.close()
+    files.delete(folder, True)
 
 
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read an exported table back with the column types of ``like``."""
-    return spark.read.options(**EXPORT_OPTIONS).schema(like.schema).csv(path)
+    """Read an exported table back with the column types of ``like``.
+
+    Only text can hold line breaks; a file without text columns is split between tasks.
+    """
+    has_text = any(kind == "string" for _, kind in like.dtypes)
+    return spark.read.options(**EXPORT_OPTIONS, multiLine=str(has_text).lower()).schema(like.schema).csv(path)
 
 
 # File name of each raw extract in a raw folder, and header spellings that
