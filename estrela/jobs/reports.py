@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from estrela.functions.dates import date_attributes, expiry_flag, with_parsed_date
 from estrela.functions.text import clean, clean_identity
-from estrela.jobs.warehouse_tables import AS_OF
+from estrela.jobs.warehouse_tables import AS_OF, LATER_AS_OF
 from estrela.operators.checks import require_rows, require_valid_dates
 from estrela.operators.joins import surrogate_lookup
 from estrela.plans import dimensions as dims
-from estrela.plans import cover, facts, marts, quality, refresh, reporting_delay
+from estrela.plans import cover, facts, history, marts, quality, refresh, reporting_delay
 from estrela.session import cut_lineage
 from estrela.sources.tables import (CARS, CLAIMS, CLIENTS, LATER, POLICIES, read_extract, read_extracts,
                                     read_later_extracts)
@@ -248,3 +248,28 @@ def claims_fact_delta(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of the claims fact that the next load adds, removes or counts anew."""
     kinds = (CARS, POLICIES, CLAIMS)
     return refresh.claims_fact_delta(read_extracts(spark, folder, kinds), read_later_extracts(spark, folder, kinds))
+
+
+def car_cover_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """The unbroken periods of cover of each car over both loads, and the gaps between them."""
+    return cover.car_cover_periods(
+        read_extract(spark, folder, POLICIES).unionByName(read_extract(spark, folder, LATER[POLICIES])))
+
+
+def claims_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims by year, city and brand with every subtotal."""
+    rows, x = _claims_fact_rows(spark, folder)
+    return marts.claims_cube(rows, x["dim_cidades"], dims.dim_brands(x[CARS], AS_OF, check=False))
+
+
+def unreported_claims_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims per year that have happened but are not reported yet, from the later load's delays."""
+    return reporting_delay.unreported_claims_estimate(
+        read_extract(spark, folder, CLAIMS), read_extract(spark, folder, LATER[CLAIMS]))
+
+
+def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each car and client over both loads, with its days."""
+    kinds = (CARS, CLIENTS)
+    return history.dimension_history(read_extracts(spark, folder, kinds), read_later_extracts(spark, folder, kinds),
+                                     AS_OF.date(), LATER_AS_OF.date())

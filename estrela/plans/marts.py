@@ -201,3 +201,23 @@ __all__ = [
     "top_cars_by_claims", "claims_by_client", "client_portfolio", "policies_ending_by_month",
     "expired_policies_by_month_end", "holder_changes", "exposure_by_year", "claim_frequency_by_year",
 ]
+
+
+def claims_cube(rows: DataFrame, cities: DataFrame, brands: DataFrame) -> DataFrame:
+    """Claims by year, city and brand with every subtotal.
+
+    ``todos_anos``, ``todas_cidades`` and ``todas_marcas`` tell a row that sums over
+    all values from the null member.  ``carros`` counts distinct cars, so
+    subtotals can be less than the sum of their parts.  Fact rows are added up
+    per car first, so only those sums are multiplied by the eight groupings.
+    """
+    keys = ["ano", "sk_cidade", "sk_carro_marca"]
+    per_car = rows.groupBy(F.floor(F.col("sk_data") / 10000).cast("int").alias("ano"), *keys[1:], "sk_carro").agg(
+        F.sum("qtde_sinistros").alias("qtde"), F.count(F.lit(1)).alias("linhas"))
+    flags = [(F.grouping(key) == 1).alias(flag) for key, flag in zip(keys, ("todos_anos", "todas_cidades", "todas_marcas"))]
+    cube = per_car.cube(*keys).agg(*flags, F.sum("qtde").alias("qtde_sinistros"), F.sum("linhas").alias("linhas_fato"),
+                                   F.count_distinct("sk_carro").alias("carros"))
+    named = cube.join(cities.select("cidade", F.col("id_cidade").alias("sk_cidade")), "sk_cidade", "left").join(
+        brands.select("marca", F.col("id_carro_marca").alias("sk_carro_marca")), "sk_carro_marca", "left")
+    return named.select("todos_anos", "todas_cidades", "todas_marcas", "ano", "cidade", "marca",
+                        "qtde_sinistros", "linhas_fato", "carros")

@@ -46,3 +46,33 @@ def late_claim_reports(claims: DataFrame) -> DataFrame:
     years = F.year("referencia") - F.year("data") - (day_of_year("referencia") < day_of_year("data")).cast("int")
     return rows.groupBy(F.year("data").alias("ano"), years.cast("int").alias("anos_atraso")).agg(
         F.count(F.lit(1)).alias("sinistros"))
+
+
+def _dated_claims(claims: DataFrame, name: str) -> DataFrame:
+    """``_ord`` and ``data`` of every claim; records extracted twice count once, at their first position."""
+    claims = require_valid_dates(claims, ["DataSinistro"], name)
+    same = [column for column in claims.columns if column != "_ord"]
+    return with_parsed_date(claims.groupBy(*same).agg(F.min("_ord").alias("_ord")), "DataSinistro", "data").select("_ord", "data")
+
+
+def unreported_claims_estimate(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    """Known claims per year, and how many there will be once the late ones are reported.
+
+    The delays in the ``latest`` load, which stands in the order of filing, tell
+    which share F(x) of all claims is known x days after they happened.  So a
+    claim that is x days old today stands for 1 / F(x) claims.  Today is the
+    latest load's newest claim date.  An invalid date stops the job.
+    """
+    new = cut_lineage(_dated_claims(latest, "latest claims"), "claims")
+    delays = with_newest_before(new, "data", "_ord", "newest").groupBy(F.date_diff("newest", "data").alias("days")).agg(
+        F.count(F.lit(1)).alias("reported"))
+    today = F.lit(new.agg(F.max("data")).first()[0])
+    known = _dated_claims(earlier, "earlier claims").unionByName(new).groupBy("data").agg(F.count(F.lit(1)).alias("known"))
+    ages = known.select(
+        F.greatest(F.date_diff(today, "data"), F.lit(0)).alias("days"), F.year("data").alias("ano"), "known")
+    # Both tables have a row a day at most, so the windows without a partition stay small.
+    until, whole = Window.orderBy("days"), Window.partitionBy()
+    share = F.sum(F.coalesce("reported", F.lit(0))).over(until) / F.sum(F.coalesce("reported", F.lit(0))).over(whole)
+    rows = cut_lineage(ages.unionByName(delays, allowMissingColumns=True), "ages").withColumn("share", share).where("known is not null")
+    return rows.groupBy("ano").agg(F.sum("known").alias("conhecidos"), F.sum(F.col("known") / F.col("share")).alias(
+        "total_estimado")).withColumn("a_comunicar", F.col("total_estimado") - F.col("conhecidos"))

@@ -1,9 +1,18 @@
 """Query names and the jobs that compute them, for the comparison tests."""
 
+from pyspark.sql import functions as F
+
 from estrela.jobs import pipeline as pl
 from estrela.jobs import reports as rp
 from estrela.jobs import warehouse_tables as wt
 
+
+
+def rounded(df):
+    """Floating-point columns to four places, as sums depend on the order of their rows."""
+    return df.select(*[F.round(name, 4).alias(name) if kind == "double" else name for name, kind in df.dtypes])
+
+
 JOBS = {
     "dim_cars": wt.dim_cars,
     "dim_brands": wt.dim_brands,
@@ -47,6 +56,9 @@ JOBS = {
     "cars_without_policy": rp.cars_without_policy,
     "claim_fanout": rp.claim_fanout,
     "claim_cover": rp.claim_cover,
+    "car_cover_periods": rp.car_cover_periods,
+    "claims_cube": rp.claims_cube,
+    "unreported_claims_estimate": lambda spark, folder: rounded(rp.unreported_claims_estimate(spark, folder)),
     "fact_key_orphans": rp.fact_key_orphans,
     "build_warehouse": pl.build_warehouse,
     "publish_table_set": pl.publish_table_set,
