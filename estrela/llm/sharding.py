@@ -4,14 +4,14 @@ Rows get a key: a hash of their text, then of the row itself, so equal texts
 stand next to each other.  A sample of keys, drawn in proportion to size, gives
 boundaries that cut the key space into many ranges of similar size.  Boundaries
 first fall between groups of equal texts; a range that still holds too much is
-subdivided by further samples, then also within a group.  The ranges are dealt
-to the shards, the largest first, and rows are numbered within their range.
+subdivided by further samples, then also within a group, which spreads the
+numbering of its rows.  The ranges are dealt to the shards, the largest first;
+those that share a group go to one shard, unless it is larger than a shard.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -90,25 +90,42 @@ def choose_ranges(rows: DataFrame, shards: int) -> tuple[np.ndarray, pd.DataFram
         wanted = [int(part) for part in overfull["part"]]
         keys, weights = sample(weighed.where(_in_range(cuts).isin(wanted)))
         # The last key of a range as a cut always splits it, whatever the sample holds.
-        cuts = np.unique(np.concatenate([cuts, _quantiles(keys, weights, step), overfull["last"].to_numpy(np.int64)]))
+        within = np.concatenate([_quantiles(keys, weights, step), overfull["last"].to_numpy(np.int64)])
+        groups = within >> _ROW_BITS << _ROW_BITS
+        cuts = np.unique(np.concatenate([cuts, within, groups, groups + (1 << _ROW_BITS)]))  # no other group shares the ranges
 
 
-def deal_ranges(sizes: Iterator[tuple[int, int, int]], shards: int) -> list[tuple[int, int, int]]:
-    """(part, shard, rows before it in the shard) for (bytes, part, rows), largest first."""
+def whole_groups(measured: pd.DataFrame, cuts: np.ndarray, share: float) -> list[pd.DataFrame]:
+    """The ranges in lots that belong in one shard: those that a cut within a group of equal texts has parted.
+
+    A lot larger than a shard's due ``share`` can't stay whole; each of its ranges is a lot.
+    """
+    measured = measured.sort_values("part")
+    parts = measured["part"].to_numpy(int)
+    parted = np.zeros(len(cuts) + 1, np.int64)
+    parted[1:] = np.cumsum(cuts & (1 << _ROW_BITS) - 1 == 0)  # a cut between groups begins another lot
+    lots = [lot for _, lot in measured.groupby(parted[parts])]
+    return [part for lot in lots for part in (
+        [lot] if lot["bytes"].sum() <= share else [lot.iloc[i:i + 1] for i in range(len(lot))])]
+
+
+def deal_ranges(lots: list[pd.DataFrame], shards: int) -> list[tuple[int, int, int]]:
+    """(part, shard, rows before it in the shard) for every range, the largest lot first."""
     filled = [(0, shard, 0) for shard in range(shards)]
     dealt = []
-    for size, part, rows in sorted(sizes, reverse=True):
+    for lot in sorted(lots, key=lambda lot: (-int(lot["bytes"].sum()), -int(lot["part"].iloc[0]))):
         held, shard, before = heapq.heappop(filled)
-        dealt.append((part, shard, before))
-        heapq.heappush(filled, (held + size, shard, before + rows))
+        for part, rows in zip(lot["part"].astype(int).tolist(), lot["rows"].astype(int).tolist()):
+            dealt.append((part, shard, before))
+            before += rows
+        heapq.heappush(filled, (held + int(lot["bytes"].sum()), shard, before))
     return dealt
 
 
 def number_rows(rows: DataFrame, shards: int) -> DataFrame:
     """``rows`` of ``keyed_rows`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard)."""
     cuts, measured = choose_ranges(rows, shards)
-    dealt = deal_ranges(zip(measured["bytes"].astype(int).tolist(), measured["part"].astype(int).tolist(),
-                            measured["rows"].astype(int).tolist()), shards)
+    dealt = deal_ranges(whole_groups(measured, cuts, measured["bytes"].sum() / shards), shards)
     places = rows.sparkSession.createDataFrame(dealt, "part int, shard int, before long")
     numbered = rows.withColumn("part", _in_range(cuts)).withColumn(
         "place", F.row_number().over(Window.partitionBy("part").orderBy("key")))
@@ -120,7 +137,7 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text_c
     """``id_col``, ``size``, ``text_crc32``, ``shard`` and ``slot`` for every row of ``docs``.
 
     Every row is placed, repeated rows and null ids included.  Shards are nearly
-    equal in bytes; equal texts share a shard unless they fill more than a range.
+    equal in bytes; equal texts share a shard unless they fill more than one.
     """
     return number_rows(keyed_rows(with_library(docs), id_col, text_col), shards).drop("key")
 
