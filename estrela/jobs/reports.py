@@ -17,7 +17,7 @@ from estrela.jobs.warehouse_tables import AS_OF, LATER_AS_OF
 from estrela.operators.checks import require_rows, require_valid_dates
 from estrela.operators.joins import surrogate_lookup
 from estrela.plans import dimensions as dims
-from estrela.plans import cover, facts, history, marts, quality, refresh, reporting_delay
+from estrela.plans import cover, facts, history, holders, marts, quality, refresh, reporting_delay
 from estrela.session import cut_lineage
 from estrela.sources.tables import (CARS, CLAIMS, CLIENTS, LATER, POLICIES, read_extract, read_extracts,
                                     read_later_extracts)
@@ -26,6 +26,9 @@ from estrela.sources.tables import (CARS, CLAIMS, CLIENTS, LATER, POLICIES, read
 REPLAY_FIRST = dt.date(2014, 1, 31)
 REPLAY_LAST = dt.date(2022, 5, 31)
 
+# The months for which policyholders are counted.
+HOLDERS_FIRST, HOLDERS_LAST = dt.date(2014, 1, 1), dt.date(2022, 5, 1)
+
 
 def _claims_fact_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Unnumbered claims fact rows, the extracts, and the city dimension.
@@ -273,3 +276,8 @@ def dimension_history(spark: SparkSession, folder: str) -> DataFrame:
     kinds = (CARS, CLIENTS)
     return history.dimension_history(read_extracts(spark, folder, kinds), read_later_extracts(spark, folder, kinds),
                                      AS_OF.date(), LATER_AS_OF.date())
+
+
+def holders_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct policyholders of every period of months, estimated from monthly summaries."""
+    return holders.holders_by_period(read_extract(spark, folder, POLICIES), HOLDERS_FIRST, HOLDERS_LAST)
