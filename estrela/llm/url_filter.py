@@ -3,9 +3,14 @@
 Site rules allow or block a host with its subdomains below a path; the longest
 rule that fits decides.  Where none fits, the words of the URL do: an
 Aho-Corasick automaton finds the vocabulary's terms in one pass, a match counts
-if no letter or digit adjoins it, and the URL is blocked when the weights of
-its distinct terms reach the limit.  A strict term reaches it alone, soft terms
-only together.
+if it stands as a word, and the URL is blocked when the weights of its distinct
+terms reach the limit.  A strict term reaches it alone, soft terms only
+together.  One companion word, such as "free", can stand for a second soft
+term, and every harmless word, such as "education", takes one away.
+
+Host names are often words written together.  There a term also counts inside
+a run of letters that vocabulary words fill completely, so "onlinepoker" holds
+"poker", but "essex" doesn't hold "sex".
 """
 
 from __future__ import annotations
@@ -19,16 +24,35 @@ from pyspark.sql import DataFrame
 from estrela.llm.rows import with_library
 
 LIMIT = 2
-# Terms that mark adult and gambling sites by themselves.
+# All words below also count with a final "s".
+# Terms that mark adult, gambling and pharmacy spam sites by themselves.
 STRICT_TERMS = (
-    "porn", "porno", "pornstar", "xxx", "hentai", "milf", "camgirl", "camgirls", "sexcam", "sexcams",
-    "blowjob", "bdsm", "escorts", "onlinecasino", "casinobonus", "sportsbook",
+    "porn", "porno", "pornstar", "xxx", "hentai", "milf", "camgirl", "sexcam", "sexchat", "blowjob", "handjob", "bdsm",
+    "gangbang", "creampie", "cumshot", "upskirt", "bukkake", "femdom", "shemale", "callgirl", "fuck",
+    "bigtits", "onlinecasino", "casinobonus", "sportsbook", "freespin", "viagra", "cialis", "levitra", "kamagra",
 )
 # Terms that also stand in harmless URLs.
 SOFT_TERMS = (
-    "adult", "sex", "sexy", "nude", "naked", "erotic", "escort", "fetish", "webcam", "hot", "girls",
-    "casino", "poker", "bet", "betting", "slots", "jackpot", "roulette", "bonus", "viagra", "pills",
+    "adult", "sex", "sexy", "nude", "naked", "nudity", "erotic", "erotica", "escort", "fetish", "webcam", "lingerie", "stripper",
+    "striptease", "swinger", "hookup", "topless", "busty", "horny", "slut", "tits", "boobs", "pussy", "anal", "lesbian", "orgy",
+    "casino", "poker", "bet", "betting", "gambling", "gamble", "slot", "jackpot", "roulette", "blackjack", "baccarat", "bingo",
+    "lottery", "lotto", "wager", "bookmaker", "bookie", "bonus", "pill", "pharmacy", "drugstore", "steroid", "tramadol", "xanax",
+    "prescription", "payday", "loan", "replica", "backlink", "weightloss",
 )
+# Words that go with soft terms on such sites and say nothing by themselves.
+COMPANIONS = (
+    "free", "online", "cheap", "best", "hot", "live", "girl", "teen", "video", "movie", "tube", "cam", "chat", "dating", "win",
+    "winner", "lucky", "royal", "vip", "vegas", "bonus", "deal", "buy", "discount", "order", "generic", "instant", "fast", "cash",
+    "money", "real", "play", "top", "toy", "club", "hub",
+)
+# Words of URLs that speak about a subject and don't sell it.
+HARMLESS_TERMS = (
+    "education", "health", "school", "learning", "university", "college", "news", "history", "museum", "research", "study", "law",
+    "policy", "prevention", "addiction", "recovery", "therapy", "support", "charity", "church", "science", "biology", "equality",
+    "gender", "student", "hospital", "clinic", "literacy", "safety", "wiki", "dictionary",
+)
+# Further words that host names are joined from.
+JOINING_WORDS = ("my", "the", "your", "all", "go", "get", "world", "site", "web", "net", "zone", "city", "star", "for", "and", "now", "shop", "store")
 
 _LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -45,17 +69,21 @@ def split_url(url: str | None) -> tuple[str, str]:
 class UrlFilter:
     """Judges URLs; ``rules`` are (verdict, host, path), ``weights`` maps terms to weights."""
 
-    def __init__(self, rules: Iterable[tuple[str, str, str]], weights: dict[str, int], limit: int = LIMIT) -> None:
-        self._limit = limit
+    def __init__(self, rules: Iterable[tuple[str, str, str]], weights: dict[str, int], limit: int = LIMIT,
+                 companions: Iterable[str] = COMPANIONS, harmless: Iterable[str] = HARMLESS_TERMS) -> None:
+        self._limit, self._weights = limit, weights
+        self._companions, self._harmless = set(companions) - weights.keys(), set(harmless) - weights.keys()
         self._rules: dict[str, list[tuple[str, str]]] = {}
         for verdict, host, path in rules:
             self._rules.setdefault(host, []).append((path, verdict))
         self._labels = max((host.count(".") + 1 for host in self._rules), default=1)
-        self._terms = ahocorasick.Automaton()
-        for term, weight in weights.items():
-            self._terms.add_word(term, (term, weight))
-        if weights:
-            self._terms.make_automaton()
+        words = {*weights, *self._companions, *self._harmless, *JOINING_WORDS}
+        self._words = ahocorasick.Automaton()
+        for word in words:
+            self._words.add_word(word, (len(word), word))
+            if word + "s" not in words:
+                self._words.add_word(word + "s", (len(word) + 1, word))
+        self._words.make_automaton()
 
     def rule(self, host: str, path: str) -> tuple[str, str] | None:
         """The longest rule that fits, as its text and verdict."""
@@ -65,25 +93,49 @@ class UrlFilter:
                 for start, verdict in self._rules.get(suffix, ()) if path.startswith(start)]
         return max(fits, key=lambda rule: len(rule[0]), default=None)
 
-    def terms(self, url: str) -> dict[str, int]:
-        """The distinct vocabulary terms that stand in ``url`` as words, with their weights."""
+    def _in_host(self, host: str) -> Iterator[str]:
+        """Vocabulary words in runs of letters that such words fill completely."""
+        def inside(at: int) -> bool:
+            return 0 < at < len(host) and host[at - 1].isalpha() and host[at].isalpha()
+
+        reached, ends = [], set()
+        for last, (length, word) in self._words.iter(host):
+            start = last + 1 - length
+            if start in ends or not inside(start):
+                reached.append((start, last + 1, word))
+                ends.add(last + 1)
+        starts = set()
+        for start, end, word in reversed(reached):
+            if end in starts or not inside(end):
+                starts.add(start)
+                yield word
+
+    def _in_rest(self, text: str) -> Iterator[str]:
+        """Vocabulary words that no letter or digit adjoins."""
+        for last, (length, word) in self._words.iter(text):
+            start = last + 1 - length
+            if not text[max(0, start - 1):start].isalnum() and not text[last + 1:last + 2].isalnum():
+                yield word
+
+    def words(self, url: str) -> set[str]:
+        """The distinct vocabulary words of ``url``, without a plural's "s"."""
         text = url.translate(_LOWER)
-        found = {}
-        for end, (term, weight) in self._terms.iter(text) if self._terms else ():
-            start = end + 1 - len(term)
-            before, after = text[max(0, start - 1):start], text[end + 1:end + 2]
-            if not before.isalnum() and not after.isalnum():
-                found[term] = weight
-        return found
+        host = split_url(text)[0]
+        at = text.find("://") + 3 if host else 0
+        return {*self._in_host(host), *self._in_rest(text[at + len(host):])}
 
     def judge(self, url: str | None) -> tuple[str, str, str | None, str, list[str]]:
         """Host, path, rule, verdict and the terms found, which matter where no rule fits."""
         host, path = split_url(url)
         rule = self.rule(host, path)
-        terms = self.terms(url or "")
+        words = self.words(url or "")
+        terms = sorted(words & self._weights.keys())
         if rule:
-            return host, path, *rule, sorted(terms)
-        return host, path, None, "block" if sum(terms.values()) >= self._limit else "allow", sorted(terms)
+            return host, path, *rule, terms
+        weights = [self._weights[term] for term in terms]
+        together = sum(weights) + (not words.isdisjoint(self._companions)) - len(words & self._harmless)
+        blocked = bool(terms) and max(*weights, together) >= self._limit
+        return host, path, None, "block" if blocked else "allow", terms
 
 
 def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]],

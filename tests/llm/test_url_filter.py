@@ -1,5 +1,8 @@
 """Site rules and the weighted vocabulary, row by row."""
 
+import random
+import re
+
 import pytest
 
 from estrela.llm import url_filter
@@ -38,3 +41,51 @@ def test_rows(spark):
     assert sorted((r["page_id"] or 0, r["host"], r["verdict"]) for r in got.collect()) == [
         (0, "", "allow"), (1, "a.com", "allow"), (1, "a.com", "allow")]
     assert url_filter.judge_urls(spark.createDataFrame([], "page_id long, url string"), [], [], []).count() == 0
+
+
+@pytest.mark.parametrize("host, terms", [
+    ("essex.ac.uk", []), ("sussexcams.org", []), ("alphabet.com", []), ("therapist.org", []), ("onlinepokers.org", ["poker"]),
+    ("24bets.org", ["bet"]), ("my-casino.hub.org", ["casino"]), ("pokerface.org", []), ("freesexchat.org", ["sex", "sexchat"])])
+def test_terms_inside_joined_host_names(host, terms):
+    assert url_filter.UrlFilter([], dict.fromkeys(url_filter.SOFT_TERMS, 1) | {"sexchat": 2}).judge(f"http://{host}/")[4] == terms
+
+
+def plain_host_words(host, words):
+    """Words on any complete split of a run of letters, by trying all splits."""
+    def splits(run):
+        return [[]] if not run else [[word, *rest] for word in words for form in (word, word + "s") if run.startswith(form)
+                                     for rest in splits(run[len(form):])]
+    return {word for run in re.findall("[a-z]+", host) for split in splits(run) for word in split}
+
+
+def test_host_words_equal_all_splits():
+    rng = random.Random(4)
+    words = ["ab", "abc", "cd", "d", "bca", "a"]
+    judge = url_filter.UrlFilter([], dict.fromkeys(words, 1), companions=(), harmless=())
+    for _ in range(3_000):
+        host = "".join(rng.choices("abcds-1.", k=rng.randrange(1, 10)))
+        assert set(judge.judge(f"x://{host}")[4]) == plain_host_words(host, words), host
+
+
+# Names of the kinds of site that the vocabulary is for, and harmless ones that look alike.  None served to choose its terms.
+UNWANTED = """xxxtube.example bestpornvideos.example freehentai.example hotmilfs.example nudegirls.example adult-dating.example
+live-sex-cams.example escorts-online.example teen-porn-hub.example sexymovies.example eroticvideos.example camgirls.example
+sexdating.example bdsmclub.example vipescorts.example nakedteens.example lesbianvideos.example luckycasino.example
+bestonlinecasino.example playpoker.example livebetting.example vegas-slots.example royalroulette.example bingocash.example
+freeblackjack.example sportsbook-bonus.example bet-win.example topbookmakers.example jackpotcity.example lotterywinners.example
+buyviagra.example cheapcialis.example discount-pharmacy.example genericpills.example order-tramadol.example buysteroids.example
+instantloans.example fastpaydayloan.example cheap-replicas.example buybacklinks.example""".split()
+HARMLESS = """essex.example middlesex-council.example sexual-health.example sex-education.example adulteducation.example
+adult-learning.example girls-school.example hotel-girona.example women-in-science.example gambling-addiction-help.example
+therapists.example expertsexchange.example penisland.example tibet-travel.example alphabet.example betterhomes.example
+diabetes.example elizabeth-museum.example analytics.example canal-boats.example cocktails.example dickens-society.example
+scunthorpe.example peacock-garden.example pharmacy-college.example student-loans.example loanwords.example timeslots.example
+free-online-videos.example best-deals.example hot-chocolate.example livechat.example girlsfootball.example toyshop.example
+sextant-sailing.example hospital-pharmacy.example lesbian-history.example webcam-weather.example nude-paintings-museum.example
+swingers-jazz.example""".split()
+
+
+def test_held_out_hosts():
+    judge = url_filter.UrlFilter([], dict.fromkeys(url_filter.SOFT_TERMS, 1) | dict.fromkeys(url_filter.STRICT_TERMS, 2)).judge
+    blocked = [{host for host in hosts if judge(f"https://www.{host}/")[3] == "block"} for hosts in (UNWANTED, HARMLESS)]
+    assert len(blocked[0]) >= 0.9 * len(UNWANTED) and len(blocked[1]) <= 0.05 * len(HARMLESS)
