@@ -33,6 +33,7 @@ MIN_DOCUMENTS = 3  # in which a term must stand with an entity to count as evide
 LEVEL_BASE = 32  # entities are grouped by powers of it, in documents, to leave out terms too frequent for them
 _PAIRS_HELD = 1 << 19
 _TEXTS_HASHED = 1024  # whose terms are hashed together
+TERMS_SENT = 1 << 22  # disclosing terms that are sent to every task; more of them are joined
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -272,15 +273,17 @@ def scan_texts(docs: DataFrame, wanted: Broadcast | None, id_col: str = "doc_id"
               "terms array<struct<term: long, places: array<struct<start: int, end: int>>>>")
 
 
-def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                       disclosing: DataFrame | None = None) -> DataFrame:
     """Personal data in every whole text, one row per row of ``docs``.
 
     Returns ``id_col``, ``text_hash``, ``spans`` (start, end and kind, one of
     ``KINDS``) and ``more``, the spans of terms to be ``generalised`` or
     ``removed`` because they give personal data of any text away.  Offsets count
     code points, ends are exclusive.  Null and empty texts have none.
+    ``disclosing`` holds the ``disclosing_terms`` of ``docs``, if they are known already.
     """
-    disclosing = disclosing_terms(docs, text_col)
+    disclosing = disclosing_terms(docs, text_col) if disclosing is None else disclosing
     wanted = None if disclosing.isEmpty() else term_filter(disclosing)
     scanned = scan_texts(docs, wanted, id_col, text_col)
     none = F.array().cast(scanned.schema["spans"].dataType)
@@ -316,28 +319,67 @@ def redact(text: str, more: list[Span] = ()) -> str:
     return text
 
 
+def _disclosing_spans(texts: list[str | None], terms: np.ndarray, removed: np.ndarray) -> Iterator[list[Span]]:
+    """For each text, the places of the disclosing ``terms`` (sorted hashes) outside its personal data."""
+    for low in range(0, len(texts), _TEXTS_HASHED):
+        part = texts[low:low + _TEXTS_HASHED]
+        own = [set(terms_of(text)) for text in part]
+        distinct = list(set().union(*own))
+        hashes = hash_terms(distinct)
+        at = np.minimum(np.searchsorted(terms, hashes), len(terms) - 1)
+        kinds = {distinct[i]: "removed" if removed[at[i]] else "generalised" for i in np.flatnonzero(terms[at] == hashes)}
+        by_text = {term.decode("utf-8", "surrogatepass"): kind for term, kind in kinds.items()}
+        for text, some in zip(part, own):
+            yield [] if kinds.keys().isdisjoint(some) else [
+                (start, end, by_text[term]) for term, start, end in terms_outside(text, find_spans(text)) if term in by_text]
+
+
 def redact_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      length_col: str = "n_chars") -> DataFrame:
     """``docs`` with every text as ``redact`` leaves it; all other columns stay.
 
     ``length_col``, if there is one, gets the new length of the texts that
-    changed.  Null texts stay null.
+    changed.  Null texts stay null.  Up to ``TERMS_SENT`` disclosing terms go to
+    the texts, which then aren't shuffled; beyond that, texts that hold any are
+    joined with their places.
     """
+    disclosing = disclosing_terms(docs, text_col)
+    few = disclosing.limit(TERMS_SENT + 1).count() <= TERMS_SENT
+    rows = _redacted_in_place(docs, disclosing, text_col) if few else _redacted_by_join(docs, disclosing, id_col, text_col)
+    row = F.col("row").withField(text_col, F.col("new"))
+    if length_col in docs.columns:
+        same = F.col("row").getField(text_col).eqNullSafe(F.col("new"))
+        length = F.when(same, F.col("row").getField(length_col)).otherwise(F.char_length("new"))
+        row = row.withField(length_col, length.cast(docs.schema[length_col].dataType))
+    return rows.select(row.alias("row")).select("row.*")
+
+
+def _redacted_in_place(docs: DataFrame, disclosing: DataFrame, text_col: str) -> DataFrame:
+    """Each row of ``docs`` as ``row`` with its text's redacted form ``new``."""
+    known = disclosing.select("term", (F.col("action") == "removed").alias("removed")).toArrow().sort_by("term")
+    sent = docs.sparkSession.sparkContext.broadcast((known["term"].to_numpy(), known["removed"].to_numpy()))
+
+    def redacted(texts: pd.Series) -> pd.Series:
+        terms, removed = sent.value
+        texts = texts.tolist()
+        more = _disclosing_spans(texts, terms, removed) if len(terms) else ([] for _ in texts)
+        return pd.Series([text if text is None else redact(text, spans) for text, spans in zip(texts, more)], dtype=object)
+
+    rows = with_library(docs.select(F.struct("*").alias("row")))
+    return rows.withColumn("new", F.pandas_udf(redacted, "string")(F.col("row").getField(text_col)))
+
+
+def _redacted_by_join(docs: DataFrame, disclosing: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The same rows; texts that hold disclosing terms are joined with the places of these."""
     def redacted(texts: pd.Series, more: pd.Series) -> pd.Series:
         return pd.Series([
             text if text is None else redact(text, [(s["start"], s["end"], s["kind"]) for s in spans])
             for text, spans in zip(texts, more)], dtype=object)
 
-    found = find_personal_data(docs, id_col, text_col)
+    found = find_personal_data(docs, id_col, text_col, disclosing)
     more = cut_lineage(found.where("size(more) > 0").select(
         row_key(id_col, "text_hash").alias("row_key"), "more").dropDuplicates(["row_key"]), "more")
-    old = F.col("row").getField(text_col)
     plain, marked = named_rows(keyed_rows(docs, id_col, text_col), more)
     none = F.array().cast(more.schema["more"].dataType)
-    rows = plain.withColumn("more", none).unionByName(marked.join(more, "row_key", "left")).select(
-        "row", F.pandas_udf(redacted, "string")(old, F.coalesce("more", none)).alias("new"))
-    row = F.col("row").withField(text_col, F.col("new"))
-    if length_col in docs.columns:
-        length = F.when(old.eqNullSafe(F.col("new")), F.col("row").getField(length_col)).otherwise(F.char_length("new"))
-        row = row.withField(length_col, length.cast(docs.schema[length_col].dataType))
-    return rows.select(row.alias("row")).select("row.*")
+    return plain.withColumn("more", none).unionByName(marked.join(more, "row_key", "left")).select(
+        "row", F.pandas_udf(redacted, "string")(F.col("row").getField(text_col), F.coalesce("more", none)).alias("new"))

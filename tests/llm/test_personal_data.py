@@ -90,6 +90,15 @@ def test_terms_far_from_the_entity_are_marked_in_every_text(spark):
     assert pd.redact_documents(docs).where("text like '%Zorblax%'").count() == 0
 
 
+def test_joined_terms_redact_alike(spark, monkeypatch):
+    """More disclosing terms than are sent to every task are joined with the texts instead."""
+    rows = made_up_documents() + [(None, None, "x"), (5, "", "x"), (3, made_up_documents()[3][1], "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, more string")
+    sent = sorted(map(str, pd.redact_documents(docs).collect()))
+    monkeypatch.setattr(pd, "TERMS_SENT", 0)
+    assert sorted(map(str, pd.redact_documents(docs).collect())) == sent
+
+
 def test_odd_rows(spark):
     rows = [(None, None, 5, "r"), (1, "", 0, "r"), (1, "", 0, "r"), (2, "to x@y.zz", 9, "r")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int, row string")
