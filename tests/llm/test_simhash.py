@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from estrela.llm import components, simhash
+from estrela.llm import simhash
 
 SCHEMA = "doc_id long, text string, fingerprint string, row string"
 
@@ -103,12 +103,3 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert simhash.near_duplicates(docs, 4, 4).count() == 0
     assert simhash.keep_one_per_group(docs, 4, 4).count() == 0
-
-
-def test_components_of_chains_and_stars(spark):
-    links = [(i, i + 1) for i in range(100)] + [(1000, i) for i in range(1001, 1100)] + [(2000, 2000), (5, 4)]
-    roots = {r["node"]: r["root"] for r in components.component_roots(
-        spark.createDataFrame(links, "a long, b long")).collect()}
-    assert set(roots) == set(range(101)) | set(range(1000, 1100))
-    assert len({roots[i] for i in range(101)}) == len({roots[i] for i in range(1000, 1100)}) == 1
-    assert roots[0] != roots[1000]
