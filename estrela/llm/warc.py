@@ -12,9 +12,11 @@ carries it as a response, the others are revisits that refer to it.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import json
+import re
 import struct
 import uuid
 import zipfile
@@ -38,6 +40,7 @@ _PAGE = "urn:x-page:"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _DATE = "1970-01-01T00:00:00Z"  # the pages carry no capture time
 
+_QUOTED_URL = "X-Quoted-Target-URI"  # for URLs that a header line can't hold as they are
 RECORD_SCHEMA = ("page_id long, url string, record_type string, refers_to long, payload binary, "
                  "payload_bytes long, payload_digest string")
 
@@ -52,7 +55,8 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
         "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response",
         "Content-Length": str(len(block))}
     if url is not None:
-        headers["WARC-Target-URI"] = json.dumps(url)[1:-1]  # keeps line breaks out of the header
+        plain = url.isascii() and url.isprintable() and " " not in url and url != ""
+        headers |= {"WARC-Target-URI": url} if plain else {_QUOTED_URL: json.dumps(url)}
     if refers_to is not None:
         headers |= {"WARC-Refers-To": f"<{_PAGE}{refers_to}>", "WARC-Profile": _REVISIT}
     head = "".join(f"{key}: {value}\r\n" for key, value in headers.items())
@@ -60,25 +64,44 @@ def warc_record(page_id: int | None, url: str | None, payload: bytes, digest: st
 
 
 def _headers(block: bytes) -> tuple[dict[str, str], bytes]:
+    """Header fields by lower-case name, folded lines joined, and what follows them."""
     head, _, rest = block.partition(b"\r\n\r\n")
-    lines = head.decode().split("\r\n")[1:]
-    return dict(line.split(": ", 1) for line in lines), rest
+    lines = re.sub(r"\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    fields = (line.partition(":") for line in lines)
+    return {name.strip().lower(): value.strip() for name, _, value in fields}, rest
+
+
+def _page_number(name: str | None) -> int | None:
+    """The page id in a record's name; None for names that other writers gave."""
+    number = (name or "").strip("<>").removeprefix(_PAGE)
+    return int(number) if re.fullmatch("-?[0-9]+", number) else None
+
+
+def _sha1(digest: str | None) -> str | None:
+    """A SHA-1 header field in lower-case hex; many writers give it in base 32."""
+    kind, _, value = (digest or "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return base64.b32decode(value.upper()).hex() if len(value) == 32 else value.lower()
 
 
 def parse_record(record: bytes) -> dict:
-    """A record's fields, as in ``RECORD_SCHEMA``; a revisit has no payload but its size and digest."""
+    """A record's fields, as in ``RECORD_SCHEMA``.
+
+    A revisit has no payload but its size and digest, as far as they are
+    given.  The payload of a record without an HTTP message is its whole block.
+    """
     headers, block = _headers(record)
-    http, payload = _headers(block[:int(headers["Content-Length"])])
-    own, other = (headers.get(name, "")[1:-1] for name in ("WARC-Record-ID", "WARC-Refers-To"))
-    url = headers.get("WARC-Target-URI")
-    revisit = headers["WARC-Type"] == "revisit"
+    block = block[:int(headers["content-length"])]
+    http, payload = _headers(block) if block.startswith(b"HTTP/") else ({}, block)
+    url = json.loads(headers[_QUOTED_URL.lower()]) if _QUOTED_URL.lower() in headers else headers.get("warc-target-uri")
+    revisit = headers["warc-type"] == "revisit"
+    length = http.get("content-length")
     return {
-        "page_id": int(own.removeprefix(_PAGE)) if own.startswith(_PAGE) else None,
-        "url": None if url is None else json.loads(f'"{url}"'), "record_type": headers["WARC-Type"],
-        "refers_to": int(other.removeprefix(_PAGE)) if other else None, "payload": None if revisit else payload,
-        "payload_bytes": int(http["Content-Length"]) if revisit else len(payload),
-        "payload_digest": headers["WARC-Payload-Digest"].removeprefix("sha1:") if revisit
-        else hashlib.sha1(payload).hexdigest()}
+        "page_id": _page_number(headers.get("warc-record-id")), "url": url, "record_type": headers["warc-type"],
+        "refers_to": _page_number(headers.get("warc-refers-to")), "payload": None if revisit else payload,
+        "payload_bytes": len(payload) if not revisit else None if length is None else int(length),
+        "payload_digest": _sha1(headers.get("warc-payload-digest")) if revisit else hashlib.sha1(payload).hexdigest()}
 
 
 class PackageWriter:
@@ -153,23 +176,43 @@ def _zip64_values(extra: bytes, values: list[int]) -> list[int]:
     return values
 
 
+def _index_entries(file: BinaryIO, members: dict[str, tuple[int, int]]) -> list[tuple[str, int, int]]:
+    """Archive member, offset and length of every record that the indexes name, in the order in which they are stored.
+
+    An index has a JSON object a line, after a key and a time in CDXJ files, and
+    may be compressed.  An entry without a file name belongs to the only archive.
+    """
+    archives = [name for name in members if name.startswith("archive/")]
+    entries = set()
+    for name, place in members.items():
+        if name.startswith("indexes/") and name.removesuffix(".gz").endswith((".jsonl", ".cdx", ".cdxj")):
+            data = _read(file, *place)
+            for line in (gzip.decompress(data) if name.endswith(".gz") else data).splitlines():
+                entry = json.loads(line[line.find(b"{"):]) if b"{" in line else {}
+                if "offset" in entry:
+                    archive = f"archive/{entry['filename'].removeprefix('archive/')}" if "filename" in entry else archives[0]
+                    entries.add((archive, int(entry["offset"]), int(entry["length"])))
+    return sorted(entries)
+
+
 def read_package(file: BinaryIO, size: int) -> Iterator[dict]:
-    """The parsed records of a package, read by the ranges its index names.
+    """The parsed records of a package, read by the ranges its indexes name.
 
     Neighbouring records are fetched together, up to ``READ_BYTES`` at a time.
     """
     members = stored_members(file, size)
-    archive, _ = members[ARCHIVE]
-    index = [json.loads(line) for line in _read(file, *members[INDEX]).splitlines()]
+    index = _index_entries(file, members)
     first = 0
     while first < len(index):
-        start, last = index[first]["offset"], first + 1
-        while last < len(index) and index[last]["offset"] + index[last]["length"] - start <= READ_BYTES:
+        archive, start, length = index[first]
+        last, end = first + 1, start + length
+        while last < len(index) and index[last][0] == archive and sum(index[last][1:]) - start <= READ_BYTES:
+            end = sum(index[last][1:])
             last += 1
-        data = _read(file, archive + start, index[last - 1]["offset"] + index[last - 1]["length"] - start)
-        for entry in index[first:last]:
-            at = entry["offset"] - start
-            yield parse_record(gzip.decompress(data[at:at + entry["length"]]))
+        data = _read(file, members[archive][0] + start, end - start)
+        for _, offset, length in index[first:last]:
+            record = data[offset - start:offset - start + length]
+            yield parse_record(gzip.decompress(record) if record.startswith(b"\x1f\x8b") else record)
         first = last
 
 
