@@ -12,9 +12,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estrela.errors import EmptyTableError
+from estrela.operators.keys import sequence_key
+from estrela.plans import dimensions as dims
 from estrela.plans import facts, warehouse
 from estrela.session import cut_lineage, scratch_scope
 from estrela.sources import warehouse as published
+from estrela.sources.months import Layout, month_of, read_months
 
 # Columns that a new run gives anew to rows that are otherwise the same.
 RUN_COLUMNS = ("data_criacao", *facts.FACT_KEYS.values())
@@ -30,6 +34,28 @@ def _has_null_members(keys: facts.ValueDimensions) -> bool:
     return not (keys.brands.where("marca is null").isEmpty() or keys.models.where("modelo is null").isEmpty())
 
 
+def touched_cars(first: dict[str, DataFrame], later: dict[str, DataFrame], before: DataFrame, added: DataFrame,
+                 old_keys: facts.ValueDimensions, new_keys: facts.ValueDimensions) -> DataFrame:
+    """The cars (``sk_carro``) whose rows in the claims fact can differ once the ``later`` load is taken in.
+
+    ``before`` and ``added`` are the claim groups of the two loads.
+    """
+    named = [added.select("sk_carro"), later["cargas_carro"].select("ID"), later["cargas_apolice"].select("Carro_CodCarro")]
+    if _has_null_members(new_keys) and not _has_null_members(old_keys):
+        # Claims on unknown cars only enter the fact once there is a null brand and a null model.
+        named.append(before.join(first["cargas_carro"], F.col("sk_carro") == F.col("ID"), "left_anti").select("sk_carro"))
+    return cut_lineage(reduce(DataFrame.union, named).distinct(), "touched-cars")
+
+
+def _changed_groups(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Groups of the claims fact whose count differs, with ``qtde_anterior`` and ``qtde_atual`` (null: absent)."""
+    sides = old.withColumnRenamed("qtde_sinistros", "qtde_anterior").unionByName(
+        new.withColumnRenamed("qtde_sinistros", "qtde_atual"), allowMissingColumns=True)
+    return sides.groupBy(*facts.CLAIM_KEYS).agg(
+        F.max("qtde_anterior").alias("qtde_anterior"), F.max("qtde_atual").alias("qtde_atual")
+    ).where(~F.col("qtde_anterior").eqNullSafe(F.col("qtde_atual")))
+
+
 def claims_fact_delta(first: dict[str, DataFrame], later: dict[str, DataFrame]) -> DataFrame:
     """Groups of the claims fact that differ once the ``later`` load is taken in.
 
@@ -46,21 +72,14 @@ def claims_fact_delta(first: dict[str, DataFrame], later: dict[str, DataFrame])
         facts.require_valid_groups(before), facts.require_valid_groups(added)), "claim-groups")
     old_keys = facts.value_keys(before, facts.car_variants(first["cargas_carro"])).stored()
     new_keys = facts.value_keys(after, facts.car_variants(both["cargas_carro"])).stored()
-    named = [added.select("sk_carro"), later["cargas_carro"].select("ID"), later["cargas_apolice"].select("Carro_CodCarro")]
-    if _has_null_members(new_keys) and not _has_null_members(old_keys):
-        # Claims on unknown cars only enter the fact once there is a null brand and a null model.
-        named.append(before.join(first["cargas_carro"], F.col("sk_carro") == F.col("ID"), "left_anti").select("sk_carro"))
-    touched = cut_lineage(reduce(DataFrame.union, named).distinct(), "touched-cars")
+    touched = touched_cars(first, later, before, added, old_keys, new_keys)
 
-    def counted(groups: DataFrame, extracts: dict[str, DataFrame], keys: facts.ValueDimensions, name: str) -> DataFrame:
+    def counted(groups: DataFrame, extracts: dict[str, DataFrame], keys: facts.ValueDimensions) -> DataFrame:
         keyed = facts.keyed_claim_groups(
             groups.join(touched, "sk_carro", "left_semi"), extracts["cargas_carro"], extracts["cargas_apolice"], keys)
-        return facts.claims_fact_rows(keyed, extracts["cargas_apolice"]).withColumnRenamed("qtde_sinistros", name)
+        return facts.claims_fact_rows(keyed, extracts["cargas_apolice"])
 
-    old, new = counted(before, first, old_keys, "qtde_anterior"), counted(after, both, new_keys, "qtde_atual")
-    changed = old.unionByName(new, allowMissingColumns=True).groupBy(*facts.CLAIM_KEYS).agg(
-        F.max("qtde_anterior").alias("qtde_anterior"), F.max("qtde_atual").alias("qtde_atual"))
-    return changed.where(~F.col("qtde_anterior").eqNullSafe(F.col("qtde_atual"))).withColumn(
+    return _changed_groups(counted(before, first, old_keys), counted(after, both, new_keys)).withColumn(
         "diferenca", F.coalesce("qtde_atual", F.lit(0)) - F.coalesce("qtde_anterior", F.lit(0)))
 
 
@@ -73,6 +92,68 @@ def count_changes(old: DataFrame, new: DataFrame) -> DataFrame:
                        F.coalesce(F.sum(F.greatest(-F.col("_n"), F.lit(0))), F.lit(0)).alias("removidas"))
 
 
+def take_in(first: dict[str, DataFrame], later: dict[str, DataFrame], groups: DataFrame,
+            run: warehouse.Run, as_of: dt.datetime) -> warehouse.Run:
+    """Publish the warehouse of both loads as a new run, beside ``run``, which holds the ``first`` load by month.
+
+    The claims fact is worked out again only for cars that the ``later`` load
+    touches, and only the months in which a row changed are written; the others
+    stay in the files where they are.  The dimensions carry the run's date and
+    the policies fact has no month, so those tables are written in full.
+    ``groups`` are the stored ``claim_groups`` of the first load.
+    """
+    spark, root, run_id = groups.sparkSession, run.root, published.new_run_id()
+    both = both_loads(first, later)
+    added = facts.require_valid_groups(cut_lineage(facts.claim_groups(later["cargas_sinistro"]), "claim-groups"))
+    merged = cut_lineage(facts.merge_claim_groups(groups, added), "claim-groups")
+    tables = dims.build_dimensions(both, as_of, spark, claim_groups=merged)
+    tables["fato_apolices"] = facts.build_fact_policies(both["cargas_apolice"], as_of)
+    published.write_tables(tables, root, run_id)
+    layout, dropped = _changed_months(first, later, groups, added, merged, run, run_id)
+    if not layout.partes:
+        raise EmptyTableError("fato_sinistros")
+    published.mark_complete(spark, root, run_id, [*tables, "fato_sinistros"], dropped, {"fato_sinistros": layout})
+    return warehouse.Run(root, run_id, dropped)
+
+
+def _changed_months(first: dict[str, DataFrame], later: dict[str, DataFrame], groups: DataFrame, added: DataFrame,
+                    merged: DataFrame, run: warehouse.Run, run_id: str) -> tuple[Layout, dict[str, int]]:
+    """Write the months of the claims fact that differ from ``run``; where all months are, and what the fact drops."""
+    spark, root = groups.sparkSession, run.root
+    old_keys, new_keys = (facts.ValueDimensions.from_tables(
+        {t: published.read_table(spark, root, t, r) for t in ("dim_cidades", "dim_carros_marcas", "dim_carros_modelos")})
+        for r in (run.run_id, run_id))
+    touched = touched_cars(first, later, groups, added, old_keys, new_keys)
+
+    def keyed(part: DataFrame, extracts: dict[str, DataFrame], keys: facts.ValueDimensions) -> DataFrame:
+        # Claims without a car are in no fact row, but count among the dropped ones.
+        cars = touched.select(F.col("sk_carro").alias("_car"))
+        part = part.join(cars, F.col("sk_carro").eqNullSafe(F.col("_car")), "left_semi")
+        return cut_lineage(facts.keyed_claim_groups(
+            part, extracts["cargas_carro"], extracts["cargas_apolice"], keys), "keyed-groups")
+
+    both = both_loads(first, later)
+    before, after = keyed(groups, first, old_keys), keyed(merged, both, new_keys)
+    less, more = (facts.dropped_report(part).first().asDict() for part in (before, after))
+    dropped = {name: n - less[name] + more[name] for name, n in run.dropped.items()}
+
+    old = facts.claims_fact_rows(before, first["cargas_apolice"])
+    new = cut_lineage(facts.claims_fact_rows(after, both["cargas_apolice"]), "claims-fact")
+    changed = {row["mes"] for row in _changed_groups(old, new).select(month_of("sk_data").alias("mes")).distinct().collect()}
+    layout = published.month_layouts(spark, root, run.run_id)["fato_sinistros"]
+    if not changed:
+        return layout, dropped
+    rows = new.where(month_of("sk_data").isin(sorted(changed)))
+    stale = [part for part in layout.partes if part.mes in changed]
+    if stale:
+        stored = read_months(spark, Layout(layout.numero, stale), lambda r: published.run_path(root, r, "fato_sinistros"))
+        rows = rows.unionByName(stored.drop("id_sinistro").join(touched, "sk_carro", "left_anti"))
+    fact = sequence_key(rows, facts.CLAIM_KEYS, "id_sinistro").select(*facts.FACT_COLUMNS["fato_sinistros"])
+    written = warehouse.write_claims_by_month(fact, root, run_id)
+    kept = [part for part in layout.partes if part.mes not in changed]
+    return Layout(layout.numero, kept + written.partes), dropped
+
+
 def refresh(first: dict[str, DataFrame], later: dict[str, DataFrame], root: str,
             first_as_of: dt.datetime, later_as_of: dt.datetime) -> tuple[warehouse.Run, warehouse.Run]:
     """Publish the warehouse of the ``first`` load, then that of both loads, as two runs under ``root``.
@@ -83,9 +164,8 @@ def refresh(first: dict[str, DataFrame], later: dict[str, DataFrame], root: str,
     spark = first["cargas_sinistro"].sparkSession
     with scratch_scope(spark):
         groups = cut_lineage(facts.claim_groups(first["cargas_sinistro"]), "claim-groups")
-        old = warehouse.warehouse(first, root, first_as_of, groups)
-        merged = cut_lineage(facts.merge_claim_groups(groups, facts.claim_groups(later["cargas_sinistro"])), "claim-groups")
-        new = warehouse.warehouse(both_loads(first, later), root, later_as_of, merged)
+        old = warehouse.warehouse(first, root, first_as_of, groups, by_month=True)
+        new = take_in(first, later, groups, old, later_as_of)
     return old, new
 
 

@@ -24,6 +24,7 @@ from estrela.plans import dimensions as dims
 from estrela.plans import facts
 from estrela.session import cut_lineage, scratch_scope
 from estrela.sources import warehouse as wh
+from estrela.sources.months import Layout, write_months
 
 logger = logging.getLogger(__name__)
 
@@ -73,13 +74,19 @@ def fact_stage(extracts: dict[str, DataFrame], dims_root: str, root: str, as_of:
     return Run(root, run_id, dropped)
 
 
+def write_claims_by_month(fact: DataFrame, root: str, run_id: str) -> Layout:
+    """Write the numbered claims fact of a run by month of the claim."""
+    return write_months(fact, wh.run_path(root, run_id, "fato_sinistros"), run_id, "sk_data", "id_sinistro")
+
+
 def warehouse(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime,
-              groups: DataFrame | None = None) -> Run:
+              groups: DataFrame | None = None, by_month: bool = False) -> Run:
     """Build all eight tables with one ``as_of`` and publish them as one run.
 
     Any failure (empty input or fact, invalid date, failed write) raises before
     the run is marked, so the previous complete run stays current.  ``groups`` may
-    pass the stored ``claim_groups`` of the claims.
+    pass the stored ``claim_groups`` of the claims.  ``by_month`` stores the claims
+    fact by month, so that a refresh can keep the months that don't change.
     """
     spark = extracts["cargas_carro"].sparkSession
     run_id = wh.new_run_id()
@@ -92,8 +99,11 @@ def warehouse(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime,
         wh.write_tables(dim_tables, root, run_id)
         stored = {t: wh.read_table(spark, root, t, run_id) for t in dim_tables}
         fact_tables, dropped = _fact_tables(extracts, stored, as_of, groups)
-        wh.write_tables(fact_tables, root, run_id)
-        wh.mark_complete(spark, root, run_id, [*dim_tables, *fact_tables], dropped)
+        months = {}
+        if by_month:
+            months["fato_sinistros"] = write_claims_by_month(fact_tables["fato_sinistros"], root, run_id)
+        wh.write_tables({t: df for t, df in fact_tables.items() if t not in months}, root, run_id)
+        wh.mark_complete(spark, root, run_id, [*dim_tables, *fact_tables], dropped, months)
     return Run(root, run_id, dropped)
 
 

@@ -5,6 +5,9 @@ appends one marker row to ``<root>/_runs``.  Readers take the newest run that
 has a marker, so they never see a partial or mixed set; a failed run leaves
 its folders unmarked and the previous complete run stays current.  Nothing is
 ever deleted by publishing, so a failure cannot remove good data.
+
+A table can be stored by month; then the marker lists the run that holds each
+month, and months that did not change stay in the files of an earlier run.
 """
 
 from __future__ import annotations
@@ -16,13 +19,15 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.errors import PublishError
+from estrela.sources.months import LAYOUT, Layout, Month, read_months
 
 MARKERS = "_runs"
-MARKER_SCHEMA = "run_id string, tabelas array<string>, publicado timestamp, notas map<string,bigint>"
+MARKER_SCHEMA = ("run_id string, tabelas array<string>, publicado timestamp, notas map<string,bigint>, "
+                 f"meses map<string, {LAYOUT}>")
 
 
 def new_run_id() -> str:
@@ -54,9 +59,12 @@ def write_tables(tables: dict[str, DataFrame], root: str, run_id: str, parallel:
 
 
 def mark_complete(spark: SparkSession, root: str, run_id: str, tables: list[str],
-                  notes: dict[str, int] | None = None) -> None:
-    """Append the run's marker row: from now on readers see this run."""
-    row = [(run_id, tables, dt.datetime.now(), {k: int(v) for k, v in (notes or {}).items()})]
+                  notes: dict[str, int] | None = None, months: dict[str, Layout] | None = None) -> None:
+    """Append the run's marker row: from now on readers see this run.
+
+    ``months`` says where the months of the tables stored by month are.
+    """
+    row = [(run_id, tables, dt.datetime.now(), {k: int(v) for k, v in (notes or {}).items()}, months or {})]
     spark.createDataFrame(row, MARKER_SCHEMA).coalesce(1).write.mode("append").json(
         os.path.join(root, MARKERS))
 
@@ -92,12 +100,31 @@ def latest_run(spark: SparkSession, root: str, table: str | None = None) -> str
     return row["r"]["run_id"] if row and row["r"] else None
 
 
+def month_layouts(spark: SparkSession, root: str, run_id: str) -> dict[str, Layout]:
+    """Where the months of a run's tables are, for those stored by month."""
+    markers = runs(spark, root)
+    row = markers.where(F.col("run_id") == run_id).first() if markers is not None else None
+    return _layouts(row)
+
+
+def _layouts(marker: Row | None) -> dict[str, Layout]:
+    stored = (marker["meses"] if marker else None) or {}
+    return {table: Layout(layout["numero"], [Month(*part) for part in layout["partes"]])
+            for table, layout in stored.items()}
+
+
+def _stored_table(spark: SparkSession, root: str, table: str, run_id: str, layouts: dict[str, Layout]) -> DataFrame:
+    if table in layouts:
+        return read_months(spark, layouts[table], lambda run: run_path(root, run, table))
+    return spark.read.parquet(run_path(root, run_id, table))
+
+
 def read_table(spark: SparkSession, root: str, table: str, run_id: str | None = None) -> DataFrame:
     """A table of the newest complete run that holds it (or of ``run_id``)."""
     run_id = run_id or latest_run(spark, root, table)
     if run_id is None:
         raise PublishError(f"no complete run under {root} holds {table}")
-    return spark.read.parquet(run_path(root, run_id, table))
+    return _stored_table(spark, root, table, run_id, month_layouts(spark, root, run_id))
 
 
 def read_run(spark: SparkSession, root: str, run_id: str | None = None) -> dict[str, DataFrame]:
@@ -106,7 +133,8 @@ def read_run(spark: SparkSession, root: str, run_id: str | None = None) -> dict[
     if run_id is None:
         raise PublishError(f"no complete run under {root}")
     row = runs(spark, root).where(F.col("run_id") == run_id).first()
-    return {t: spark.read.parquet(run_path(root, run_id, t)) for t in row["tabelas"]}
+    layouts = _layouts(row)
+    return {t: _stored_table(spark, root, t, run_id, layouts) for t in row["tabelas"]}
 
 
 def table_report(tables: dict[str, DataFrame], keys: dict[str, str],
