@@ -1,16 +1,18 @@
 """Licence notices in texts: short notices, file headers, SPDX tags and whole licence texts.
 
-A notice is a licence's name with its version after words that grant something,
-such as "under the terms of"; what else stands around it does not matter.  A
-whole text is recognised by conditional compression: it compresses to almost
-nothing when its template is the compressor's dictionary.  The clauses by which
-licences differ confirm the template, because compression hardly notices them.
+Every sentence or licence text that may speak of a licence is compressed with
+each licence's wordings as dictionary.  The licence that saves most comes first
+and must be confirmed by the exact wording: the clauses by which whole texts
+differ, or the name with its version after words that grant something, such as
+"released under".  Compression hardly notices a changed version or a "not".  Of
+licences that save equally much the first by name is tried first.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,11 +23,8 @@ from pyspark.sql import DataFrame
 from estrela.llm.license_wordings import CLAUSES, NAMES, SPDX_IDS, TEMPLATES, TEXTS
 from estrela.llm.rows import with_library
 
-MIN_SAVED = 0.3
-MAX_BLOCK_CHARS = 2000
-MAX_TEXT_CHARS = 4000  # of a licence text with its disclaimer
-MAX_TERMS_CHARS = 60_000  # of a licence that ends with "end of terms and conditions"
-GRANT_CHARS = 160  # between the granting words and the name
+LEVEL = 3  # of compression: its time grows with the block's length only
+MIN_SAVED = 0.3  # of the bytes of a whole licence text
 
 _OPENING = re.compile(r"permission[\W_]+is[\W_]+hereby[\W_]+granted[\W_]+free|redistribution[\W_]+and[\W_]+use[\W_]+in[\W_]+source"
                       r"|permission[\W_]+to[\W_]+use[\W_]+copy[\W_]+modify|this[\W_]+is[\W_]+free[\W_]+and[\W_]+unencumbered"
@@ -37,13 +36,21 @@ _SIGNS = ("licen", "public domain", "creative", "cc by", "cc-by", "cc0", "gpl",
 _CUE = re.compile(rf"(?P<opening>{_OPENING.pattern})|licen[sc]|public domain|creative ?commons|\bcc[ -]by|\bcc0"
                   r"|gpl|\bapache|bsd|\bunder (?:the )?(?:mit|mpl|wtfpl|gfdl|eu?pl|cddl|boost|artistic|ofl|odbl)\b")
 _LINE_EDGE = re.compile(r"\n|(?<=[.!?;])[ \t]+(?=[^\W\d_a-zß-öø-ÿ])")
-_EDGE = re.compile(r"\n[ \t#*/;%-]*\n|(?<=[.!?;])\s+(?=[^\W\d_a-zß-öø-ÿ])")
-_GRANT = re.compile(r"\bunder\b|\bsubject[\W_]+to\b|\bterms[\W_]+(?:and[\W_]+conditions[\W_]+)?of\b|\b(?:governed|covered)[\W_]+by\b"
-                    r"|\blicen[sc](?:e|ed|es|ing)\b[ \t]*(?:[:=]|\b(?:is|as|via|with)\b)|\bpublic[\W_]+domain\b")
+_EDGE = re.compile(r"\n[ \t#*/;%-]*\n(?!\s*(?:1\.\s|(?i:preamble)))|(?<=[.!?;])\s+(?=[^\W\d_a-zß-öø-ÿ])")
+_WORK = (r"(?:project|software|librar(?:y|ies)|packages?|code|sources?|programs?|repository|modules?|works?|tools?|files?|texts?"
+         r"|documents?|articles?|content|data|datasets?|images?|photos?|fonts?|models?)")
+_GRANTED = re.compile(rf"\b(?:(?:re|sub|dual[\W_]?)?licen[sc](?:ed?|es|ing)|releas\w+|(?:re)?distribut\w+|publish\w+|available|provided|offered"
+                    rf"|shared|issued|contributed|dedicated|permitted|usable|falls?|{_WORK})\b")
+_GRANT = re.compile(rf"\b(?P<under>under)\b|\bsubject[\W_]+to\b|\bterms[\W_]+(?:and[\W_]+conditions[\W_]+)?of\b"
+                    rf"|\b(?:governed|covered)[\W_]+by\b|\blicen[sc](?:e|ed|es|ing)\b[ \t]*(?:[:=]|\b(?:is|as|via|with)\b)"
+                    rf"|\bpublic[\W_]+domain\b|\b{_WORK}[\W_]+(?:uses|carries|has)\b")
 _DENIED = re.compile(r"\b(?:not|never|no longer|neither|nor|[a-z]+n['’]t)(?:\s+(?!only\b)\w+){0,2}\s*$")
 _GRANTED_AFTER = re.compile(r"[\s-]*licen[sc]ed\b")
 _DATED = re.compile(r",?\s+(?:\d{1,2}\s+)?(?:january|february|march|april|may|june|july|august|september|october|november|december)"
                     r"\s+\d{4}")
+_TITLE = re.compile(r"[\W_]*\n[\W_]*(?:1\.?[\W_]*$|preamble\b|1\.?[\W_]+definitions\b)")  # the licence's own terms follow
+_HEADING = re.compile(rf"\bversion\W{{1,3}}\d(?:\.\d)?{_DATED.pattern}")
+_TERMS_END = re.compile(r"end of terms and conditions")
 _TAG = re.compile(r"spdx-license-identifier:[ \t]*(?P<expression>[^\n]*)")
 _TAG_PART = re.compile(r"[\s()]*([\w.+-]+)[\s()]*")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
@@ -57,23 +64,34 @@ def _lower(text: str) -> str:
     return lower if len(lower) == len(text) else "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
 
 
+def _next(places: list[int], place: int, otherwise: int) -> int:
+    """The first of the sorted ``places`` from ``place`` on."""
+    found = bisect_left(places, place)
+    return places[found] if found < len(places) else otherwise
+
+
 def candidate_blocks(text: str | None) -> Iterator[tuple[int, int]]:
-    """Start and end of the sentences and licence texts that may speak of a licence."""
+    """Start and end of the sentences and licence texts that may speak of a licence, however long."""
     text = text or ""
     lower = _lower(text)
+    if not any(sign in lower for sign in _SIGNS):
+        return
+    edges = [m.span() for m in _EDGE.finditer(text)]
+    starts, ends = [0] + [end for _, end in edges], [start for start, _ in edges]
+    openings = [m.start() for m in _OPENING.finditer(lower)]
+    closings = [m.end() for m in _CLOSING.finditer(lower)]
     done = 0
-    for cue in _CUE.finditer(lower) if any(sign in lower for sign in _SIGNS) else ():
+    for cue in _CUE.finditer(lower):
         if cue.start() < done:
             continue
+        opening = _next(openings, cue.end(), len(text))
         if cue["opening"]:
-            closing = _CLOSING.search(lower, cue.end(), cue.end() + MAX_TEXT_CHARS)
-            start, done = cue.start(), closing.end() if closing else min(len(text), cue.end() + MAX_TEXT_CHARS)
+            start, closing = cue.start(), _next(closings, cue.end(), len(text) + 1)
+            # Without its last words before the next licence text, only the sentence is taken.
+            done = closing if closing <= opening else min(_next(ends, cue.end(), len(text)), opening)
         else:
-            low = max(done, cue.start() - MAX_BLOCK_CHARS)
-            start = max((m.end() for m in _EDGE.finditer(text, low, cue.start())), default=low)
-            high = min(len(text), cue.end() + MAX_BLOCK_CHARS)
-            edge, opening = _EDGE.search(text, cue.end(), high), _OPENING.search(lower, cue.end(), high)
-            done = min(found.start() if found else high for found in (edge, opening))
+            start = max(done, starts[bisect_right(starts, cue.start()) - 1])
+            done = min(_next(ends, cue.end(), len(text)), opening)
         yield start, done
 
 
@@ -81,8 +99,9 @@ class LicenseMatcher:
     """Finds the licences that a block grants."""
 
     def __init__(self) -> None:
-        self._plain = zstandard.ZstdCompressor(level=19, write_content_size=False, write_checksum=False)
-        self._known: dict[str, zstandard.ZstdCompressor] = {}
+        self._plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False, write_checksum=False)
+        self._notices, self._texts = ({name: self._compressor(wording) for name, wording in wordings.items()}
+                                      for wordings in (TEMPLATES, TEXTS))
         self._clauses = {name: self._clauses_of(text.lower()) for name, text in TEXTS.items()}
         self.find = lru_cache(4096)(self._find)
 
@@ -95,30 +114,34 @@ class LicenseMatcher:
         lower = _lower(block)
         if _OPENING.match(lower):
             return self._whole_text(lower)
-        found: dict[str, tuple[int, int]] = {}
-        for tag in _TAG.finditer(lower):
-            for name in self._tagged(tag["expression"]):
-                found.setdefault(name, tag.span())
+        tagged = {name: tag.span() for tag in _TAG.finditer(lower) for name in self._tagged(tag["expression"])}
+        named: dict[str, list[tuple[int, int]]] = {}
         for start, end, name in self._names(lower):
-            grant = self._grant(lower, start, end)
-            if grant is not None:
-                found.setdefault(name, (grant, end))
+            named.setdefault(name, []).append((start, end))
+        work = _GRANTED.search(lower)  # "contracts under" grants nothing
+        grants = [m.start() for m in _GRANT.finditer(lower) if not m["under"] or work and work.end() <= m.start()]
         notices = []
-        for name, (start, end) in found.items():
+        for _, name in self._ranked(lower, self._notices):
+            place = tagged.get(name) or self._granted(lower, named.get(name, []), grants)
+            if place is None:
+                continue
+            start, end = place
             low = max((m.end() for m in _LINE_EDGE.finditer(block, 0, start)), default=0)
             edge = _LINE_EDGE.search(block, end)
-            saved, changes = self._compare(name, lower[start:end], lower[low:end])
-            notices.append((low, edge.start() if edge else len(block), name, saved, changes))
+            part = lower[start:end]
+            changes = min((self._differences(_WORD.findall(wording.lower()), _WORD.findall(part))
+                           for wording in TEMPLATES[name].split("\n")), key=len)
+            notices.append((low, edge.start() if edge else len(block), name,
+                            round(self._saved(part, self._notices[name]), 3), changes))
         return notices
 
     def _whole_text(self, lower: str) -> list[Notice]:
         clauses = self._clauses_of(lower)
-        saved = max(((self._saved(lower, text), name) for name, text in TEXTS.items()
-                     if self._clauses[name] == clauses), default=(0, ""))
-        if saved[0] < MIN_SAVED:
-            return []
-        return [(0, len(lower), saved[1], round(saved[0], 3),
-                 self._differences(_WORD.findall(TEXTS[saved[1]].lower()), _WORD.findall(lower)))]
+        for saved, name in self._ranked(lower, self._texts):
+            if saved >= MIN_SAVED and self._clauses[name] == clauses:
+                changes = self._differences(_WORD.findall(TEXTS[name].lower()), _WORD.findall(lower))
+                return [(0, len(lower), name, round(saved, 3), changes)]
+        return []
 
     @staticmethod
     def _clauses_of(lower: str) -> tuple[bool, ...]:
@@ -149,39 +172,44 @@ class LicenseMatcher:
         """Names of licences that don't overlap; of overlapping ones the longest stays."""
         named = sorted(((m.start(), m.end(), name(m)) for pattern, name in NAMES for m in pattern.finditer(lower)),
                        key=lambda found: found[0] - found[1])
-        kept: list[tuple[int, int, str | None]] = []
-        for start, end, name in named:
-            if all(end <= other[0] or start >= other[1] for other in kept):
-                kept.append((start, end, name))
-        return sorted(found for found in kept if found[2])
+        kept: list[tuple[int, int, str | None]] = []  # in order of place
+        for found in named:
+            at = bisect_left(kept, found[0], key=lambda other: other[0])
+            if (at == 0 or kept[at - 1][1] <= found[0]) and (at == len(kept) or kept[at][0] >= found[1]):
+                kept.insert(at, found)
+        return [found for found in kept if found[2]]
 
     @staticmethod
-    def _grant(lower: str, start: int, end: int) -> int | None:
-        """Where the words begin that grant the licence named from ``start`` to ``end``."""
-        low = max(0, start - GRANT_CHARS)
-        grants = [m.start() for m in _GRANT.finditer(lower, low, start)]
-        if grants:
-            return None if _DENIED.search(lower, max(0, grants[-1] - 40), grants[-1]) else grants[-1]
-        if _DENIED.search(lower, max(0, start - 40), start):
-            return None
-        credited = lower.startswith(("cc by", "cc-by", "creativecommons.org"), start)  # as below a picture
-        return start if credited or _GRANTED_AFTER.match(lower, end) or _DATED.match(lower, end) else None
-
-    def _saved(self, lower: str, template: str) -> float:
-        """Share of the compressed bytes that the template as dictionary saves."""
-        if template not in self._known:
-            raw = zstandard.ZstdCompressionDict(template.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self._known[template] = zstandard.ZstdCompressor(
-                level=19, dict_data=raw, write_content_size=False, write_checksum=False, write_dict_id=False)
+    def _granted(lower: str, names: list[tuple[int, int]], grants: list[int]) -> tuple[int, int] | None:
+        """The first granting words with a name of the licence that they grant, from ``names``."""
+        for start, end in names:
+            at = bisect_left(grants, start) - 1
+            place = grants[at] if at >= 0 else start
+            if _DENIED.search(lower, max(0, place - 40), place):
+                continue
+            credited = lower.startswith(("cc by", "cc-by", "creativecommons.org"), start)  # as below a picture
+            if at >= 0 or credited or any(after.match(lower, end) for after in (_GRANTED_AFTER, _DATED, _TITLE)):
+                return place, end
+        return None
+
+    @staticmethod
+    def _compressor(wording: str) -> zstandard.ZstdCompressor:
+        raw = zstandard.ZstdCompressionDict(wording.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        raw.precompute_compress(level=LEVEL)
+        return zstandard.ZstdCompressor(
+            level=LEVEL, dict_data=raw, write_content_size=False, write_checksum=False, write_dict_id=False)
+
+    def _saved(self, lower: str, known: zstandard.ZstdCompressor) -> float:
+        """Share of the compressed bytes that a dictionary saves."""
         data = lower.encode("utf-8", "surrogatepass")
-        return 1 - len(self._known[template].compress(data)) / len(self._plain.compress(data))
+        return 1 - len(known.compress(data)) / len(self._plain.compress(data))
 
-    def _compare(self, name: str, part: str, sentence: str) -> tuple[float, list[str]]:
-        """How near a notice is to the nearest template of its licence."""
-        words = _WORD.findall(sentence)
-        changes = min((self._differences(_WORD.findall(template.lower()), words) for template in TEMPLATES[name].split("\n")),
-                      key=len)
-        return round(self._saved(part, TEMPLATES[name]), 3), changes
+    def _ranked(self, lower: str, known: dict[str, zstandard.ZstdCompressor]) -> list[tuple[float, str]]:
+        """All licences with the share of bytes that their wordings save, the largest first."""
+        data = lower.encode("utf-8", "surrogatepass")
+        plain = len(self._plain.compress(data))
+        return sorted(((1 - len(compressor.compress(data)) / plain, name) for name, compressor in known.items()),
+                      key=lambda found: (-found[0], found[1]))
 
     @staticmethod
     def _differences(template: list[str], words: list[str]) -> list[str]:
@@ -193,16 +221,22 @@ class LicenseMatcher:
 
 
 def find_notices(text: str | None, matcher: LicenseMatcher) -> list[Notice]:
-    """All notices in a text; what a licence's own terms say of other licences is none."""
+    """All notices in a text, in order; what a licence's own terms say of other licences is none."""
     notices, done = [], 0
+    headings, terms = [], []
     for start, end in candidate_blocks(text):
         if start < done:
             continue
-        for low, high, *found in matcher.find(text[start:end]):
-            notices.append((start + low, start + high, *found))
-        if notices and notices[-1][0] >= start and _DATED.search(text[start:end].lower()):
-            terms = _lower(text[end:end + MAX_TERMS_CHARS]).find("end of terms and conditions")
-            done = end + terms if terms >= 0 else done
+        found = [(start + low, start + high, *rest) for low, high, *rest in matcher.find(text[start:end])]
+        notices += sorted(found, key=lambda notice: notice[:3])
+        if found and _DATED.search(_lower(text[start:end])):
+            if not headings:
+                lower = _lower(text)
+                headings = [m.start() for m in _HEADING.finditer(lower)]
+                terms = [m.end() for m in _TERMS_END.finditer(lower)] or [-1]
+            close = _next(terms, end, -1)
+            if close <= _next(headings, end, len(text)):  # else they are another licence's terms
+                done = max(done, close)
     return notices
 
 
