@@ -5,7 +5,8 @@ terms around that place.  It is only needed for the terms a search starts from:
 every window of a benchmark item is looked up by its rarest term, so frequent
 words have no postings.  Where the term is found, the terms on both sides are
 held against those of the item, which gives exact phrases; places that share
-many of the terms around them without being a phrase are near matches.
+many of the terms around them without being a phrase are near matches.  Near
+matches are sought from further rare terms too, as the rarest may be reworded.
 """
 
 from __future__ import annotations
@@ -37,8 +38,8 @@ def item_terms(items: DataFrame, id_col: str = "item_id", text_col: str = "text"
         "size(terms) > 0").withColumn("item", F.monotonically_increasing_id()), "items")
 
 
-def search_terms(items: DataFrame, counts: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The places of ``items`` to search from: in every window, that of its rarest term.
+def search_terms(items: DataFrame, counts: DataFrame, window: int = WINDOW, seeds: int = 1) -> DataFrame:
+    """The places of ``items`` to search from: in every window, those of its ``seeds`` rarest terms.
 
     Returns ``term``, ``item``, ``item_id``, ``place``, ``n_terms`` and the terms
     before (nearest first) and after the place, ``window - 1`` at most.
@@ -47,9 +48,11 @@ def search_terms(items: DataFrame, counts: DataFrame, window: int = WINDOW) -> D
         "item", "n_terms", "place", F.xxhash64("word").alias("term"))
     ahead = Window.partitionBy("item").orderBy("place").rowsBetween(0, window - 1)
     rarest = placed.join(counts, "term", "left").select(
-        "item", "n_terms", "place", F.min(F.struct(F.coalesce("documents", F.lit(0)).alias("documents"), "place", "term"))
-        .over(ahead).alias("rarest")).where((F.col("place") == 0) | (F.col("place") <= F.col("n_terms") - window))
-    starts = rarest.select("item", "n_terms", "rarest.place", "rarest.term").distinct()
+        "item", "n_terms", "place", F.slice(F.sort_array(F.collect_list(
+            F.struct(F.coalesce("documents", F.lit(0)).alias("documents"), "place", "term")).over(ahead)), 1, seeds)
+        .alias("rarest")).where((F.col("place") == 0) | (F.col("place") <= F.col("n_terms") - window))
+    starts = rarest.select("item", "n_terms", F.explode("rarest").alias("rarest")).select(
+        "item", "n_terms", "rarest.place", "rarest.term").distinct()
     before = F.slice("terms", F.greatest(F.col("place") - (window - 2), F.lit(1)), F.least("place", F.lit(window - 1)))
     after = F.slice("terms", F.col("place") + 2, F.lit(window - 1))
     return starts.join(items, "item").select(
@@ -126,40 +129,44 @@ def find_passages(index: DataFrame, starts: DataFrame, window: int = WINDOW, nea
 
 
 def contaminated_documents(docs: DataFrame, items: DataFrame, window: int = WINDOW, min_percent: int = 5,
-                           id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                           id_col: str = "doc_id", text_col: str = "text", seeds: int = 2) -> DataFrame:
     """What share of every document consists of benchmark passages, one row per row of ``docs``.
 
     Returns ``id_col``, ``text_hash``, ``n_words``, ``n_hit`` (words inside exact
     passages), ``item_ids`` (distinct, sorted as strings; an item without an id
-    is not named) and ``contaminated``: at least ``min_percent`` of the words are
-    hit.  Null and empty texts have no words and aren't contaminated.
+    is not named), ``near_ids`` (items of which only a reworded passage was found)
+    and ``contaminated``: at least ``min_percent`` of the words are hit.  Null and
+    empty texts have no words and aren't contaminated.  Near matches are sought
+    from the ``seeds`` rarest terms of each window; exact ones need only one.
     """
     benchmark = item_terms(items, text_col=text_col)
     wanted = term_filter(benchmark.select(F.explode("terms").alias("word")).select(F.xxhash64("word").alias("term")))
-    starts = cut_lineage(search_terms(benchmark, document_counts(docs, wanted, text_col), window), "starts")
+    starts = cut_lineage(search_terms(benchmark, document_counts(docs, wanted, text_col), window, seeds), "starts")
     index = build_index(docs, starts, window, id_col, text_col)
-    passages = find_passages(index, starts, window).where("kind = 'phrase'")
-    hits = passages.groupBy("number").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
+    exact, item_id = F.col("kind") == "phrase", F.col("item_id").cast("string")
+    hits = find_passages(index, starts, window).groupBy("number").agg(
+        F.sort_array(F.collect_set(F.when(exact, F.struct("start", "end")))).alias("spans"),
+        F.sort_array(F.collect_set(F.when(exact, item_id))).alias("item_ids"),
+        F.sort_array(F.collect_set(F.when(~exact, item_id))).alias("near_ids"))
     covered = F.aggregate(
         "spans", F.struct(F.lit(-1).alias("end"), F.lit(0).cast("long").alias("words")),
         lambda done, span: F.struct(
             F.greatest(done["end"], span["end"]).alias("end"),
             (done["words"] + F.greatest(span["end"] - F.greatest(span["start"] - 1, done["end"]), F.lit(0))).alias("words")),
         lambda done: done["words"])
-    hits = cut_lineage(hits.select("number", covered.alias("n_hit"), "item_ids"), "hits")
+    hits = cut_lineage(hits.select("number", covered.alias("n_hit"), "item_ids",
+                                   F.array_except("near_ids", "item_ids").alias("near_ids")), "hits")
     n_hit = F.coalesce("n_hit", F.lit(0).cast("long"))
     return index.select("number", id_col, "text_hash", "n_words").join(hits, "number", "left").select(
         id_col, "text_hash", "n_words", n_hit.alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        *[F.coalesce(ids, F.array().cast("array<string>")).alias(ids) for ids in ("item_ids", "near_ids")],
         ((n_hit > 0) & (100 * n_hit >= min_percent * F.col("n_words"))).alias("contaminated"))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, min_percent: int = 5,
                       id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` without the documents that ``contaminated_documents`` names."""
-    found = contaminated_documents(docs, items, window, min_percent, id_col, text_col)
+    found = contaminated_documents(docs, items, window, min_percent, id_col, text_col, seeds=1)
     dropped = cut_lineage(found.where("contaminated").select(
         row_key(id_col, "text_hash").alias("row_key")).distinct(), "contaminated")
     return keyed_rows(docs, id_col, text_col).join(dropped, "row_key", "left_anti").select("row.*")

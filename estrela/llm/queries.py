@@ -80,7 +80,7 @@ def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
-        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated", "near_ids")
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

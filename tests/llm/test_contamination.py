@@ -65,6 +65,18 @@ def test_near_matches(spark):
     assert {row["kind"] for row in found} == {"near"}
 
 
+def test_reworded_passages_are_named_apart(spark):
+    """The rarest term of the passage, which only the item has, is reworded in the second text."""
+    words = [f"t{i}" for i in range(6)] + ["rare"] + [f"t{i}" for i in range(6, 12)]
+    reworded = " ".join(words).replace("rare", "changed")
+    rows = [(1, " ".join(words)), (2, reworded), (3, " ".join(words[:4])), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    got = {row["doc_id"]: (row["item_ids"], row["near_ids"], row["n_hit"], row["contaminated"])
+           for row in contamination.contaminated_documents(docs, benchmark).collect()}
+    assert got == {1: (["7"], [], 13, True), 2: ([], ["7"], 0, False), 3: ([], [], 0, False), 4: ([], [], 0, False)}
+
+
 def test_clean_rows_stay_whole(spark):
     item = " ".join(f"t{i}" for i in range(20))
     rows = [(1, item, "a"), (2, "clean words", "b"), (2, "clean words", "b"), (None, None, "c")]
