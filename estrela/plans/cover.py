@@ -30,10 +30,11 @@ def cover_periods(policies: DataFrame) -> DataFrame:
         F.min("inicio").alias("inicio"), F.when(~F.max("open"), F.max("fim")).alias("fim")).drop("period")
 
 
-def claim_cover(claims: DataFrame, policies: DataFrame) -> DataFrame:
+def claim_cover(claims: DataFrame, policies: DataFrame, how: str = "left") -> DataFrame:
     """One row per claim row and policy that covered its car on the day, or one with null ids if none did.
 
-    Cover has ended on the end date.  An invalid date stops the job.
+    Cover has ended on the end date.  An invalid date stops the job.  With ``how``
+    as ``inner``, claims without cover are left out.
     """
     require_valid_dates(claims, ["DataSinistro"], "cargas_sinistro")
     require_valid_dates(policies, ["DataInicioVigencia", "DataFimVigencia"], "cargas_apolice")
@@ -47,7 +48,7 @@ def claim_cover(claims: DataFrame, policies: DataFrame) -> DataFrame:
     yearly = years.select("carro", "id_apolice", "id_cliente", "inicio", "fim", F.explode(F.sequence("from", "to")).alias("in_year"))
     covered = ((F.col("id_carro") == F.col("carro")) & (F.col("year") == F.col("in_year"))
                & (F.col("inicio") <= F.col("data_sinistro")) & (F.col("fim").isNull() | (F.col("data_sinistro") < F.col("fim"))))
-    return rows.join(yearly, covered, "left").select(
+    return rows.join(yearly, covered, how).select(
         "_ord", "CodSinistro", "id_carro", "data_sinistro", "id_apolice", "id_cliente")
 
 
