@@ -3,7 +3,8 @@
 The stream only counts claims per (date, cleaned city, car), the same groups
 from which a batch load builds its fact.  Spark's state store holds the counts
 and updates them in place; its checkpoint makes a stop and restart resume from
-the last committed offsets without losing or double-counting a row.
+the last committed offsets without losing or double-counting a row.  The counts
+are kept in RocksDB, on disk, since there are nearly as many groups as claims.
 
 Each micro-batch emits the groups it changed (update mode), and ``foreachBatch``
 writes them to a change log, one folder per batch id, overwritten if a batch is
@@ -17,6 +18,8 @@ first-seen city keys, which never change when claims arrive in file order.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +32,14 @@ from estrela.sources import warehouse
 CHANGES = "changes"
 COMPACTED = "compacted"
 GROUP_KEYS = ["sk_data", "cidade", "sk_carro"]
-COUNTS = ["n_ids", "n_rows", "n_bad_date", "_first"]
+COUNTS = ["n_ids", "n_rows", "n_bad_date"]
+
+_STORE = "spark.sql.streaming.stateStore"
+STATE_STORE = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.trackTotalNumberOfRows": "false",  # counting them costs a look-up for every write
+    f"{_STORE}.rocksdb.boundedMemoryUsage": "true",  # one limit for all partitions of an executor
+}
 
 
 class ChangeLog:
@@ -43,7 +53,10 @@ class ChangeLog:
 
 
 def _latest(spark: SparkSession, state: str) -> DataFrame:
-    """The latest row of every group, with the ``batch`` that wrote it."""
+    """The latest counts of every group, with the ``batch`` that wrote them.
+
+    Counts only grow and first positions only fall, so the latest are the extremes.
+    """
     log = spark.read.parquet(os.path.join(state, CHANGES)).withColumn("batch", F.col("batch").cast("long"))
     base = os.path.join(state, COMPACTED)
     run = warehouse.latest_run(spark, base)
@@ -51,8 +64,8 @@ def _latest(spark: SparkSession, state: str) -> DataFrame:
         stored = warehouse.read_table(spark, base, "groups", run)
         done = warehouse.runs(spark, base).where(F.col("run_id") == run).first()["notas"]["batch"]
         log = log.where(F.col("batch") > done).unionByName(stored)
-    return log.groupBy(*GROUP_KEYS).agg(F.max_by(F.struct(*COUNTS), "batch").alias("v"), F.max("batch").alias("batch")).select(
-        *GROUP_KEYS, *[f"v.{c}" for c in COUNTS], "batch")
+    return log.groupBy(*GROUP_KEYS).agg(
+        *[F.max(c).alias(c) for c in COUNTS], F.min("_first").alias("_first"), F.max("batch").alias("batch"))
 
 
 def current_groups(spark: SparkSession, state: str) -> DataFrame:
@@ -81,13 +94,27 @@ def current_fact(spark: SparkSession, state: str, cars: DataFrame, policies: Dat
     return facts.claims_fact_rows(facts.keyed_claim_groups(groups, cars, policies), policies)
 
 
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings for the block; a streaming query keeps those that it was started with."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def start_claims_fact_stream(claims_stream: DataFrame, state: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
     """Start the stream that keeps the claim groups under ``state`` current.
 
     ``claims_stream`` is a streaming DataFrame of claim rows with the raw
     extract's columns.  With ``available_now`` the query processes what has
-    arrived and stops; otherwise it runs until stopped.
+    arrived and stops; otherwise it runs until stopped.  A query that resumes
+    stays with the kind of state store that its checkpoint names.
     """
     writer = (
         facts.claim_groups(claims_stream)
@@ -96,4 +123,5 @@ def start_claims_fact_stream(claims_stream: DataFrame, state: str, checkpoint: s
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with _settings(claims_stream.sparkSession, STATE_STORE):
+        return writer.start()
