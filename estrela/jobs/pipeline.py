@@ -123,18 +123,21 @@ def export_csv(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF) ->
         table = tables[name].select(*COLUMNS[name])
         path = os.path.join(out, f"{name}.csv")
         csvio.export_csv(table, path, order)
-        back = csvio.read_export(spark, path, table)
-        same = _equal_as_text(table, back)
-        frames.append(back.agg(F.count(F.lit(1)).alias("linhas")).select(
-            F.lit(name).alias("tabela"), "linhas", F.lit(same).alias("igual")))
+        checked = _compare_as_text(table, csvio.read_export(spark, path, table))
+        frames.append(checked.select(F.lit(name).alias("tabela"), "linhas", "igual"))
     return reduce(DataFrame.unionByName, frames)
 
 
-def _equal_as_text(a: DataFrame, b: DataFrame) -> bool:
-    """Multiset equality, an empty text and a null taken as equal."""
+def _compare_as_text(table: DataFrame, back: DataFrame) -> DataFrame:
+    """One row: ``linhas`` of ``back``, and whether it has exactly the rows of ``table`` (``igual``).
+
+    An empty text and a null are taken as equal.  Both sides are read once.
+    """
     def norm(df: DataFrame) -> DataFrame:
         return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
                            for c, t in df.dtypes])
-    na, nb = norm(a), norm(b)
-    return na.exceptAll(nb).isEmpty() and nb.exceptAll(na).isEmpty()
+    sides = norm(table).withColumn("_back", F.lit(0)).unionByName(norm(back).withColumn("_back", F.lit(1)))
+    rows = sides.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_n"), F.sum("_back").alias("_n_back"))
+    return rows.agg(F.coalesce(F.sum("_n_back"), F.lit(0)).alias("linhas"),
+                    F.coalesce(F.every(F.col("_n") == 2 * F.col("_n_back")), F.lit(True)).alias("igual"))
 

@@ -11,9 +11,10 @@ each split its offset, and the position is offset plus index.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estrela.errors import MissingColumnError, MissingFileError
@@ -183,10 +184,20 @@ def export_csv(df: DataFrame, path: str, order_by: list[str]) -> None:
 def read_export(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read an exported table back with the column types of ``like``.
 
-    Only text can hold line breaks; a file without text columns is split between tasks.
+    The file is split between tasks unless a text of ``like``, the exported table, holds a line break.
     """
-    has_text = any(kind == "string" for _, kind in like.dtypes)
-    return spark.read.options(**EXPORT_OPTIONS, multiLine=str(has_text).lower()).schema(like.schema).csv(path)
+    return spark.read.options(**EXPORT_OPTIONS, multiLine=str(_needs_whole_file(like)).lower()).schema(like.schema).csv(path)
+
+
+def _needs_whole_file(table: DataFrame) -> bool:
+    """Whether a line of the exported ``table`` can be other than one row."""
+    texts = [F.col(name) for name, kind in table.dtypes if kind == "string"]
+    if not texts:
+        return False
+    if len(table.columns) == 1:
+        return True  # a blank text would be a blank line, which is skipped when lines are read one by one
+    broken = reduce(Column.__or__, [text.contains("\n") | text.contains("\r") for text in texts])
+    return not table.where(broken).isEmpty()
 
 
 # File name of each raw extract in a raw folder, and header spellings that
