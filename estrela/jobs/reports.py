@@ -40,7 +40,7 @@ def _claims_fact_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, dict
     groups = cut_lineage(facts.claim_groups(x[CLAIMS]), "claim-groups")
     keyed = facts.keyed_claim_groups(facts.require_valid_groups(groups), x[CARS], x[POLICIES])
     x["dim_cidades"] = dims.dim_cities_from_groups(groups, AS_OF)
-    return facts.claims_fact_rows(keyed, x[POLICIES]), x
+    return facts.claims_fact_rows(keyed), x
 
 
 # --- single steps -------------------------------------------------------------------

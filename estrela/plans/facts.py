@@ -12,20 +12,18 @@ every claim of a hot car (a fleet car can hold a tenth of all claims) through
 one join key.  Because the measure is a count, the claims are first
 pre-aggregated by (date, city, car), which hash-partitions on the full triple,
 so the hot car spreads over all tasks and shrinks to one row per (date, city).
-Car rows are grouped by (id, brand, model) with their multiplicity, and
-holders are summarised per car; both are merged into one table first, so the
-claims meet the car key in a single join that Spark can split.  The resulting
-rows are already unique per six-key grain: the count is ``claims * car rows``
-with no second aggregation.  That keyed table is
-materialised once; the date check, the dropped-row report and the fact all read
-it.
+Car rows are grouped by (id, brand, model) with their multiplicity and merged
+with the holders of each car first, so the claims meet the car key in a single
+join that Spark can split.  The resulting rows are already unique per six-key
+grain: the count is ``claims * car rows`` with no second aggregation.  That keyed
+table is materialised once; the dropped-row report and the fact both read it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +31,7 @@ from pyspark.sql import functions as F
 from estrela.errors import InvalidDateError
 from estrela.functions.dates import date_key, expiry_flag, in_force_flag, with_parsed_date
 from estrela.functions.text import clean
-from estrela.operators.aggregates import any_null, grain_count_sum
+from estrela.operators.aggregates import any_null, drop_null_keys, grain_count_sum
 from estrela.operators.checks import require_rows, require_valid_dates
 from estrela.operators.joins import lookup_join, merge_tables, surrogate_lookup
 from estrela.operators.keys import first_seen_key, sequence_key
@@ -64,9 +62,9 @@ def claim_rows(claims: DataFrame) -> DataFrame:
     )
 
 
-def car_rows(cars: DataFrame) -> DataFrame:
-    """Car rows with cleaned brand and model."""
-    return cars.select("ID", clean(F.col("Marca")).alias("marca"), clean(F.col("Modelo")).alias("modelo"))
+def car_rows(cars: DataFrame, *others: str) -> DataFrame:
+    """Car rows with cleaned brand and model, and with the columns named in ``others``."""
+    return cars.select(*others, "ID", clean(F.col("Marca")).alias("marca"), clean(F.col("Modelo")).alias("modelo"))
 
 
 def holder_pairs(policies: DataFrame) -> DataFrame:
@@ -109,7 +107,10 @@ class ValueDimensions:
 
 
 def _resolve_values(df: DataFrame, dims: ValueDimensions) -> DataFrame:
-    df = surrogate_lookup(df, dims.cities, "cidade", "cidade", "id_cidade", "sk_cidade")
+    return _resolve_cars(surrogate_lookup(df, dims.cities, "cidade", "cidade", "id_cidade", "sk_cidade"), dims)
+
+
+def _resolve_cars(df: DataFrame, dims: ValueDimensions) -> DataFrame:
     df = surrogate_lookup(df, dims.brands, "marca", "marca", "id_carro_marca", "sk_carro_marca")
     return surrogate_lookup(df, dims.models, "modelo", "modelo", "id_carro_modelo", "sk_carro_modelo")
 
@@ -161,10 +162,12 @@ def claim_groups(claims: DataFrame) -> DataFrame:
     )
 
 
-def merge_claim_groups(*parts: DataFrame) -> DataFrame:
-    """The ``claim_groups`` of several loads as those of all their claims together."""
-    return reduce(DataFrame.unionByName, parts).groupBy("sk_data", "cidade", "sk_carro").agg(
-        *[F.sum(c).alias(c) for c in ("n_ids", "n_rows", "n_bad_date")], F.min("_first").alias("_first"))
+def single_claims(claims: DataFrame) -> DataFrame:
+    """Each claim as a group of its own, with the columns of ``claim_groups``."""
+    return claim_rows(claims).select(
+        "sk_data", "cidade", "sk_carro", F.col("CodSinistro").isNotNull().cast("long").alias("n_ids"),
+        F.lit(1).cast("long").alias("n_rows"), F.col("_bad_date").cast("long").alias("n_bad_date"),
+        F.col("_ord").alias("_first"))
 
 
 def require_valid_groups(groups: DataFrame, table: str = "cargas_sinistro") -> DataFrame:
@@ -182,8 +185,7 @@ def city_keys(groups: DataFrame) -> DataFrame:
 
 def car_variants(cars: DataFrame) -> DataFrame:
     """Car rows per (id, cleaned brand, cleaned model): their number and smallest file position."""
-    cleaned = cars.select("_ord", "ID", clean(F.col("Marca")).alias("marca"), clean(F.col("Modelo")).alias("modelo"))
-    return cleaned.groupBy("ID", "marca", "modelo").agg(F.count(F.lit(1)).alias("n_car"), F.min("_ord").alias("_first"))
+    return car_rows(cars, "_ord").groupBy("ID", "marca", "modelo").agg(F.count(F.lit(1)).alias("n_car"), F.min("_ord").alias("_first"))
 
 
 def value_keys(groups: DataFrame, variants: DataFrame) -> ValueDimensions:
@@ -195,76 +197,69 @@ def value_keys(groups: DataFrame, variants: DataFrame) -> ValueDimensions:
     )
 
 
+def holder_links(pairs: DataFrame) -> DataFrame:
+    """The ``holder_pairs`` with ``n_pairs``, how many each row stands for.
+
+    Pairs without a car reach no fact row and are only counted, so they are summed
+    up in at most two rows (with and without a client): the claims without a car,
+    which can be many, are not multiplied by them.
+    """
+    without = pairs.where("h_carro is null").groupBy(F.col("sk_cliente").isNull()).agg(
+        F.min("sk_cliente").alias("sk_cliente"), F.count(F.lit(1)).alias("n_pairs"))
+    return pairs.where("h_carro is not null").withColumn("n_pairs", F.lit(1).cast("long")).unionByName(
+        without.select(F.lit(None).cast("long").alias("h_carro"), "sk_cliente", "n_pairs"), allowMissingColumns=True)
+
+
 def keyed_claim_groups(groups: DataFrame, cars: DataFrame, policies: DataFrame,
                        dims: ValueDimensions | None = None) -> DataFrame:
-    """Claims grouped by (date, city, car) and resolved to keys, with row weights.
-
-    One row per (date, city, car) group and car-row variant (brand, model) of
-    its car.  Columns: the five non-client keys, ``n_ids`` (non-null claim ids),
-    ``n_rows`` (claim rows), ``n_car`` (car rows of that variant, null when the
-    car is unknown), ``n_pairs`` and ``n_null_client`` (holder pairs of the car,
-    and how many have a null client) and ``n_bad_date``.  ``groups`` are the
-    ``claim_groups``; they are read twice unless ``dims`` are given.
+    """Claims grouped by (date, city, car) and resolved to the six fact keys, nothing dropped.
+
+    One row per (date, city, car) group, car-row variant (brand, model) and holder
+    of its car.  ``n_ids`` (non-null claim ids) and ``n_rows`` (claim rows) count a
+    claim once per car row and holder pair that the row stands for.  ``groups`` are
+    the ``claim_groups``; they are read twice unless ``dims`` are given.
     """
     variants = car_variants(cars)
     dims = dims or value_keys(groups, variants).stored()
-    holders = holder_pairs(policies).groupBy("h_carro").agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.count(F.when(F.col("sk_cliente").isNull(), 1)).alias("n_null_client"),
-    )
-    links = merge_tables(variants.drop("_first"), holders, "ID", "h_carro", "carro")
-    g = lookup_join(groups, links, "sk_carro", "carro", ["marca", "modelo", "n_car", "n_pairs", "n_null_client"])
-    g = _resolve_values(g, dims)
-    return g.select("sk_data", "sk_cidade", "sk_carro_marca", "sk_carro_modelo", "sk_carro",
-                    "n_ids", "n_rows", "n_car", "n_pairs", "n_null_client", "n_bad_date")
-
-
-def _weights() -> dict[str, Column]:
-    mult = F.coalesce(F.col("n_car"), F.lit(1))
-    pairs = F.coalesce(F.col("n_pairs"), F.lit(0))
-    null_pairs = F.coalesce(F.col("n_null_client"), F.lit(0)) + F.when(pairs == 0, 1).otherwise(0)
-    fanout = F.greatest(pairs, F.lit(1))
-    other_null = any_null(["sk_data", "sk_cidade", "sk_carro_marca", "sk_carro_modelo", "sk_carro"])
-    return {
-        "rows": F.col("n_rows") * mult * fanout,
-        "dropped_rows": F.when(other_null, F.col("n_rows") * mult * fanout)
-                         .otherwise(F.col("n_rows") * mult * null_pairs),
-        "dropped_ids": F.when(other_null, F.col("n_ids") * mult * fanout)
-                        .otherwise(F.col("n_ids") * mult * null_pairs),
-        "no_holder": F.col("n_rows") * mult * null_pairs,
-    }
+    links = merge_tables(variants.drop("_first"), holder_links(holder_pairs(policies)), "ID", "h_carro", "carro")
+    return resolve_groups(groups, links, dims)
+
+
+def resolve_groups(groups: DataFrame, links: DataFrame, dims: ValueDimensions,
+                   group_cols: Sequence[str] = (), link_cols: Sequence[str] = ()) -> DataFrame:
+    """``keyed_claim_groups`` from the merged cars and holders (``links``), with further columns of either table."""
+    # The city's key replaces its text first, so that the large join moves numbers only.
+    g = surrogate_lookup(groups.select("sk_data", "cidade", "sk_carro", "n_ids", "n_rows", *group_cols),
+                         dims.cities, "cidade", "cidade", "id_cidade", "sk_cidade").drop("cidade")
+    g = lookup_join(g, links, "sk_carro", "carro", ["marca", "modelo", "sk_cliente", "n_car", "n_pairs", *link_cols])
+    times = F.coalesce("n_car", F.lit(1)) * F.coalesce("n_pairs", F.lit(1))
+    return _resolve_cars(g, dims).select(
+        *CLAIM_KEYS, (F.col("n_ids") * times).alias("n_ids"), (F.col("n_rows") * times).alias("n_rows"),
+        *group_cols, *link_cols)
 
 
-def dropped_report(groups: DataFrame, with_bad_dates: bool = False) -> DataFrame:
+def dropped_report(keyed: DataFrame) -> DataFrame:
     """Keyed claim rows and claim ids that the fact drops for a null key (one row).
 
-    Computed from the weights of the pre-aggregated groups, so the keyed rows
+    Computed from the counts of the ``keyed_claim_groups``, so the keyed rows
     are counted without being materialised.
     """
-    w = _weights()
+    dropped = any_null(CLAIM_KEYS)
     total = {
-        "linhas_chaveadas": w["rows"],
-        "linhas_descartadas": w["dropped_rows"],
-        "sinistros_descartados": w["dropped_ids"],
-        "sem_titular": w["no_holder"],
+        "linhas_chaveadas": F.col("n_rows"),
+        "linhas_descartadas": F.when(dropped, F.col("n_rows")),
+        "sinistros_descartados": F.when(dropped, F.col("n_ids")),
+        "sem_titular": F.when(F.col("sk_cliente").isNull(), F.col("n_rows")),
     }
-    if with_bad_dates:
-        total["datas_invalidas"] = F.col("n_bad_date")
-    return groups.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(k) for k, c in total.items()])
+    return keyed.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(k) for k, c in total.items()])
 
 
-def claims_fact_rows(groups: DataFrame, policies: DataFrame) -> DataFrame:
+def claims_fact_rows(keyed: DataFrame) -> DataFrame:
     """Unnumbered claims fact rows: one per six-key grain with ``qtde_sinistros``.
 
-    Groups with a null non-client key are dropped; the inner join with the
-    non-null holder pairs drops rows without a client.
+    Rows of the ``keyed_claim_groups`` with a null key are dropped.
     """
-    kept = groups.where(~any_null(["sk_data", "sk_cidade", "sk_carro_marca", "sk_carro_modelo",
-                                   "sk_carro"]))
-    pairs = holder_pairs(policies).where(F.col("sk_cliente").isNotNull() & F.col("h_carro").isNotNull())
-    rows = lookup_join(kept, pairs, "sk_carro", "h_carro", ["sk_cliente"], how="inner")
-    qtde = (F.col("n_ids") * F.coalesce(F.col("n_car"), F.lit(1))).cast("long")
-    return rows.select(*CLAIM_KEYS, qtde.alias("qtde_sinistros"))
+    return drop_null_keys(keyed, CLAIM_KEYS).select(*CLAIM_KEYS, F.col("n_ids").cast("long").alias("qtde_sinistros"))
 
 
 @dataclass
@@ -288,14 +283,11 @@ def build_fact_claims(claims: DataFrame, cars: DataFrame, policies: DataFrame,
     # keyed groups both read that table instead of scanning the claims twice.
     if groups is None:
         groups = cut_lineage(claim_groups(claims), "claim-groups")
+    if not lenient:
+        require_valid_groups(groups)
     keyed = cut_lineage(keyed_claim_groups(groups, cars, policies, dims), "keyed-groups")
-    # One pass over the keyed groups gives both the date check and the report.
-    summary = dropped_report(keyed, with_bad_dates=True).first().asDict()
-    bad = summary.pop("datas_invalidas")
-    if bad and not lenient:
-        raise InvalidDateError({"cargas_sinistro.DataSinistro": int(bad)})
-    dropped = summary
-    fact = sequence_key(claims_fact_rows(keyed, policies), CLAIM_KEYS, "id_sinistro")
+    dropped = dropped_report(keyed).first().asDict()
+    fact = sequence_key(claims_fact_rows(keyed), CLAIM_KEYS, "id_sinistro")
     require_rows(fact, "fato_sinistros")
     return ClaimsFact(fact.select(*FACT_COLUMNS["fato_sinistros"]), dropped)
 

@@ -91,7 +91,7 @@ def current_fact(spark: SparkSession, state: str, cars: DataFrame, policies: Dat
     Raises ``InvalidDateError`` if a claim arrived whose date text is not a valid day.
     """
     groups = facts.require_valid_groups(cut_lineage(current_groups(spark, state), "claim-groups"))
-    return facts.claims_fact_rows(facts.keyed_claim_groups(groups, cars, policies), policies)
+    return facts.claims_fact_rows(facts.keyed_claim_groups(groups, cars, policies))
 
 
 @contextmanager
