@@ -6,8 +6,8 @@
 * ``sequence_key``: a dense 1..N numbering in sort order.  A window without a
   partition would pull the whole table into one task; instead the table is
   range-partitioned on the full sort key (balanced even under skew, because the
-  key is unique), positions are counted per partition, and a running sum over
-  that tiny per-partition table gives each partition its offset.
+  key is unique) and written, rows are counted per file, and a running sum over
+  that tiny per-file table gives each file its offset.
 """
 
 from __future__ import annotations
@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 
 from estrela.session import cut_lineage
 
-_ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
-
 
 def first_seen_key(df: DataFrame, cols: list[str], ord_col: str, name: str) -> DataFrame:
     """One row per distinct ``cols`` (nulls equal) with ``name`` = 1 + min(``ord_col``)."""
@@ -29,23 +27,23 @@ def sequence_key(df: DataFrame, order_by: list[str | Column], name: str) -> Data
     """Append ``name`` = 1..N in ascending order of ``order_by``.
 
     The order must be total (a unique key) for the numbering to be deterministic.
-    The sorted table is checkpointed once, so the counting pass and the numbering
-    pass see the same partitions even if executors are lost in between; the
+    The sorted table is written once, so the counting pass and the numbering pass
+    see the same rows in the same files even if executors are lost in between.
+    Each task writes one file, and the files sort by name (shorter ones first) as their ranges do, so a row's
+    number is its place in its file after the rows of all files before it.  The
     offsets are stored too, so later actions on the result do not count again.
     """
-    pos = cut_lineage(df.orderBy(*order_by).withColumn("_pos", F.monotonically_increasing_id()))
-    part = F.shiftright(F.col("_pos"), _ROW_BITS)
-    counts = pos.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per partition: a bounded table, so the unpartitioned window and
+    rows = cut_lineage(df.orderBy(*order_by))
+    placed = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    counts = placed.groupBy("_file").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per file: a bounded table, so the unpartitioned window and
     # the broadcast below are both safe.
     offsets = cut_lineage(counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_base"),
+        "_file",
+        (F.sum("_n").over(Window.orderBy(F.length("_file"), "_file")) - F.col("_n")).alias("_base"),
     ), "offsets")
-    mask = F.lit((1 << _ROW_BITS) - 1)
     return (
-        pos.withColumn("_part", part)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(name, (F.col("_base") + F.col("_pos").bitwiseAND(mask) + 1).cast("long"))
-        .drop("_part", "_base", "_pos")
+        placed.join(F.broadcast(offsets), "_file")
+        .withColumn(name, (F.col("_base") + F.col("_row") + 1).cast("long"))
+        .drop("_file", "_base", "_row")
     )
