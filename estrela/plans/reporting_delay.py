@@ -35,10 +35,7 @@ def late_claim_reports(claims: DataFrame) -> DataFrame:
     day by which the row was filed.  Records extracted twice count once, at
     their first position.  An invalid date stops the job.
     """
-    claims = require_valid_dates(claims, ["DataSinistro"], "claims")
-    same = [column for column in claims.columns if column != "_ord"]
-    first = with_parsed_date(claims.groupBy(*same).agg(F.min("_ord").alias("_ord")), "DataSinistro", "data")
-    rows = with_newest_before(first.select("_ord", "data"), "data", "_ord", "referencia")
+    rows = with_newest_before(_dated_claims(claims, "claims"), "data", "_ord", "referencia")
 
     def day_of_year(day: str):
         return F.month(day) * 100 + F.dayofmonth(day)
@@ -49,10 +46,16 @@ def late_claim_reports(claims: DataFrame) -> DataFrame:
 
 
 def _dated_claims(claims: DataFrame, name: str) -> DataFrame:
-    """``_ord`` and ``data`` of every claim; records extracted twice count once, at their first position."""
+    """``_ord`` and ``data`` of every claim; records extracted twice count once, at their first position.
+
+    Few records come twice, so a hash aggregation would hold nearly all rows of a
+    file split in memory.  The records are sorted instead, and each one's first is kept.
+    """
     claims = require_valid_dates(claims, ["DataSinistro"], name)
     same = [column for column in claims.columns if column != "_ord"]
-    return with_parsed_date(claims.groupBy(*same).agg(F.min("_ord").alias("_ord")), "DataSinistro", "data").select("_ord", "data")
+    again = F.lag(F.lit(True)).over(Window.partitionBy(*same).orderBy("_ord"))
+    first = claims.withColumn("_again", again).where(F.col("_again").isNull())
+    return with_parsed_date(first, "DataSinistro", "data").select("_ord", "data")
 
 
 def unreported_claims_estimate(earlier: DataFrame, latest: DataFrame) -> DataFrame:
