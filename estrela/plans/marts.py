@@ -208,15 +208,29 @@ def claims_cube(rows: DataFrame, cities: DataFrame, brands: DataFrame) -> DataFr
 
     ``todos_anos``, ``todas_cidades`` and ``todas_marcas`` tell a row that sums over
     all values from the null member.  ``carros`` counts distinct cars, so
-    subtotals can be less than the sum of their parts.  Fact rows are added up
-    per car first, so only those sums are multiplied by the eight groupings.
+    subtotals can be less than the sum of their parts.
+
+    A car counts once per combination of the values that a grouping keeps.  Sorted
+    by those values, its first row of each combination is marked to count; three
+    orders serve all groupings.  So only the sums per year, city and brand are
+    multiplied by the eight groupings, and not the rows of every car.
     """
     keys = ["ano", "sk_cidade", "sk_carro_marca"]
     per_car = rows.groupBy(F.floor(F.col("sk_data") / 10000).cast("int").alias("ano"), *keys[1:], "sk_carro").agg(
         F.sum("qtde_sinistros").alias("qtde"), F.count(F.lit(1)).alias("linhas"))
     flags = [(F.grouping(key) == 1).alias(flag) for key, flag in zip(keys, ("todos_anos", "todas_cidades", "todas_marcas"))]
-    cube = per_car.cube(*keys).agg(*flags, F.sum("qtde").alias("qtde_sinistros"), F.sum("linhas").alias("linhas_fato"),
-                                   F.count_distinct("sk_carro").alias("carros"))
+    marked = per_car.withColumn("_cars0", F.lit(1).cast("long"))
+    for start in range(3):
+        order = keys[start:] + keys[:start]
+        for kept in range(1 if start else 0, 3):
+            level = sum(4 >> keys.index(key) for key in order[kept:])  # the grouping_id of the cube below
+            place = F.row_number().over(Window.partitionBy("sk_carro", *order[:kept]).orderBy(*order[kept:]))
+            marked = marked.withColumn(f"_cars{level}", (place == 1).cast("long"))
+    sums = ["qtde", "linhas", *[f"_cars{level}" for level in range(8)]]
+    cube = marked.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums]).cube(*keys).agg(
+        *flags, F.grouping_id().alias("_level"), *[F.sum(name).alias(name) for name in sums]).withColumns({
+            "qtde_sinistros": F.col("qtde"), "linhas_fato": F.col("linhas"),
+            "carros": F.get(F.array(*sums[2:]), F.col("_level").cast("int"))})
     named = cube.join(cities.select("cidade", F.col("id_cidade").alias("sk_cidade")), "sk_cidade", "left").join(
         brands.select("marca", F.col("id_carro_marca").alias("sk_carro_marca")), "sk_carro_marca", "left")
     return named.select("todos_anos", "todas_cidades", "todas_marcas", "ano", "cidade", "marca",
