@@ -36,6 +36,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def parquet_options(df: DataFrame) -> dict[str, str]:
+    """Write options that store the whole numbers of ``df`` by their differences.
+
+    Keys and counts are mostly distinct or sorted, so a dictionary of their values
+    takes longer to write and is larger.  Texts keep their dictionary.
+    """
+    numbers = [name for name, kind in df.dtypes if kind in ("int", "bigint")]
+    return {"parquet.writer.version": "PARQUET_2_0"} | {f"parquet.enable.dictionary#{name}": "false" for name in numbers}
+
+
 def cut_lineage(df: DataFrame, label: str = "table") -> DataFrame:
     """Write ``df`` as Parquet under the checkpoint folder and read it back.
 
@@ -48,7 +58,7 @@ def cut_lineage(df: DataFrame, label: str = "table") -> DataFrame:
     made = _MADE.get()
     if made is not None:
         made.append(path)
-    df.write.parquet(path)
+    df.write.options(**parquet_options(df)).parquet(path)
     return spark.read.parquet(path)
 
 

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from estrela.errors import PublishError
+from estrela.session import parquet_options
 from estrela.sources.months import LAYOUT, Layout, Month, read_months
 
 MARKERS = "_runs"
@@ -48,7 +49,7 @@ def write_tables(tables: dict[str, DataFrame], root: str, run_id: str, parallel:
     idle while they run one after another.
     """
     def write(name: str) -> None:
-        tables[name].write.mode("errorifexists").parquet(run_path(root, run_id, name))
+        tables[name].write.options(**parquet_options(tables[name])).mode("errorifexists").parquet(run_path(root, run_id, name))
 
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
         futures = {name: pool.submit(write, name) for name in tables}

@@ -4,6 +4,7 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
+import pyarrow.parquet as pq
 import pytest
 
 from estrela.session import checkpoint_dir, cut_lineage, scratch_scope
@@ -73,3 +74,10 @@ def test_loads_in_one_process_keep_their_tables_apart(spark):
         path = helped.inputFiles()[0].removeprefix("file://")
         assert os.path.exists(path)
     assert not os.path.exists(path)
+
+
+def test_stored_numbers_have_no_dictionary(spark):
+    stored = cut_lineage(spark.range(1000).selectExpr("id", "concat('city ', id % 3) as city").coalesce(1))
+    group = pq.ParquetFile(stored.inputFiles()[0].removeprefix("file://")).metadata.row_group(0)
+    assert "DELTA_BINARY_PACKED" in group.column(0).encodings
+    assert group.column(1).has_dictionary_page
