@@ -115,6 +115,11 @@ def _resolve_cars(df: DataFrame, dims: ValueDimensions) -> DataFrame:
     return surrogate_lookup(df, dims.models, "modelo", "modelo", "id_carro_modelo", "sk_carro_modelo")
 
 
+def _null_key(dim: DataFrame, value: str, key: str) -> int | None:
+    """The key of the null member, which claims of unknown cars take; None if there is no such member."""
+    return dim.where(F.col(value).isNull()).agg(F.max(key)).first()[0]
+
+
 # --- claims, row level --------------------------------------------------------------
 
 def enrich_claims(claims: DataFrame, cars: DataFrame) -> DataFrame:
@@ -231,9 +236,15 @@ def resolve_groups(groups: DataFrame, links: DataFrame, dims: ValueDimensions,
     # The city's key replaces its text first, so that the large join moves numbers only.
     g = surrogate_lookup(groups.select("sk_data", "cidade", "sk_carro", "n_ids", "n_rows", *group_cols),
                          dims.cities, "cidade", "cidade", "id_cidade", "sk_cidade").drop("cidade")
-    g = lookup_join(g, links, "sk_carro", "carro", ["marca", "modelo", "sk_cliente", "n_car", "n_pairs", *link_cols])
+    # Brands and models are resolved per car, not per claim.
+    car_keys = ["sk_carro_marca", "sk_carro_modelo"]
+    links = _resolve_cars(links, dims).withColumn("_linked", F.lit(True))
+    g = lookup_join(g, links, "sk_carro", "carro", [*car_keys, "sk_cliente", "n_car", "n_pairs", "_linked", *link_cols])
+    nameless = (_null_key(dims.brands, "marca", "id_carro_marca"), _null_key(dims.models, "modelo", "id_carro_modelo"))
+    g = g.withColumns({key: F.when(F.col("_linked"), F.col(key)).otherwise(F.lit(null_key).cast("long"))
+                       for key, null_key in zip(car_keys, nameless)})
     times = F.coalesce("n_car", F.lit(1)) * F.coalesce("n_pairs", F.lit(1))
-    return _resolve_cars(g, dims).select(
+    return g.select(
         *CLAIM_KEYS, (F.col("n_ids") * times).alias("n_ids"), (F.col("n_rows") * times).alias("n_rows"),
         *group_cols, *link_cols)
 
