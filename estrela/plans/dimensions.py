@@ -85,7 +85,7 @@ def dim_cities(claims: DataFrame, as_of: dt.datetime, check: bool = True) -> Dat
 
 
 def dim_cities_from_groups(groups: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """The city dimension from pre-aggregated claim groups (see ``facts.claim_groups``)."""
+    """The city dimension from pre-aggregated claims (``facts.claim_groups`` or ``facts.claims_by_city``)."""
     keyed = first_seen_key(groups, ["cidade"], "_first", "id_cidade")
     return stamp_load_date(keyed, as_of).select("cidade", "data_criacao", "id_cidade")
 

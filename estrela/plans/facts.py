@@ -7,16 +7,18 @@ dimension keys, null taking the null member's key.  Keyed rows with any null
 key are dropped, the rest are counted per six-key grain, and the fact rows are
 numbered densely in key order.
 
-Plan for scale.  Joining raw claim rows to cars and policy holders would send
-every claim of a hot car (a fleet car can hold a tenth of all claims) through
-one join key.  Because the measure is a count, the claims are first
-pre-aggregated by (date, city, car), which hash-partitions on the full triple,
-so the hot car spreads over all tasks and shrinks to one row per (date, city).
-Car rows are grouped by (id, brand, model) with their multiplicity and merged
-with the holders of each car first, so the claims meet the car key in a single
-join that Spark can split.  The resulting rows are already unique per six-key
-grain: the count is ``claims * car rows`` with no second aggregation.  That keyed
-table is materialised once; the dropped-row report and the fact both read it.
+Plan for scale.  Few claims share their date, city and car, so grouping them
+first would move them all and save little.  Each claim is shuffled twice: to
+meet its car, and to be summed up and numbered in key order.  Car rows are
+grouped by (id, brand, model) with their multiplicity and merged with the
+holders of each car first, so the claims meet the car key in a single join that
+Spark can split: a fleet car can hold a tenth of all claims.  That keyed table is
+materialised once; the dropped-row report and the fact both read it.  Its rows
+are then ranged by all six keys, which spreads the fleet car again, and summed
+up where they are sorted.
+
+Where the claims are kept between loads or compared with another one, they are
+grouped by (date, city, car) instead (``claim_groups``).
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from estrela.errors import InvalidDateError
-from estrela.functions.dates import date_key, expiry_flag, in_force_flag, with_parsed_date
+from estrela.functions.dates import date_key, expiry_flag, in_force_flag, invalid_date, with_parsed_date
 from estrela.functions.text import clean
 from estrela.operators.aggregates import any_null, drop_null_keys, grain_count_sum
 from estrela.operators.checks import require_rows, require_valid_dates
@@ -167,6 +169,18 @@ def claim_groups(claims: DataFrame) -> DataFrame:
     )
 
 
+def claims_by_city(claims: DataFrame) -> DataFrame:
+    """What the city keys and the date check need of the claims, a row per cleaned city.
+
+    Has the columns ``cidade``, ``n_bad_date`` and ``_first`` of ``claim_groups``.
+    """
+    # Each spelling is cleaned once, not once a claim.
+    spellings = claims.groupBy("Local_Sinistro").agg(
+        F.count(F.when(invalid_date(F.col("DataSinistro")), 1)).alias("n_bad_date"), F.min("_ord").alias("_first"))
+    return spellings.groupBy(clean(F.col("Local_Sinistro")).alias("cidade")).agg(
+        F.sum("n_bad_date").alias("n_bad_date"), F.min("_first").alias("_first"))
+
+
 def single_claims(claims: DataFrame) -> DataFrame:
     """Each claim as a group of its own, with the columns of ``claim_groups``."""
     return claim_rows(claims).select(
@@ -273,6 +287,15 @@ def claims_fact_rows(keyed: DataFrame) -> DataFrame:
     return drop_null_keys(keyed, CLAIM_KEYS).select(*CLAIM_KEYS, F.col("n_ids").cast("long").alias("qtde_sinistros"))
 
 
+def summed_fact_rows(keyed: DataFrame) -> DataFrame:
+    """``claims_fact_rows`` of keyed rows that can share a grain.
+
+    Ranging the rows by the grain serves the sum and the sort by the same keys that follows, in one shuffle.
+    """
+    rows = claims_fact_rows(keyed).repartitionByRange(*CLAIM_KEYS)
+    return rows.groupBy(*CLAIM_KEYS).agg(F.sum("qtde_sinistros").alias("qtde_sinistros"))
+
+
 @dataclass
 class ClaimsFact:
     """The numbered claims fact and what the load dropped on the way."""
@@ -283,22 +306,24 @@ class ClaimsFact:
 
 def build_fact_claims(claims: DataFrame, cars: DataFrame, policies: DataFrame,
                       dims: ValueDimensions | None = None, lenient: bool = False,
-                      groups: DataFrame | None = None) -> ClaimsFact:
+                      groups: DataFrame | None = None, cities: DataFrame | None = None) -> ClaimsFact:
     """The claims fact ``fato_sinistros`` with its dense ``id_sinistro``.
 
     Strict mode raises ``InvalidDateError`` if any claim date text is not a valid
     day; lenient mode drops those claims (their date key is null).  Raises
-    ``EmptyTableError`` when no fact row remains.
+    ``EmptyTableError`` when no fact row remains.  ``groups`` may pass the claims as
+    stored ``claim_groups`` or ``single_claims``, ``cities`` their stored ``claims_by_city``.
     """
-    # The claims are cleaned and pre-aggregated once: the city keys and the
-    # keyed groups both read that table instead of scanning the claims twice.
-    if groups is None:
-        groups = cut_lineage(claim_groups(claims), "claim-groups")
+    if cities is None:
+        cities = cut_lineage(claims_by_city(claims), "claim-cities") if groups is None else groups
     if not lenient:
-        require_valid_groups(groups)
+        require_valid_groups(cities)
+    dims = dims or value_keys(cities, car_variants(cars)).stored()
+    if groups is None:
+        groups = single_claims(claims)
     keyed = cut_lineage(keyed_claim_groups(groups, cars, policies, dims), "keyed-groups")
     dropped = dropped_report(keyed).first().asDict()
-    fact = sequence_key(claims_fact_rows(keyed), CLAIM_KEYS, "id_sinistro")
+    fact = sequence_key(summed_fact_rows(keyed), CLAIM_KEYS, "id_sinistro")
     require_rows(fact, "fato_sinistros")
     return ClaimsFact(fact.select(*FACT_COLUMNS["fato_sinistros"]), dropped)
 

@@ -44,13 +44,13 @@ class Run:
 
 
 def _fact_tables(extracts: dict[str, DataFrame], stored_dims: dict[str, DataFrame],
-                 as_of: dt.datetime, groups: DataFrame | None = None
+                 as_of: dt.datetime, groups: DataFrame | None = None, cities: DataFrame | None = None
                  ) -> tuple[dict[str, DataFrame], dict[str, int]]:
     # The two facts are independent, so their jobs are submitted concurrently.
     with ThreadPoolExecutor(max_workers=2) as pool:
         claims_job = pool.submit(
             copy_context().run, facts.build_fact_claims, extracts["cargas_sinistro"], extracts["cargas_carro"],
-            extracts["cargas_apolice"], facts.ValueDimensions.from_tables(stored_dims), groups=groups)
+            extracts["cargas_apolice"], facts.ValueDimensions.from_tables(stored_dims), groups=groups, cities=cities)
         policies_job = pool.submit(copy_context().run, facts.build_fact_policies, extracts["cargas_apolice"], as_of)
     claims = claims_job.result()
     logger.info("claims fact: rows dropped for a null key: %s", claims.dropped)
@@ -85,20 +85,20 @@ def warehouse(extracts: dict[str, DataFrame], root: str, as_of: dt.datetime,
 
     Any failure (empty input or fact, invalid date, failed write) raises before
     the run is marked, so the previous complete run stays current.  ``groups`` may
-    pass the stored ``claim_groups`` of the claims.  ``by_month`` stores the claims
+    pass the claims as stored ``claim_groups`` or ``single_claims``.  ``by_month`` stores the claims
     fact by month, so that a refresh can keep the months that don't change.
     """
     spark = extracts["cargas_carro"].sparkSession
     run_id = wh.new_run_id()
     with scratch_scope(spark):
-        # The claims, the largest extract, are cleaned and pre-aggregated once:
-        # the city dimension and the claims fact both read that table.
-        if groups is None:
-            groups = cut_lineage(facts.claim_groups(extracts["cargas_sinistro"]), "claim-groups")
-        dim_tables = dims.build_dimensions(extracts, as_of, spark, claim_groups=groups)
+        # The city dimension and the date check share one pass over the claims, the largest extract.
+        cities = groups
+        if cities is None:
+            cities = cut_lineage(facts.claims_by_city(extracts["cargas_sinistro"]), "claim-cities")
+        dim_tables = dims.build_dimensions(extracts, as_of, spark, claim_groups=cities)
         wh.write_tables(dim_tables, root, run_id)
         stored = {t: wh.read_table(spark, root, t, run_id) for t in dim_tables}
-        fact_tables, dropped = _fact_tables(extracts, stored, as_of, groups)
+        fact_tables, dropped = _fact_tables(extracts, stored, as_of, groups, cities)
         months = {}
         if by_month:
             months["fato_sinistros"] = write_claims_by_month(fact_tables["fato_sinistros"], root, run_id)
